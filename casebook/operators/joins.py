@@ -1,0 +1,21 @@
+"""Join helpers that keep the broadcast decision explicit and size-checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a lookup may have and still be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when a bounded count proves it has at most ``limit`` rows.
+
+    The check reads at most ``limit + 1`` rows. Larger lookups are returned
+    unchanged and the planner falls back to a shuffle join, with adaptive
+    execution splitting any skewed key.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
