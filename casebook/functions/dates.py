@@ -7,7 +7,7 @@ never depend on how rows are partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook import presets
@@ -18,6 +18,8 @@ SERIAL_EPOCH = "1899-12-30"
 SERIAL_MIN = 30000
 # Largest serial worth decoding; every later serial falls past the plausible years anyway.
 SERIAL_MAX = 200000
+# Text that is a spreadsheet serial: digits with an optional fraction.
+SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 
 
 def _full_year(y: Column, digits: Column) -> Column:
@@ -25,18 +27,46 @@ def _full_year(y: Column, digits: Column) -> Column:
     return F.when(digits <= 2, F.when(y <= 68, y + 2000).otherwise(y + 1900)).otherwise(y)
 
 
-def _calendar_date(y: Column, m: Column, d: Column, lo: int, hi: int) -> Column:
-    """make_date only when the fields form a real calendar date with a year inside [lo, hi]."""
+def _calendar_date(y: Column, m: Column, d: Column) -> Column:
+    """make_date only when the fields form a real calendar date (any year from 1 to 9999)."""
     first = F.make_date(y, m, F.lit(1))
     return F.when(
-        y.between(lo, hi) & m.between(1, 12) & (d >= 1),
+        y.between(1, 9999) & m.between(1, 12) & (d >= 1),
         F.when(d <= F.dayofmonth(F.last_day(first)), F.make_date(y, m, d)),
     )
 
 
+def _date_parts(t: Column) -> Column:
+    """Digit runs of the text, the fields a text date is read from."""
+    return F.regexp_extract_all(t, F.lit(r"([0-9]+)"), 1)
+
+
+def _field(parts: Column, i: int) -> Column:
+    p = F.try_element_at(parts, F.lit(i))
+    # Fields longer than nine digits can never form a plausible date.
+    return F.when(F.length(p) <= 9, p.cast("int"))
+
+
+def _serial_date(t: Column, min_year: int, max_year: int) -> Column:
+    serial = F.floor(t.try_cast("double"))
+    d = F.when((serial > SERIAL_MIN) & (serial <= SERIAL_MAX), F.date_add(F.lit(SERIAL_EPOCH).cast("date"),
+                                                                           serial.cast("int")))
+    return F.when(F.year(d).between(min_year, max_year), d)
+
+
+def _text_date(parts: Column, n1: Column, n2: Column, n3: Column, y_last: Column, y_first: Column,
+               min_year: int, max_year: int) -> Column:
+    dmy = _calendar_date(y_last, n2, n1)
+    mdy = _calendar_date(y_last, n1, n2)
+    ymd = _calendar_date(y_first, n2, n3)
+    # The first field order giving a real date wins; only then is its year checked.
+    d = F.when(F.size(parts) == 3, F.coalesce(dmy, mdy, ymd))
+    return F.when(F.year(d).between(min_year, max_year), d)
+
+
 def parse_mixed_date(c: Column | str, min_year: int = presets.DATE_YEARS[0],
                      max_year: int = presets.DATE_YEARS[1]) -> Column:
-    """Read a register date cell.
+    """Read a register date cell as one expression (for small tables; see ``with_parsed_dates``).
 
     A value of only digits, optionally with a fraction, above 30000 is a day count
     from 1899-12-30 (whole days). Other text must hold exactly three digit runs,
@@ -44,27 +74,43 @@ def parse_mixed_date(c: Column | str, min_year: int = presets.DATE_YEARS[0],
     calendar date wins. Years outside [min_year, max_year] give NULL.
     """
     t = strip(c)
-    is_serial = t.rlike(r"^[0-9]+(\.[0-9]+)?$")
-    serial = F.floor(t.try_cast("double"))
-    serial_date = F.when(
-        is_serial & (serial > SERIAL_MIN) & (serial <= SERIAL_MAX),
-        F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial.cast("int")),
-    )
-    serial_date = F.when(F.year(serial_date).between(min_year, max_year), serial_date)
+    parts = _date_parts(t)
+    n1, n2, n3 = (_field(parts, i) for i in (1, 2, 3))
+    p1, p3 = F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(3))
+    text = _text_date(parts, n1, n2, n3, _full_year(n3, F.length(p3)), _full_year(n1, F.length(p1)),
+                      min_year, max_year)
+    return F.when(t.rlike(SERIAL_PATTERN), _serial_date(t, min_year, max_year)).otherwise(text)
 
-    parts = F.regexp_extract_all(t, F.lit(r"([0-9]+)"), 1)
-    p1, p2, p3 = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
 
-    def num(p: Column) -> Column:
-        # Parts longer than nine digits can never form a plausible date.
-        return F.when(F.length(p) <= 9, p.cast("int"))
+def with_parsed_dates(df: DataFrame, mapping: dict[str, Column | str], min_year: int = presets.DATE_YEARS[0],
+                      max_year: int = presets.DATE_YEARS[1]) -> DataFrame:
+    """Add one parsed date column per ``{output: source}`` with the ``parse_mixed_date`` rules.
 
-    n1, n2, n3 = num(p1), num(p2), num(p3)
-    dmy = _calendar_date(_full_year(n3, F.length(p3)), n2, n1, min_year, max_year)
-    mdy = _calendar_date(_full_year(n3, F.length(p3)), n1, n2, min_year, max_year)
-    ymd = _calendar_date(_full_year(n1, F.length(p1)), n2, n3, min_year, max_year)
-    text_date = F.when(F.size(parts) == 3, F.coalesce(dmy, mdy, ymd))
-    return F.when(is_serial, serial_date).otherwise(text_date)
+    The trimmed text, its digit runs and the numeric fields are named helper
+    columns, so each is computed once per row however often the date rules
+    refer to it; the helpers are dropped again.
+    """
+    helpers = []
+    step1, step2, step3 = {}, {}, {}
+    for out, src in mapping.items():
+        src = F.col(src) if isinstance(src, str) else src
+        t, p = f"_{out}_t", f"_{out}_p"
+        step1[t] = strip(src)
+        step2[p] = _date_parts(F.col(t))
+        parts = F.col(p)
+        step3.update({f"_{out}_n1": _field(parts, 1), f"_{out}_n2": _field(parts, 2), f"_{out}_n3": _field(parts, 3),
+                      f"_{out}_l1": F.length(F.try_element_at(parts, F.lit(1))),
+                      f"_{out}_l3": F.length(F.try_element_at(parts, F.lit(3)))})
+        helpers += [t, p, f"_{out}_n1", f"_{out}_n2", f"_{out}_n3", f"_{out}_l1", f"_{out}_l3"]
+    df = df.withColumns(step1).withColumns(step2).withColumns(step3)
+    final = {}
+    for out in mapping:
+        n1, n2, n3, l1, l3 = (F.col(f"_{out}_{k}") for k in ("n1", "n2", "n3", "l1", "l3"))
+        text = _text_date(F.col(f"_{out}_p"), n1, n2, n3, _full_year(n3, l3), _full_year(n1, l1),
+                          min_year, max_year)
+        t = F.col(f"_{out}_t")
+        final[out] = F.when(t.rlike(SERIAL_PATTERN), _serial_date(t, min_year, max_year)).otherwise(text)
+    return df.withColumns(final).drop(*helpers)
 
 
 def parse_age(c: Column | str) -> Column:

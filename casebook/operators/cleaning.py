@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook import presets
-from casebook.functions.dates import parse_age, parse_mixed_date
+from casebook.functions.dates import parse_age, with_parsed_dates
 from casebook.functions.lab import classify_lab_text, classify_resistance_text, resistance_hit
 from casebook.functions.text import first_digits, is_present, norm, pad_at_least, strip, year_int
 
@@ -26,7 +26,22 @@ def present_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
 
 
 def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return [f.name for f in df.schema.fields if f.dataType.typeName() == "string" and not f.name.startswith("_")]
+
+
+def norm_col(c: str) -> str:
+    """Name of the helper column holding ``norm(c)``."""
+    return f"_n_{c}"
+
+
+def with_norms(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``_n_<col>`` = norm(col) for each column not normalised yet.
+
+    Operators refer to these helpers by name, so a cell is normalised once per
+    row however many rules read it.
+    """
+    todo = {norm_col(c): norm(c) for c in cols if c in df.columns and norm_col(c) not in df.columns}
+    return df.withColumns(todo) if todo else df
 
 
 def with_record_ids(df: DataFrame, year: str = "reg_year", number: str = "tb_no", width: int = 4) -> DataFrame:
@@ -43,7 +58,7 @@ def with_record_ids(df: DataFrame, year: str = "reg_year", number: str = "tb_no"
 def with_clean_dates(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Add clean date columns for each raw date column (serials and text dates alike)."""
     mapping = mapping or {"date_registered": "date_reg_clean", "date_started": "date_start_clean"}
-    return df.withColumns({out: parse_mixed_date(F.col(src)) for src, out in mapping.items()})
+    return with_parsed_dates(df, {out: src for src, out in mapping.items() if src in df.columns})
 
 
 def recode_sex(c: Column | str) -> Column:
@@ -117,12 +132,13 @@ def lab_columns(df: DataFrame) -> dict[str, list[str]]:
 def _blob(cols: Sequence[str]) -> Column:
     if not cols:
         return F.lit(None).cast("string")
-    return F.nullif(F.concat_ws(" | ", *[norm(c) for c in cols]), F.lit(""))
+    return F.nullif(F.concat_ws(" | ", *[F.col(norm_col(c)) for c in cols]), F.lit(""))
 
 
 def with_evidence_blobs(df: DataFrame) -> DataFrame:
     """Add ``bac_{dx,eot,all}_blob``: non-NULL normalised lab cells joined with ' | '."""
     groups = lab_columns(df)
+    df = with_norms(df, groups["all"])
     return df.withColumns({f"bac_{g}_blob": _blob(cols) for g, cols in groups.items()})
 
 
@@ -136,8 +152,9 @@ def with_lab_classes(df: DataFrame) -> DataFrame:
 def with_register_confirmation(df: DataFrame, bc_col: str = "disease_site_bc_2017",
                                cd_col: str = "disease_site_cd_2017") -> DataFrame:
     """Add ``bc_cd_reg`` and ``bc_reg_bin`` from the hand-entered BC and CD marks."""
-    b = norm(F.col(bc_col)) if bc_col in df.columns else F.lit(None).cast("string")
-    c = norm(F.col(cd_col)) if cd_col in df.columns else F.lit(None).cast("string")
+    df = with_norms(df, [bc_col, cd_col])
+    b = F.col(norm_col(bc_col)) if bc_col in df.columns else F.lit(None).cast("string")
+    c = F.col(norm_col(cd_col)) if cd_col in df.columns else F.lit(None).cast("string")
     b_is_bc = F.coalesce(b.isin("bc", "bd"), F.lit(False))
     status = (
         F.when(b.isNull() & c.isNull(), F.lit(None).cast("string"))
@@ -180,17 +197,20 @@ def with_resistance(df: DataFrame, col: str = "drtb_status_2018") -> DataFrame:
 def with_resistance_search(df: DataFrame, search_cols: Sequence[str] | None = None) -> DataFrame:
     """Add ``search_hit`` (resistance wording anywhere on the line) and ``drtb_comp_bin``.
 
-    ``drtb_comp_bin`` is three-valued: true on a resistant status or a hit, NULL
-    when there is neither a status nor a hit, else false.
+    The line's text columns are joined with ' | ', lower-cased and white space
+    collapsed once, which finds exactly the words a per-cell normalisation
+    would. ``drtb_comp_bin`` is three-valued: true on a resistant status or a
+    hit, NULL when there is neither a status nor a hit, else false.
     """
     if "drtb_clean" not in df.columns:
         df = with_resistance(df)
     cols = list(search_cols) if search_cols is not None else string_columns(df)
-    text = F.concat_ws(" | ", *[norm(c) for c in cols])
-    hit = resistance_hit(text)
+    text = F.regexp_replace(F.lower(F.concat_ws(" | ", *[F.col(c) for c in cols])), r"(?U)\s+", " ")
+    df = df.withColumn("search_hit", resistance_hit(text))
     status = F.col("drtb_clean")
-    comp = F.when((status == "drtb") | hit, F.lit(True)).when(status.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
-    return df.withColumns({"search_hit": hit, "drtb_comp_bin": comp})
+    comp = F.when((status == "drtb") | F.col("search_hit"), F.lit(True)) \
+        .when(status.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
+    return df.withColumn("drtb_comp_bin", comp)
 
 
 def valid_line(required: Sequence[str] = ("name", "tb_no")) -> Column:
@@ -207,18 +227,25 @@ def valid_records(df: DataFrame, required: Sequence[str] = ("name", "tb_no"), ye
 
 
 def family_presence(cols: Sequence[str]) -> tuple[Column, Column]:
-    """(any present: TRUE or NULL, count present with 0 as NULL) over a column family."""
+    """(any present: TRUE or NULL, count present with 0 as NULL) over normalised family columns."""
     if not cols:
         return F.lit(None).cast("boolean"), F.lit(None).cast("int")
-    n = sum((is_present(c).cast("int") for c in cols), F.lit(0))
+    n = sum((F.col(norm_col(c)).isNotNull().cast("int") for c in cols), F.lit(0))
     return F.when(n > 0, F.lit(True)), F.nullif(n, F.lit(0)).cast("int")
 
 
 def with_family_presence(df: DataFrame) -> DataFrame:
-    """Add ``has_any_cat_data``, ``cat_n``, ``has_any_outcome_data`` and ``outcome_n``."""
-    cat_any, cat_n = family_presence(present_columns(df, presets.CATEGORY_COLUMNS))
-    out_any, out_n = family_presence(present_columns(df, presets.OUTCOME_COLUMNS))
-    return df.withColumns({
-        "has_any_cat_data": cat_any, "cat_n": cat_n,
-        "has_any_outcome_data": out_any, "outcome_n": out_n,
+    """Add ``has_any_cat_data``, ``cat_n``, ``has_any_outcome_data`` and ``outcome_n``.
+
+    A cell is present when it holds more than white space, which is exactly
+    when its normalised value is non-NULL.
+    """
+    cats = present_columns(df, presets.CATEGORY_COLUMNS)
+    outs = present_columns(df, presets.OUTCOME_COLUMNS)
+    df = with_norms(df, cats + outs)
+    cat_any, cat_n = family_presence(cats)
+    out_any, out_n = family_presence(outs)
+    return df.withColumns({"cat_n": cat_n, "outcome_n": out_n}).withColumns({
+        "has_any_cat_data": F.when(F.col("cat_n") > 0, F.lit(True)),
+        "has_any_outcome_data": F.when(F.col("outcome_n") > 0, F.lit(True)),
     })

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook import presets
-from casebook.functions.dates import parse_mixed_date
-from casebook.functions.text import is_present, norm
-from casebook.operators.cleaning import present_columns
+from casebook.functions.dates import parse_mixed_date, with_parsed_dates
+from casebook.functions.text import norm
+from casebook.operators.cleaning import norm_col, present_columns, with_norms
 from casebook.operators.joins import small_side
 
 
@@ -107,8 +107,10 @@ def with_category_codes(df: DataFrame, term_codes: DataFrame,
                         cols: Sequence[str] = presets.CATEGORY_COLUMNS) -> DataFrame:
     """Add ``_code_<col>`` per category column: the code of each present mark (NULL if uncoded)."""
     lk = term_lookup(term_codes, "category", by_column=True)
-    for c in present_columns(df, cols):
-        df = join_per_column(df, lk, c, F.when(is_present(c), norm(c)), {"code_valid": f"_code_{c}"})
+    cols = present_columns(df, cols)
+    df = with_norms(df, cols)
+    for c in cols:
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), {"code_valid": f"_code_{c}"})
     return df
 
 
@@ -119,7 +121,7 @@ def category_marks(df: DataFrame, term_codes: DataFrame, id_col: str = "src_row"
     coded = with_category_codes(df.select(id_col, *cols), term_codes, cols)
     entries = F.array(*[
         F.struct(F.lit(c).alias("original_column"), F.col(c).alias("raw_value"),
-                 F.col(f"_code_{c}").alias("cat_code"), is_present(c).alias("_present"))
+                 F.col(f"_code_{c}").alias("cat_code"), F.col(norm_col(c)).isNotNull().alias("_present"))
         for c in cols
     ])
     long = coded.select(id_col, F.inline(entries)).filter("_present")
@@ -168,11 +170,12 @@ def with_disease_site(df: DataFrame, site_codes: DataFrame,
     evidence.
     """
     cols = present_columns(df, cols)
+    df = with_norms(df, cols)
     lk = site_lookup(site_codes)
     flags = [c for c in presets.DISEASE_FLAGS if c in lk.columns]
     for c in cols:
         rename = {f: f"_{f}_{c}" for f in ["_is_ptb", "_is_eptb", "_is_uncl"] + flags}
-        df = join_per_column(df, lk, c, norm(c), rename)
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), rename)
     evidence = F.lit(False)
     for c in cols:
         evidence = evidence | F.col(c).isNotNull()
@@ -203,17 +206,18 @@ def with_disease_site(df: DataFrame, site_codes: DataFrame,
 def place_lookup(address_codes: DataFrame, geo_codes: DataFrame) -> DataFrame:
     """Address lookup reduced to one row per (original_column, key) with valid manual codes.
 
-    An island is kept when it is an official island or 'unclassified'; villages
-    only when they are official village names. Among several rows for a key the
-    smallest ``code_id`` with a valid value wins, field by field.
+    The key is the normalised raw value. An island is kept when it is an
+    official island name or 'unclassified'; villages only when they are
+    official village names. Among several rows for a key the smallest
+    ``code_id`` with a valid value wins, field by field.
     """
-    islands = geo_codes.select(norm("island_name").alias("_name")).union(
+    islands = geo_codes.select(F.col("island_name").alias("_name")).union(
         geo_codes.sparkSession.range(1).select(F.lit(presets.UNCLASSIFIED).alias("_name"))).distinct()
-    villages = geo_codes.select(norm("village_name").alias("_name")).distinct()
+    villages = geo_codes.select(F.col("village_name").alias("_name")).distinct()
     lk = address_codes.select(
         "code_id", "original_column", norm("raw_value").alias("key"),
-        norm("island_manual").alias("_island"), norm("st_village_manual").alias("_st"),
-        norm("nt_village_manual").alias("_nt"),
+        F.col("island_manual").alias("_island"), F.col("st_village_manual").alias("_st"),
+        F.col("nt_village_manual").alias("_nt"),
     ).dropna(subset=["key"])
     for src, names, out in (("_island", islands, "island"), ("_st", villages, "st_village"),
                             ("_nt", villages, "nt_village")):
@@ -230,10 +234,11 @@ def with_place(df: DataFrame, address_codes: DataFrame, geo_codes: DataFrame,
                cols: Sequence[str] = presets.PLACE_COLUMNS) -> DataFrame:
     """Add ``island``, ``st_village`` and ``nt_village``: each from the best-priority evidence that codes it."""
     cols = present_columns(df, cols)
+    df = with_norms(df, cols)
     lk = place_lookup(address_codes, geo_codes)
     fields = ("island", "st_village", "nt_village")
     for c in cols:
-        df = join_per_column(df, lk, c, norm(c), {f: f"_{f}_{c}" for f in fields})
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), {f: f"_{f}_{c}" for f in fields})
     out = {}
     for f in fields:
         out[f] = F.coalesce(*[F.col(f"_{f}_{c}") for c in cols]) if cols else F.lit(None).cast("string")
@@ -245,7 +250,8 @@ def with_place(df: DataFrame, address_codes: DataFrame, geo_codes: DataFrame,
 def with_regimen(df: DataFrame, term_codes: DataFrame, col: str = "regimen") -> DataFrame:
     """Add ``regimen_clean`` and ``regimen_note`` through the value-keyed regimen lookup."""
     lk = term_lookup(term_codes, "regimen", by_column=False)
-    src = norm(col) if col in df.columns else F.lit(None).cast("string")
+    df = with_norms(df, [col])
+    src = F.col(norm_col(col)) if col in df.columns else F.lit(None).cast("string")
     return join_per_column(df, lk, "regimen", src,
                            {"code_valid": "regimen_clean", "note": "regimen_note"}, by_column=False)
 
@@ -253,42 +259,49 @@ def with_regimen(df: DataFrame, term_codes: DataFrame, col: str = "regimen") ->
 # ---------------------------------------------------------------- outcome
 
 def outcome_key(cols: Sequence[str]) -> Column:
-    """Canonical outcome key: distinct 'column: value' parts, sorted by code point, joined by ' | '."""
+    """Canonical outcome key from normalised outcome columns.
+
+    The distinct 'column: value' parts, sorted by code point, joined by ' | ';
+    NULL when no cell is filled.
+    """
     if not cols:
         return F.lit(None).cast("string")
     parts = F.array_compact(F.array(*[
-        F.when(norm(c).isNotNull(), F.concat(F.lit(f"{c}: "), norm(c))) for c in cols
+        F.when(F.col(norm_col(c)).isNotNull(), F.concat(F.lit(f"{c}: "), F.col(norm_col(c)))) for c in cols
     ]))
     return F.nullif(F.array_join(F.array_sort(F.array_distinct(parts)), " | "), F.lit(""))
 
 
 def with_outcome_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("outcome_key", outcome_key(present_columns(df, presets.OUTCOME_COLUMNS)))
+    cols = present_columns(df, presets.OUTCOME_COLUMNS)
+    return with_norms(df, cols).withColumn("outcome_key", outcome_key(cols))
 
 
 def with_outcome_auto(df: DataFrame) -> DataFrame:
     """Add ``outcome_n``, ``outcome_auto`` and ``outcome_date_auto``.
 
     The automatic outcome needs exactly one non-blank outcome cell whose value
-    is a date; its column names the outcome.
+    is a date; its column names the outcome. Dates are read with the register
+    date rules, on which normalising the cell has no effect.
     """
     cols = present_columns(df, presets.OUTCOME_COLUMNS)
     if not cols:
         return df.withColumns({"outcome_n": F.lit(None).cast("int"), "outcome_auto": F.lit(None).cast("string"),
                                "outcome_date_auto": F.lit(None).cast("date")})
+    df = with_norms(df, cols)
     cells = F.filter(F.array(*[
-        F.struct(F.lit(presets.OUTCOME_COLUMN_CODES[c]).alias("code"), F.col(c).alias("value"),
-                 is_present(c).alias("present"))
+        F.struct(F.lit(presets.OUTCOME_COLUMN_CODES[c]).alias("code"), F.col(norm_col(c)).alias("value"))
         for c in cols
-    ]), lambda x: x["present"])
-    n = F.size(cells)
-    only = F.when(n == 1, cells[0])
-    only_date = parse_mixed_date(only["value"])
-    return df.withColumns({
+    ]), lambda x: x["value"].isNotNull())
+    df = df.withColumn("_outcome_cells", cells)
+    n = F.size("_outcome_cells")
+    df = df.withColumns({
         "outcome_n": F.nullif(n, F.lit(0)).cast("int"),
-        "outcome_auto": F.when(only_date.isNotNull(), only["code"]),
-        "outcome_date_auto": only_date,
+        "_outcome_only": F.when(n == 1, F.col("_outcome_cells")[0]),
     })
+    df = with_parsed_dates(df, {"outcome_date_auto": F.col("_outcome_only.value")})
+    return df.withColumn("outcome_auto", F.when(F.col("outcome_date_auto").isNotNull(),
+                                                 F.col("_outcome_only.code"))).drop("_outcome_cells", "_outcome_only")
 
 
 def outcome_manual_lookup(term_codes: DataFrame) -> DataFrame:

@@ -184,32 +184,40 @@ def resolve_addresses(matches: DataFrame, address_codes: DataFrame, geo_codes: D
     Island: a manual entry that is official or 'unclassified'; else the only
     candidate island; else, with no island candidate, the hub when only hub
     villages matched or the northern island when only its villages did. A
-    village is set only under its own island: an official manual entry, else
-    the only candidate.
+    village is set only under its own island: an official manual entry (a
+    village of that island), else the only candidate. Manual entries come from
+    the address lookup row whose clean value is the address (smallest
+    ``code_id`` when several).
     """
-    islands = geo_codes.select(norm("island_name").alias("_n")).distinct()
-    villages = geo_codes.select(norm("village_name").alias("_n")).distinct()
+    def names(df: DataFrame, col: str, out: str) -> DataFrame:
+        return F.broadcast(df.select(F.col(col).alias(out)).distinct())
+
+    islands = names(geo_codes, "island_name", "_isl_ok")
+    hub_villages = names(geo_codes.filter(F.col("island_name") == hub), "village_name", "_st_ok")
+    north_villages = names(geo_codes.filter(F.col("island_name") == north), "village_name", "_nt_ok")
     manual = address_codes.filter(F.col("original_column") == "address").groupBy("clean_value").agg(
-        F.min_by(F.struct(norm("island_manual").alias("im"), norm("st_village_manual").alias("sm"),
-                          norm("nt_village_manual").alias("nm")), F.col("code_id")).alias("_m"))
-    manual = manual.select(F.col("clean_value").alias("_cv"), F.col("_m.im").alias("_im"),
-                           F.col("_m.sm").alias("_sm"), F.col("_m.nm").alias("_nm"))
-    m = matches.join(small_side(manual), matches["address"] == F.col("_cv"), "left")
-    for src, names, flag in (("_im", islands, "_im_ok"), ("_sm", villages, "_sm_ok"), ("_nm", villages, "_nm_ok")):
-        ok = F.broadcast(names.select(F.col("_n").alias(flag + "_n")))
-        m = m.join(ok, m[src] == ok[flag + "_n"], "left").withColumn(flag, F.col(flag + "_n").isNotNull()).drop(flag + "_n")
+        F.min_by(F.struct("island_manual", "st_village_manual", "nt_village_manual"), F.col("code_id")).alias("_m"))
+    manual = small_side(manual.select(F.col("clean_value").alias("_cv"), F.col("_m.island_manual").alias("_im"),
+                                      F.col("_m.st_village_manual").alias("_sm"),
+                                      F.col("_m.nt_village_manual").alias("_nm")))
+    m = matches.join(manual, matches["address"] == F.col("_cv"), "left")
+    m = m.join(islands, F.col("_im") == F.col("_isl_ok"), "left") \
+        .join(hub_villages, F.col("_sm") == F.col("_st_ok"), "left") \
+        .join(north_villages, F.col("_nm") == F.col("_nt_ok"), "left")
     n_isl, n_st, n_nt = F.size("islands"), F.size("st_villages"), F.size("nt_villages")
     island = (
-        F.when(F.col("_im_ok") | (F.col("_im") == presets.UNCLASSIFIED), F.col("_im"))
+        F.when(F.col("_isl_ok").isNotNull() | (F.col("_im") == presets.UNCLASSIFIED), F.col("_im"))
         .when(n_isl == 1, F.col("islands")[0])
         .when((n_isl == 0) & (n_st > 0) & (n_nt == 0), F.lit(hub))
         .when((n_isl == 0) & (n_nt > 0) & (n_st == 0), F.lit(north))
     )
     m = m.withColumn("island", island)
-    st = F.when(F.col("island") == hub, F.when(F.col("_sm_ok"), F.col("_sm")).when(n_st == 1, F.col("st_villages")[0]))
-    nt = F.when(F.col("island") == north, F.when(F.col("_nm_ok"), F.col("_nm")).when(n_nt == 1, F.col("nt_villages")[0]))
+    st = F.when(F.col("island") == hub,
+                F.when(F.col("_st_ok").isNotNull(), F.col("_sm")).when(n_st == 1, F.col("st_villages")[0]))
+    nt = F.when(F.col("island") == north,
+                F.when(F.col("_nt_ok").isNotNull(), F.col("_nm")).when(n_nt == 1, F.col("nt_villages")[0]))
     return m.withColumns({"st_village": st, "nt_village": nt}).drop(
-        "_cv", "_im", "_sm", "_nm", "_im_ok", "_sm_ok", "_nm_ok")
+        "_cv", "_im", "_sm", "_nm", "_isl_ok", "_st_ok", "_nt_ok")
 
 
 def domain_violations(census: DataFrame, geo_codes: DataFrame, hub: str = presets.HUB_ISLAND) -> DataFrame:

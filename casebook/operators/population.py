@@ -267,15 +267,24 @@ def report_order(pop: DataFrame, levels: DataFrame, tiers: Sequence[str] = prese
                  sexes: Sequence[str] = presets.SEXES) -> DataFrame:
     """Rank population rows by tier, numeric code, name, year and sex.
 
-    The ranking is a global order over a table bounded by the geography
-    (nodes x years x sexes), not by the register.
+    Rows are ranked within their node (a window partitioned by node), and each
+    node's offset is the running count of rows in the nodes ordered before it.
+    Only the node table, bounded by the geography, is ordered as a whole.
     """
     lv = levels.select(F.col("geo").alias("_lg"), F.col("name").alias("_ln"), "code_num")
     j = pop.join(F.broadcast(lv), (pop["geo"] == lv["_lg"]) & (pop["name"] == lv["_ln"]), "left")
     tier = F.array_position(F.array(*[F.lit(t) for t in tiers]), F.col("geo"))
     sex = F.array_position(F.array(*[F.lit(s) for s in sexes]), F.col("sex"))
-    w = Window.orderBy(tier, F.asc_nulls_last("code_num"), "name", "year", sex)
-    return j.select("geo", "name", "year", "sex", F.row_number().over(w).cast("long").alias("rank"))
+    j = j.withColumns({"_tier": tier, "_sex": sex})
+    node = ["_tier", "code_num", "geo", "name"]
+    sizes = j.groupBy(*node).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_tier", F.asc_nulls_last("code_num"), "name", "geo").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    within = Window.partitionBy("geo", "name").orderBy("year", "_sex")
+    ranked = j.withColumn("_i", F.row_number().over(within))
+    out = ranked.join(offsets.select("geo", "name", "_offset"), ["geo", "name"])
+    return out.select("geo", "name", "year", "sex", (F.col("_offset") + F.col("_i")).cast("long").alias("rank"))
 
 
 def growth_population(rollup: DataFrame, intervals: DataFrame, membership: DataFrame,

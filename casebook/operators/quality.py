@@ -119,3 +119,10 @@ def require_empty(findings: DataFrame, what: str) -> DataFrame:
     if findings.limit(1).count() > 0:
         raise CheckFailed(f"{what}: findings present")
     return findings
+
+
+def require_true(check: DataFrame, flag: str, what: str) -> DataFrame:
+    """Raise ``CheckFailed`` unless every row of ``check`` has ``flag`` true; return it otherwise."""
+    if check.filter(~F.coalesce(F.col(flag), F.lit(False))).limit(1).count() > 0:
+        raise CheckFailed(what)
+    return check

@@ -88,7 +88,8 @@ def complete_years(years: DataFrame, bounds: tuple[int, int] = presets.RATE_YEAR
     rng = years.agg(F.greatest(F.min(col), F.lit(bounds[0])).alias("_lo"),
                     F.least(F.max(col), F.lit(bounds[1])).alias("_hi"))
     rng = rng.filter(F.col("_lo") <= F.col("_hi"))
-    return rng.select(F.explode(F.sequence("_lo", "_hi")).cast("int").alias("year"))
+    years = rng.select(F.explode(F.sequence("_lo", "_hi")).alias("year"))
+    return years.select(F.col("year").cast("int"))
 
 
 def proportion_trend(cases: DataFrame, measures: dict[str, Column], years: tuple[int, int] = presets.RATE_YEARS,
@@ -290,3 +291,38 @@ def rate_series(rates: DataFrame, sexes: Sequence[str] = ("male", "female"),
         F.first("cnr").alias("national_cnr"))
     r = rates.filter(F.col("sex").isin(*sexes) & (F.col("geo") != "national") & not_in(F.col("name"), exclude))
     return r.join(F.broadcast(nat), "year", "left").select("geo", "name", "year", "sex", "cnr", "national_cnr")
+
+
+def demographics_table(crosstab: DataFrame, composite: DataFrame, sizes: DataFrame,
+                       variables: Sequence[str] = presets.COHORT_VARIABLES) -> DataFrame:
+    """The cohort table: a total row, every crosstab level and the composite level, with formatted cells.
+
+    Cells read 'n (p%)', or just n for an empty cohort. The total row shows the
+    cohort sizes. Rows are ordered by block, then ordinary levels,
+    'unclassified' and 'not recorded'.
+    """
+    tests = two_proportion_test(crosstab).select("variable", "level", "p_text", "stars")
+    ct = crosstab.join(tests, ["variable", "level"], "left")
+    block = F.array_position(F.array(*[F.lit(v) for v in variables]), F.col("variable"))
+    tail = F.when(F.col("level") == presets.UNCLASSIFIED, 1).when(F.col("level") == presets.NOT_RECORDED, 2) \
+        .otherwise(0)
+    levels = ct.select(
+        F.col("variable").alias("attribute"), "level",
+        *[format_cell(F.col(f"n_{k}"), F.col(f"pct_{k}")).alias(c) for k, c in
+          (("all", "all_cases"), ("st", "st"), ("oi", "oi"))],
+        F.col("p_text").alias("p"), F.col("stars").alias("sig"),
+        block.alias("_block"), tail.alias("_tail"))
+    success = composite.select(
+        F.lit("outcome_clean").alias("attribute"), F.lit(presets.SUCCESS_LEVEL).alias("level"),
+        *[format_cell(F.col(f"n_{k}"), F.col(f"pct_{k}")).alias(c) for k, c in
+          (("all", "all_cases"), ("st", "st"), ("oi", "oi"))],
+        p_text(F.col("p")).alias("p"), p_stars(F.col("p")).alias("sig"),
+        F.lit(len(variables)).alias("_block"), F.lit(3).alias("_tail"))
+    total = sizes.select(
+        F.lit("total").alias("attribute"), F.lit("cases").alias("level"),
+        *[F.format_number(F.col(f"size_{k}").cast("long"), 0).alias(c) for k, c in
+          (("all", "all_cases"), ("st", "st"), ("oi", "oi"))],
+        F.lit(None).cast("string").alias("p"), F.lit(None).cast("string").alias("sig"),
+        F.lit(0).alias("_block"), F.lit(0).alias("_tail"))
+    table = total.unionByName(levels).unionByName(success)
+    return table.orderBy("_block", "_tail", "level").drop("_block", "_tail")

@@ -145,5 +145,26 @@ def extract_records(cells: DataFrame, ranges: DataFrame, schema: DataFrame, fiel
                       *[F.col(f"`{f}`").cast("string").alias(f) for f in fields])
 
 
-def sheet_letters(idx: Column) -> Column:
-    return column_letter(idx)
+def latest_snapshot(files: DataFrame, path_col: str = "path") -> DataFrame:
+    """The file whose name carries the latest ``yymmdd`` date, with its run key.
+
+    Only names holding six consecutive digits compete; the first such run is
+    the date. Ties go to the smallest path. The run key is the lower-cased
+    name without its extension, each run of other characters than a-z and 0-9
+    replaced by '_'. No competing file gives no row.
+    """
+    name = F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
+    digits = F.regexp_extract(name, r"([0-9]{6})", 1)
+    snap = F.make_date(
+        F.lit(2000) + F.substring(digits, 1, 2).cast("int"), F.substring(digits, 3, 2).cast("int"),
+        F.lit(1))
+    day = F.substring(digits, 5, 2).cast("int")
+    real = snap.isNotNull() & day.between(1, 31) & (day <= F.dayofmonth(F.last_day(snap)))
+    month_ok = F.substring(digits, 3, 2).cast("int").between(1, 12)
+    snap_date = F.when(month_ok, F.when(real, F.date_add(snap, day - 1)))
+    stem = F.regexp_replace(name, r"\.[^.]*$", "")
+    run_key = F.regexp_replace(F.lower(stem), r"[^a-z0-9]+", "_")
+    cands = files.select(F.col(path_col).alias("path"), snap_date.alias("snap_date"), run_key.alias("run_key"),
+                         (digits != "").alias("_competes")).filter("_competes")
+    return cands.orderBy(F.desc_nulls_last("snap_date"), F.asc("path")).limit(1).select(
+        "path", "snap_date", "run_key")

@@ -1,0 +1,16 @@
+"""SQL that states what a job returns, one ``.sql`` file per job beside the job modules.
+
+Each statement runs in DuckDB over the register tables registered as views
+under their own names, and is used to check the Spark jobs' results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to SQL text, for every job that has a statement."""
+    folder = resources.files("casebook.plans") / "sql"
+    return {f.name[:-4]: f.read_text() for f in sorted(folder.iterdir(), key=lambda f: f.name)
+            if f.name.endswith(".sql")}

@@ -1,79 +1,63 @@
-"""The clean register: raw register lines plus every cleaned and coded column.
+"""The clean register: raw register lines plus the cleaned and coded columns reports read.
 
-``clean_register`` is the composition the reports read. It is one scan of the
-raw register with native per-row expressions and broadcast joins to small,
-size-checked lookups; it never shuffles the case table. Callers select the
-columns they need and Catalyst prunes the rest, including lookup joins whose
-outputs are not used.
+The case table is one scan of the raw register with native per-row
+expressions and broadcast joins against small, size-checked lookups; it never
+shuffles the register. Each caller names the groups of columns it needs, so a
+report that only counts places and sexes does not plan the disease, category
+or outcome coding at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from casebook.operators import cleaning, coding, geography
 from casebook.functions.text import year_int
+from casebook.operators import cleaning, coding, geography
 from casebook.sources.tables import Tables
 
-
-def identity(raw: DataFrame) -> DataFrame:
-    """Record ids, clean dates, sex, age and age bands."""
-    df = cleaning.with_record_ids(raw)
-    df = cleaning.with_clean_dates(df)
-    df = cleaning.with_sex(df)
-    df = cleaning.with_ages(df)
-    return cleaning.with_age_bands(df)
+# Column groups a case table can carry, beyond identity, year, sex and place.
+ALL_PARTS = ("ages", "dates", "lab", "resistance", "disease", "category", "regimen", "outcome")
 
 
-def places(df: DataFrame, t: Tables) -> DataFrame:
+def with_places(df: DataFrame, t: Tables) -> DataFrame:
     """Resolved island and villages with division, codes, hub flags, oi_st and council."""
     df = coding.with_place(df, t.address_codes, t.geo_codes)
     return geography.with_hierarchy(df, t.geo_codes)
 
 
-def laboratory(df: DataFrame) -> DataFrame:
-    """Lab blobs and classes, register and composite confirmation, resistance status and search."""
-    raw_strings = cleaning.string_columns(df)
-    df = cleaning.with_lab_classes(df)
-    df = cleaning.with_register_confirmation(df)
-    df = cleaning.with_composite_confirmation(df)
-    df = cleaning.with_resistance(df)
-    return cleaning.with_resistance_search(df, raw_strings)
-
+def clean_register(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame | None = None) -> DataFrame:
+    """Every raw line (divider lines included) with the cleaned columns of the named groups.
 
-def treatment(df: DataFrame, t: Tables) -> DataFrame:
-    """Disease site, category, regimen and outcome coding."""
-    df = coding.with_disease_site(df, t.site_codes)
-    df = cleaning.with_family_presence(df)
-    df = coding.with_category_consensus(df, t.term_codes)
-    df = coding.with_regimen(df, t.term_codes)
-    return coding.with_outcome(df, t.term_codes)
-
-
-def clean_register(t: Tables, raw: DataFrame | None = None) -> DataFrame:
-    """Every raw line with all cleaned and coded columns (divider lines included).
-
-    Pass ``raw`` to clean a register other than the folder's ``case_register``.
+    Always present: ``tb_id``, ``sex_clean``, places and ``reg_year_int``.
+    Table-wide inputs, such as the oldest age for the ten-year bands, are taken
+    over every line. Pass ``raw`` to clean a register other than the folder's.
     """
+    parts = set(parts)
     raw = t.case_register if raw is None else raw
-    raw_strings = cleaning.string_columns(raw)
-    df = identity(raw)
-    df = places(df, t)
-    df = cleaning.with_lab_classes(df)
-    df = cleaning.with_register_confirmation(df)
-    df = cleaning.with_composite_confirmation(df)
-    df = cleaning.with_resistance(df)
-    df = cleaning.with_resistance_search(df, raw_strings)
-    df = treatment(df, t)
+    df = cleaning.with_record_ids(raw)
+    df = cleaning.with_sex(df)
+    if "ages" in parts:
+        df = cleaning.with_age_bands(cleaning.with_ages(df))
+    if "dates" in parts:
+        df = cleaning.with_clean_dates(df)
+    df = with_places(df, t)
+    if "lab" in parts:
+        df = cleaning.with_composite_confirmation(df)
+    if "resistance" in parts:
+        df = cleaning.with_resistance_search(cleaning.with_resistance(df), cleaning.string_columns(raw))
+    if "disease" in parts:
+        df = coding.with_disease_site(df, t.site_codes)
+    if "category" in parts:
+        df = coding.with_category_consensus(cleaning.with_family_presence(df), t.term_codes)
+    if "regimen" in parts:
+        df = coding.with_regimen(df, t.term_codes)
+    if "outcome" in parts:
+        df = coding.with_outcome(df, t.term_codes)
     return df.withColumn("reg_year_int", year_int("reg_year"))
 
 
-def notified_cases(t: Tables, raw: DataFrame | None = None) -> DataFrame:
-    """Valid register lines (no divider lines) with every clean column: the case table reports count.
-
-    Cleaning runs over the whole register first, so table-wide inputs such as
-    the oldest age are taken from every line; the divider filter is then pushed
-    down to the scan by the optimizer.
-    """
-    return clean_register(t, raw).filter(cleaning.valid_line())
+def notified_cases(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame | None = None) -> DataFrame:
+    """Valid register lines (no divider lines) with the cleaned columns: the table reports count."""
+    return clean_register(t, parts, raw).filter(cleaning.valid_line())
