@@ -305,11 +305,16 @@ def with_outcome_auto(df: DataFrame) -> DataFrame:
 
 
 def outcome_manual_lookup(term_codes: DataFrame) -> DataFrame:
-    """Manual outcome coding keyed by its outcome key with the parts re-sorted by code point."""
+    """Manual outcome coding keyed by its outcome key with the parts re-sorted by code point.
+
+    A key whose rows disagree on code or date text counts as missing. The date
+    text is parsed here, once per lookup row, rather than once per case.
+    """
     lk = load_lookup(term_codes).filter(F.col("vocabulary") == "outcome")
     resorted = F.array_join(F.array_sort(F.split(F.col("key"), r" \| ")), " | ")
     lk = lk.withColumn("key", F.when(F.col("key").isNotNull(), resorted))
-    return unique_keys(lk, ["key"], ["code_valid", "code_date"])
+    lk = unique_keys(lk, ["key"], ["code_valid", "code_date"])
+    return lk.withColumn("code_date_parsed", parse_mixed_date(F.col("code_date")))
 
 
 def with_outcome(df: DataFrame, term_codes: DataFrame) -> DataFrame:
@@ -324,27 +329,32 @@ def with_outcome(df: DataFrame, term_codes: DataFrame) -> DataFrame:
         df = with_outcome_auto(df)
     lk = outcome_manual_lookup(term_codes).withColumn("_matched", F.lit(True))
     df = join_per_column(df, lk, "outcome", F.col("outcome_key"),
-                         {"code_valid": "_manual_code", "code_date": "_manual_date", "_matched": "_manual_hit"},
+                         {"code_valid": "_manual_code", "code_date": "_manual_date",
+                          "code_date_parsed": "_manual_date_parsed", "_matched": "_manual_hit"},
                          by_column=False)
     clean = F.coalesce(F.col("_manual_code"), F.col("outcome_auto"),
                        F.when(F.col("outcome_key").isNotNull(), F.lit(presets.UNCLASSIFIED)))
     date = F.when(F.col("_manual_hit") & F.col("_manual_date").isNotNull(),
-                  parse_mixed_date(F.col("_manual_date"))).otherwise(F.col("outcome_date_auto"))
+                  F.col("_manual_date_parsed")).otherwise(F.col("outcome_date_auto"))
     return df.withColumns({"outcome_clean": clean, "outcome_date": date}).drop(
-        "_manual_code", "_manual_date", "_manual_hit")
+        "_manual_code", "_manual_date", "_manual_date_parsed", "_manual_hit")
 
 
 def outcome_review_queue(df: DataFrame) -> DataFrame:
     """Outcome keys needing manual coding, with how many register rows carry each.
 
-    A case needs review with two or more outcome cells, or one that is not a date.
+    A case needs review with two or more outcome cells, or one that is not a
+    date. The test is counted inside the aggregate rather than filtered
+    before it, so the optimizer never copies the derived outcome columns into
+    a pushed-down predicate.
     """
     if "outcome_key" not in df.columns:
         df = with_outcome_key(df)
     if "outcome_auto" not in df.columns:
         df = with_outcome_auto(df)
     needs = (F.col("outcome_n") >= 2) | ((F.col("outcome_n") == 1) & F.col("outcome_auto").isNull())
-    return df.filter(needs).groupBy("outcome_key").agg(F.count(F.lit(1)).alias("n"))
+    counts = df.groupBy("outcome_key").agg(F.count_if(F.coalesce(needs, F.lit(False))).alias("n"))
+    return counts.filter(F.col("n") > 0)
 
 
 # ---------------------------------------------------------------- audits

@@ -45,7 +45,11 @@ def missing_anchors(df: DataFrame, year: str = "reg_year", anchors: Sequence[str
 def profile_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per string column: missing count, completeness, lengths, empty, white-space-only and distinct counts.
 
-    One aggregation pass computes every column's statistics; distinct counts are exact.
+    Counts and lengths come from one aggregation pass. Distinct counts are
+    exact: the table is unpivoted to (column, value) pairs, de-duplicated by a
+    grouped shuffle with partial aggregation, then counted per column, instead
+    of one distinct aggregate per column (which would copy every row once per
+    column).
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -56,16 +60,20 @@ def profile_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
             F.min(F.char_length(col)).alias(f"lo{i}"), F.max(F.char_length(col)).alias(f"hi{i}"),
             F.count_if(col == "").alias(f"e{i}"),
             F.count_if((col != "") & (strip(col) == "")).alias(f"w{i}"),
-            F.count_distinct(col).alias(f"u{i}"),
         ]
     row = df.agg(*aggs)
     entries = F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"m{i}").cast("long").alias("n_missing"),
         (1 - F.col(f"m{i}") / F.col("_rows")).alias("complete_rate"),
         F.col(f"lo{i}").cast("int").alias("min_length"), F.col(f"hi{i}").cast("int").alias("max_length"),
-        F.col(f"e{i}").cast("long").alias("n_empty"), F.col(f"w{i}").cast("long").alias("n_whitespace"),
-        F.col(f"u{i}").cast("long").alias("n_unique")) for i, c in enumerate(cols)])
-    return row.select(F.inline(entries))
+        F.col(f"e{i}").cast("long").alias("n_empty"), F.col(f"w{i}").cast("long").alias("n_whitespace"))
+        for i, c in enumerate(cols)])
+    stats = row.select(F.inline(entries))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in cols])
+    pairs = df.select(F.inline(cells)).filter(F.col("value").isNotNull()).distinct()
+    unique = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_unique"))
+    out = stats.join(unique, "column_name", "left")
+    return out.select(*stats.columns, F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"))
 
 
 def _text(c: Column) -> Column:

@@ -147,10 +147,12 @@ def month_spine(spark_df: DataFrame, start: str, end: str) -> DataFrame:
 
 def monthly_counts(cases: DataFrame, date_col: str = "date_reg_clean",
                    span: tuple[str, str] = presets.MONTH_SPAN) -> DataFrame:
-    """Cases per calendar month of ``date_col`` over the span, bounds inclusive, empty months 0."""
-    c = cases.select(F.trunc(F.col(date_col), "month").alias("month_date")).filter(
-        F.col("month_date").between(F.to_date(F.lit(span[0])), F.to_date(F.lit(span[1]))))
-    agg = c.groupBy("month_date").agg(F.count(F.lit(1)).alias("n"))
+    """Cases per calendar month of ``date_col`` over the span, bounds inclusive, empty months 0.
+
+    Cases are counted per month first; the span is applied to the months
+    (a few hundred rows), so the date parsing is never copied into a filter.
+    """
+    agg = cases.groupBy(F.trunc(F.col(date_col), "month").alias("month_date")).agg(F.count(F.lit(1)).alias("n"))
     spine = month_spine(cases, *span)
     return spine.join(agg, "month_date", "left").select("month_date", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
@@ -274,11 +276,16 @@ def format_cell(n: Column, pct: Column) -> Column:
 
 def category_distribution(cases: DataFrame, category: str = "age_group_10yr", location: str = "oi_st",
                           year_col: str = "reg_year_int") -> DataFrame:
-    """Band counts and shares per year for all cases and for each location; no zero fill."""
-    c = cases.filter(F.col(category).isNotNull() & F.col(year_col).isNotNull())
+    """Band counts and shares per year for all cases and for each location; no zero fill.
+
+    Cases with no band or no year are dropped after counting, from the
+    aggregate, so the band expression is evaluated once per case.
+    """
     locs = F.array_compact(F.array(F.lit("all"), F.col(location)))
-    long = c.select(F.col(year_col).alias("year"), F.explode(locs).alias("location"), F.col(category).alias("age_group"))
+    long = cases.select(F.col(year_col).alias("year"), F.explode(locs).alias("location"),
+                        F.col(category).alias("age_group"))
     agg = long.groupBy("year", "location", "age_group").agg(F.count(F.lit(1)).alias("n"))
+    agg = agg.filter(F.col("age_group").isNotNull() & F.col("year").isNotNull())
     w = Window.partitionBy("year", "location")
     return agg.select(F.col("year").cast("int"), "location", "age_group", "n",
                       (F.col("n") / F.sum("n").over(w)).alias("share"))

@@ -15,7 +15,7 @@ from casebook import presets
 from casebook.functions.text import is_present, norm, strip, year_int
 from casebook.operators import cleaning, coding, geography, quality
 from casebook.plans.register import notified_cases, with_places
-from casebook.sources.storage import work_root, write_csv
+from casebook.sources.storage import materialise, work_root, write_csv
 from casebook.sources.tables import Tables
 
 
@@ -239,7 +239,7 @@ def error_log(spark: SparkSession, folder: str, out: str | None = None) -> DataF
     cases = notified_cases(t)
     rules = [(r["rule_id"], r["raw"], r["clean"], r["msg"])
              for r in t.validation_rules.orderBy("rule_id").collect()]
-    log = quality.error_log(cases, rules)
+    log = materialise(quality.error_log(cases, rules))
     write_csv(log, f"{work_root(spark, out)}/review/error_log", skip_empty=True)
     return log
 

@@ -15,7 +15,7 @@ from casebook import presets
 from casebook.operators import geography, reports
 from casebook.plans import populations, worksheets
 from casebook.plans.register import notified_cases
-from casebook.sources.storage import work_root, write_csv, write_parquet
+from casebook.sources.storage import materialise, work_root, write_csv, write_parquet
 from casebook.sources.tables import Tables
 
 # Clinical predicates of the proportion report.
@@ -30,9 +30,27 @@ def _cases(spark: SparkSession, folder: str, *parts: str) -> DataFrame:
     return notified_cases(Tables(spark, folder), parts)
 
 
+# Case columns any report reads; the shared case table of a report run keeps only these.
+REPORT_COLUMNS = (
+    "reg_year_int", "sex_clean", "island", "division", "oi_st", "council", "st_village", "date_reg_clean",
+    "age_group_10yr", *presets.COHORT_VARIABLES,
+)
+
+
 def _cohort_cases(spark: SparkSession, folder: str) -> DataFrame:
     c = _cases(spark, folder, "ages", "lab", "resistance", "disease", "category", "outcome")
-    return c.filter(F.col("reg_year_int").between(*presets.COHORT_YEARS))
+    return cohort(c)
+
+
+def cohort(cases: DataFrame) -> DataFrame:
+    """Cases of the cohort-table years."""
+    return cases.filter(F.col("reg_year_int").between(*presets.COHORT_YEARS))
+
+
+def report_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The case columns every report reads, computed once and checkpointed for a whole report run."""
+    cases = _cases(spark, folder, "ages", "dates", "lab", "resistance", "disease", "category", "outcome")
+    return materialise(cases.select(*dict.fromkeys(REPORT_COLUMNS)))
 
 
 def case_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,9 +126,15 @@ def composite_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def demographics_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The cohort table with formatted cells and tests; cohort sizes and the table go to the report bundle."""
-    cases = _cohort_cases(spark, folder)
+    return publish_demographics(spark, materialise(_cohort_cases(spark, folder).select(
+        "oi_st", *presets.COHORT_VARIABLES)), out)
+
+
+def publish_demographics(spark: SparkSession, cases: DataFrame, out: str | None = None) -> DataFrame:
+    """Build the cohort table from cohort cases and write it, with the cohort sizes, to the report bundle."""
     sizes = reports.cohort_sizes(cases)
-    table = reports.demographics_table(reports.cohort_crosstab(cases), reports.composite_level(cases), sizes)
+    table = materialise(reports.demographics_table(reports.cohort_crosstab(cases), reports.composite_level(cases),
+                                                   sizes))
     root = work_root(spark, out)
     write_csv(sizes, f"{root}/reports/cohort_sizes")
     write_csv(table, f"{root}/reports/demographics_table")
@@ -131,34 +155,41 @@ def complete_years(spark: SparkSession, folder: str) -> DataFrame:
 def report_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every report table behind the figures under a dated run key; return the catalogue of them.
 
-    The run key comes from the newest uploaded workbook and today's date is
-    never read, so reruns over the same data land under the same key.
+    The run key comes from the newest uploaded workbook (today's date is never
+    read), so reruns over the same data land under the same key. The case
+    table is cleaned once and checkpointed; every report reads it.
     """
     snap = worksheets.latest_snapshot(spark, folder).collect()
     run_key = snap[0]["run_key"] if snap else "register"
     root = f"{work_root(spark, out)}/reports/{run_key}"
+    t = Tables(spark, folder)
+    cases = report_cases(spark, folder)
+    rates = materialise(reports.notification_rates(reports.case_counts(cases),
+                                                   populations.case_population(spark, folder)))
+    islands = geography.island_dimension(t.geo_codes).join(
+        t.geo_codes.groupBy("island_name").agg(F.min("oi_st").alias("oi_st")), "island_name")
+    monthly = materialise(reports.monthly_counts(cases))
+    start = F.to_date(F.lit(presets.MONTH_SPAN[0]))
+    series = monthly.withColumn("x", F.months_between("month_date", start).cast("int"))
     tables = {
-        "notification_rates": notification_rates(spark, folder),
-        "rate_series": rate_series(spark, folder),
-        "rates_from_leaves": rates_from_leaves(spark, folder),
-        "proportion_trend": proportion_trend(spark, folder),
-        "binary_share_table": binary_share_table(spark, folder),
-        "monthly_counts": monthly_counts(spark, folder),
-        "seasonal_subseries": seasonal_subseries(spark, folder),
-        "loess_trend": loess_trend(spark, folder),
-        "category_distribution": category_distribution(spark, folder),
-        "demographics_table": demographics_table(spark, folder, out),
+        "notification_rates": rates,
+        "rate_series": reports.rate_series(rates),
+        "rates_from_leaves": reports.rates_from_leaves(cases, populations.island_population(spark, folder), islands),
+        "proportion_trend": reports.proportion_trend(cases, {k: v() for k, v in PROPORTION_MEASURES.items()}),
+        "binary_share_table": reports.binary_share_table(cases, F.col("ptb_eptb") == "ptb"),
+        "monthly_counts": monthly,
+        "seasonal_subseries": reports.seasonal_subseries(monthly),
+        "loess_trend": series.join(reports.loess_trend(series, x_col="x", y_col="n"), "x").select(
+            "month_date", "n", "fitted"),
+        "category_distribution": reports.category_distribution(cases),
+        "demographics_table": publish_demographics(spark, cohort(cases), out),
         "population_shares": populations.population_shares(spark, folder),
         "sex_ratio_series": populations.sex_ratio_series(spark, folder),
     }
-    entries = []
-    for name, df in tables.items():
-        path = write_parquet(df, f"{root}/{name}")
-        entries.append((run_key, name, path))
+    entries = [(run_key, name, write_parquet(df, f"{root}/{name}")) for name, df in tables.items()]
+    counts = None
+    for _, name, path in entries:
+        c = spark.read.parquet(path).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
+        counts = c if counts is None else counts.unionByName(c)
     catalog = spark.createDataFrame(entries, "run_key string, report string, path string")
-    rows = [spark.read.parquet(p).select(F.lit(p).alias("path"), F.count(F.lit(1)).alias("n_rows"))
-            for _, _, p in entries]
-    counts = rows[0]
-    for r in rows[1:]:
-        counts = counts.unionByName(r)
-    return catalog.join(counts, "path").select("run_key", "report", "path", "n_rows")
+    return catalog.join(counts, "report").select("run_key", "report", "path", "n_rows")

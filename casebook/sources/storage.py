@@ -89,3 +89,16 @@ def write_parquet(df: DataFrame, parent: str, partition_by: list[str] | None = N
         w = w.partitionBy(*partition_by)
     w.parquet(target)
     return target
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` once to the session's checkpoint folder and read it from there.
+
+    Used where one costly intermediate feeds several outputs. The checkpoint
+    folder is the one the cluster configures; it is derived from the work root
+    only when the context has none yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
