@@ -67,15 +67,18 @@ def term_lookup(term_codes: DataFrame, vocabulary: str, by_column: bool) -> Data
 
 
 def join_per_column(df: DataFrame, lookup: DataFrame, col: str, key: Column,
-                    values: dict[str, str], by_column: bool = True) -> DataFrame:
+                    values: dict[str, str], by_column: bool = True, checked: bool = False) -> DataFrame:
     """Left-join ``lookup`` onto ``df`` for one source column, renaming lookup values.
 
     ``values`` maps lookup column to output column. The lookup must be unique
-    on its key, so rows never multiply.
+    on its key, so rows never multiply. Pass ``checked`` when the lookup has
+    already been through ``small_side``: a slice of a proven-small lookup is
+    small too, and keeps its broadcast hint.
     """
     lk = lookup.filter(F.col("original_column") == col) if by_column else lookup
     lk = lk.select(F.col("key").alias("_lk_key"), *[F.col(s).alias(t) for s, t in values.items()])
-    lk = small_side(lk)
+    if not checked:
+        lk = small_side(lk)
     out = df.withColumn("_lk_probe", key)
     return out.join(lk, out["_lk_probe"] == lk["_lk_key"], "left").drop("_lk_probe", "_lk_key")
 
@@ -106,11 +109,11 @@ def melt_family(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
 def with_category_codes(df: DataFrame, term_codes: DataFrame,
                         cols: Sequence[str] = presets.CATEGORY_COLUMNS) -> DataFrame:
     """Add ``_code_<col>`` per category column: the code of each present mark (NULL if uncoded)."""
-    lk = term_lookup(term_codes, "category", by_column=True)
+    lk = small_side(term_lookup(term_codes, "category", by_column=True))
     cols = present_columns(df, cols)
     df = with_norms(df, cols)
     for c in cols:
-        df = join_per_column(df, lk, c, F.col(norm_col(c)), {"code_valid": f"_code_{c}"})
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), {"code_valid": f"_code_{c}"}, checked=True)
     return df
 
 
@@ -171,11 +174,11 @@ def with_disease_site(df: DataFrame, site_codes: DataFrame,
     """
     cols = present_columns(df, cols)
     df = with_norms(df, cols)
-    lk = site_lookup(site_codes)
+    lk = small_side(site_lookup(site_codes))
     flags = [c for c in presets.DISEASE_FLAGS if c in lk.columns]
     for c in cols:
         rename = {f: f"_{f}_{c}" for f in ["_is_ptb", "_is_eptb", "_is_uncl"] + flags}
-        df = join_per_column(df, lk, c, F.col(norm_col(c)), rename)
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), rename, checked=True)
     evidence = F.lit(False)
     for c in cols:
         evidence = evidence | F.col(c).isNotNull()
@@ -235,10 +238,10 @@ def with_place(df: DataFrame, address_codes: DataFrame, geo_codes: DataFrame,
     """Add ``island``, ``st_village`` and ``nt_village``: each from the best-priority evidence that codes it."""
     cols = present_columns(df, cols)
     df = with_norms(df, cols)
-    lk = place_lookup(address_codes, geo_codes)
+    lk = small_side(place_lookup(address_codes, geo_codes))
     fields = ("island", "st_village", "nt_village")
     for c in cols:
-        df = join_per_column(df, lk, c, F.col(norm_col(c)), {f: f"_{f}_{c}" for f in fields})
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), {f: f"_{f}_{c}" for f in fields}, checked=True)
     out = {}
     for f in fields:
         out[f] = F.coalesce(*[F.col(f"_{f}_{c}") for c in cols]) if cols else F.lit(None).cast("string")

@@ -152,9 +152,12 @@ def monthly_counts(cases: DataFrame, date_col: str = "date_reg_clean",
     Cases are counted per month first; the span is applied to the months
     (a few hundred rows), so the date parsing is never copied into a filter.
     """
-    agg = cases.groupBy(F.trunc(F.col(date_col), "month").alias("month_date")).agg(F.count(F.lit(1)).alias("n"))
+    agg = cases.groupBy(F.trunc(F.col(date_col), "month").alias("_month")).agg(F.count(F.lit(1)).alias("n"))
     spine = month_spine(cases, *span)
-    return spine.join(agg, "month_date", "left").select("month_date", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    # A null-safe key keeps the optimizer from inferring a not-NULL filter on the month and pushing
+    # the whole date parser below the aggregate into the scan.
+    j = spine.join(agg, spine["month_date"].eqNullSafe(agg["_month"]), "left")
+    return j.select("month_date", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def seasonal_subseries(monthly: DataFrame) -> DataFrame:
