@@ -23,6 +23,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Tables whose rows get per-row cleaning work (regular expressions, date parsing).
+ROW_WORK_TABLES = ("case_register", "sheet_cells")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer splits than the cluster has cores over all of them.
+
+    A large table already arrives in many splits and is returned unchanged; a
+    small one stored in a few row groups would otherwise run its per-row work
+    on a few cores. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy, cached-by-name access to the tables of one folder."""
 
@@ -35,5 +52,6 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            self._frames[name] = spread(df) if name in ROW_WORK_TABLES else df
         return self._frames[name]
