@@ -8,14 +8,29 @@ from pyspark.sql import functions as F
 # Largest row count a lookup may have and still be shipped whole to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Size proofs already made in this process: (session, plan hash) -> [(plan, is small)].
+_proofs: dict[tuple[int, int], list[tuple[DataFrame, bool]]] = {}
+
+
+def _proven_small(df: DataFrame, limit: int) -> bool:
+    key = (id(df.sparkSession), df.semanticHash())
+    for seen, small in _proofs.get(key, []):
+        if seen.sameSemantics(df):
+            return small
+    small = df.limit(limit + 1).count() <= limit
+    _proofs.setdefault(key, []).append((df, small))
+    return small
+
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when a bounded count proves it has at most ``limit`` rows.
 
-    The check reads at most ``limit + 1`` rows. Larger lookups are returned
-    unchanged and the planner falls back to a shuffle join, with adaptive
-    execution splitting any skewed key.
+    The check reads at most ``limit + 1`` rows, once per distinct lookup plan
+    and session (lookups are fixed dimension tables, so a proof holds while
+    the session lives). Larger lookups are returned unchanged and the planner
+    falls back to a shuffle join, with adaptive execution splitting any
+    skewed key.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if _proven_small(df, limit):
         return F.broadcast(df)
     return df
