@@ -1,4 +1,4 @@
-"""SQL that states what a job returns, one ``.sql`` file per job beside the job modules.
+"""SQL that states what a job returns: one ``.sql`` file per job, in a ``sql`` folder beside the job's module.
 
 Each statement runs in DuckDB over the register tables registered as views
 under their own names, and is used to check the Spark jobs' results.
@@ -8,9 +8,18 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Packages whose ``sql`` folder holds statements for the jobs they define.
+JOB_PACKAGES = ("casebook.plans", "casebook.sources", "casebook.streaming")
+
 
 def reference_sql() -> dict[str, str]:
     """Job name to SQL text, for every job that has a statement."""
-    folder = resources.files("casebook.plans") / "sql"
-    return {f.name[:-4]: f.read_text() for f in sorted(folder.iterdir(), key=lambda f: f.name)
-            if f.name.endswith(".sql")}
+    out = {}
+    for package in JOB_PACKAGES:
+        folder = resources.files(package) / "sql"
+        if not folder.is_dir():
+            continue
+        for f in sorted(folder.iterdir(), key=lambda f: f.name):
+            if f.name.endswith(".sql"):
+                out[f.name[:-4]] = f.read_text()
+    return out
