@@ -27,10 +27,15 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
     The check reads at most ``limit + 1`` rows, once per distinct lookup plan
     and session (lookups are fixed dimension tables, so a proof holds while
-    the session lives). Larger lookups are returned unchanged and the planner
-    falls back to a shuffle join, with adaptive execution splitting any
-    skewed key.
+    the session lives), and a proven-small lookup is cached. Larger lookups
+    are returned unchanged and the planner falls back to a shuffle join, with
+    adaptive execution splitting any skewed key.
     """
     if _proven_small(df, limit):
+        # Keep the prepared lookup in memory: every later plan containing the same lookup
+        # reads it from the cache instead of re-running its aggregation, and a lost
+        # executor simply recomputes it from lineage.
+        if not df.is_cached:
+            df.cache()
         return F.broadcast(df)
     return df

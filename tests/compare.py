@@ -12,13 +12,22 @@ import duckdb
 from casebook.sources.tables import REGISTER_TABLES
 
 
+def _float(v: float):
+    """Floats to 10 significant digits: engines sum and fit in different orders, so last bits differ."""
+    if math.isnan(v):
+        return None
+    if abs(v) < 1e-9:
+        return 0.0
+    return float(f"{v:.10g}")
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return _float(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return _float(float(v))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
