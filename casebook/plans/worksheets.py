@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators import quality, sheets
-from casebook.sources.storage import work_root, write_csv, write_parquet
+from casebook.sources.storage import materialise, work_root, write_csv, write_parquet
 from casebook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -73,10 +73,18 @@ def header_verification(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.header_verification(summary, headers, schema)
 
 
-def recover_register(cells: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(raw register, sheet summary, header verification) from workbook cells and the catalogue."""
+def recover_register(cells: DataFrame, catalogue: DataFrame,
+                     reuse: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(raw register, sheet summary, header verification) from workbook cells and the catalogue.
+
+    With ``reuse`` the per-sheet summary and field lists, which are bounded by
+    sheets x fields, are checkpointed once so every output reads them instead
+    of recomputing the range detection over all cells.
+    """
     ys, ends, headers, summary = _ranges(cells)
     schema = sheets.schema_as_of(ys, catalogue)
+    if reuse:
+        summary, schema = materialise(summary), materialise(schema)
     versioned = summary.join(schema.select("path", "sheet").distinct(), ["path", "sheet"], "left_semi")
     ranges = versioned.select("path", "sheet", F.col("year").alias("reg_year"), "start_row", "end_row")
     fields = sheets.catalogue_field_order(catalogue)
@@ -104,7 +112,7 @@ def ingest_register(spark: SparkSession, folder: str, out: str | None = None) ->
     a Parquet stage table partitioned by year. Returns the written table.
     """
     t = Tables(spark, folder)
-    raw, summary, verification = recover_register(t.sheet_cells, t.column_catalogue)
+    raw, summary, verification = recover_register(t.sheet_cells, t.column_catalogue, reuse=True)
     root = work_root(spark, out)
     write_csv(summary, f"{root}/ingest/sheet_summary")
     write_csv(verification, f"{root}/ingest/header_verification")
