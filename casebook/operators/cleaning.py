@@ -249,3 +249,14 @@ def with_family_presence(df: DataFrame) -> DataFrame:
         "has_any_cat_data": F.when(F.col("cat_n") > 0, F.lit(True)),
         "has_any_outcome_data": F.when(F.col("outcome_n") > 0, F.lit(True)),
     })
+
+
+def publish_columns(df: DataFrame, topics: dict[str, Sequence[str]] = presets.PUBLISH_TOPICS,
+                    clean_only: bool = False) -> DataFrame:
+    """Order columns by topic with the remaining columns last, or keep only the topic columns.
+
+    Helper columns (names starting with '_') are never published.
+    """
+    ordered = [c for cols in topics.values() for c in cols if c in df.columns]
+    rest = [c for c in df.columns if c not in ordered and not c.startswith("_")]
+    return df.select(*ordered) if clean_only else df.select(*ordered, *rest)

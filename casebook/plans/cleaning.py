@@ -15,7 +15,7 @@ from casebook import presets
 from casebook.functions.text import is_present, norm, strip, year_int
 from casebook.operators import cleaning, coding, geography, quality
 from casebook.plans.register import notified_cases, with_places
-from casebook.sources.storage import materialise, work_root, write_csv
+from casebook.sources.storage import materialise, work_root, write_csv, write_parquet
 from casebook.sources.tables import Tables
 
 
@@ -260,3 +260,15 @@ def address_review(spark: SparkSession, folder: str, out: str | None = None) ->
     review = counts.join(resolved, "address").select("address", "n", "island", "st_village", "nt_village")
     write_csv(review, f"{work_root(spark, out)}/review/address_lookup")
     return review
+
+
+def clean_register(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the clean register: every valid line with all cleaned and coded columns, by topic.
+
+    The table is written once as Parquet partitioned by year under the work
+    root (a committed attempt folder) and returned from there, so every
+    report reading it skips the cleaning.
+    """
+    cases = cleaning.publish_columns(notified_cases(Tables(spark, folder)))
+    path = write_parquet(cases, f"{work_root(spark, out)}/stages/clean_register", partition_by=["reg_year_int"])
+    return spark.read.schema(cases.schema).parquet(path).select(*cases.columns)
