@@ -96,24 +96,43 @@ def year_grid(nodes: DataFrame, years: tuple[int, int], col: str = "year") -> Da
 
 
 def exponential_interpolate(series: DataFrame, intervals: DataFrame,
-                            years: tuple[int, int] = presets.POP_YEARS) -> DataFrame:
+                            years: tuple[int, int] = presets.POP_YEARS, before: str = "backcast",
+                            after: str = "grow") -> DataFrame:
     """Population per series and year by exponential growth between censuses.
 
-    Census years keep their value ('census'). Other years use the latest
-    interval starting at or before the year, else the earliest ('estimate'); a
-    series with no interval stays flat at its latest census. Rounded half to even.
+    Census years keep their value ('census'). Between censuses a year uses the
+    latest interval starting at or before it ('estimate'). Before a series'
+    first census, ``before`` chooses: 'backcast' along the earliest interval,
+    'flat' at the first census value, or 'drop' (no row). After its last
+    census, ``after`` chooses: 'grow' along the last interval from the last
+    census, or 'restart', which applies that growth to the previous census's
+    population from the last census year on (so a growing series falls back
+    the year after its last census, as older estimates did). A series with no
+    interval stays flat at its latest census. Rounded half to even.
     """
+    if before not in ("backcast", "flat", "drop") or after not in ("grow", "restart"):
+        raise ValueError(f"unknown extension: before={before!r}, after={after!r}")
     per = series.groupBy(*SERIES).agg(
         F.max_by("population", "census_year").alias("_latest"),
+        F.min_by("population", "census_year").alias("_first"),
+        F.min("census_year").alias("_t_first"), F.max("census_year").alias("_t_last"),
         F.map_from_entries(F.collect_list(F.struct("census_year", "population"))).alias("_census"))
-    iv = intervals.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("year_from", "p0", "r"))).alias("_iv"))
+    iv = intervals.groupBy(*SERIES).agg(
+        F.array_sort(F.collect_list(F.struct("year_from", "p0", "r", "year_to"))).alias("_iv"))
     g = year_grid(per.join(iv, list(SERIES), "left"), years)
+    if before == "drop":
+        g = g.filter(F.col("year") >= F.col("_t_first"))
     year = F.col("year")
     census_value = F.try_element_at(F.col("_census"), year)
     usable = F.filter(F.coalesce(F.col("_iv"), F.array()), lambda x: x["year_from"] <= year)
     chosen = F.coalesce(F.try_element_at(usable, F.lit(-1)), F.try_element_at(F.col("_iv"), F.lit(1)))
-    estimate = F.when(chosen.isNotNull(), chosen["p0"] * F.exp(chosen["r"] * (year - chosen["year_from"]))) \
-        .otherwise(F.col("_latest"))
+    grown = chosen["p0"] * F.exp(chosen["r"] * (year - chosen["year_from"]))
+    if after == "restart":
+        grown = F.when(year > F.col("_t_last"), chosen["p0"] * F.exp(chosen["r"] * (year - chosen["year_to"]))) \
+            .otherwise(grown)
+    estimate = F.when(chosen.isNotNull(), grown).otherwise(F.col("_latest"))
+    if before == "flat":
+        estimate = F.when(year < F.col("_t_first"), F.col("_first")).otherwise(estimate)
     pop = F.coalesce(census_value, estimate)
     return g.select(*SERIES, year.cast("int").alias("year"), F.bround(pop, 0).cast("long").alias("population"),
                     F.when(census_value.isNotNull(), F.lit("census")).otherwise(F.lit("estimate")).alias("data_type"))

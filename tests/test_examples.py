@@ -121,6 +121,26 @@ def test_growth_and_interpolation_example(spark):
     assert len([k for k in est if k[0] == "a"]) == 36
 
 
+def test_interpolation_variants(spark):
+    s = series(spark, [("island", "a", "total", 2000, 1000.0), ("island", "a", "total", 2010, 1210.0),
+                       ("island", "b", "total", 2005, 500.0)])
+    iv = population.growth_intervals(s)
+
+    def run(**kw):
+        return {(r["name"], r["year"]): r["population"]
+                for r in population.exponential_interpolate(s, iv, **kw).collect()}
+
+    flat = run(before="flat")
+    assert flat[("a", 1995)] == 1000 and flat[("a", 2005)] == 1100
+    dropped = run(before="drop")
+    assert ("a", 1995) not in dropped and ("a", 2000) in dropped and ("b", 2004) not in dropped
+    restart = run(after="restart")
+    assert restart[("a", 2015)] == 1100 and restart[("a", 2010)] == 1210 and restart[("a", 2005)] == 1100
+    assert run()[("a", 2015)] == 1331
+    with pytest.raises(ValueError):
+        run(before="sideways")
+
+
 def test_shift_share_example(spark):
     shares = spark.createDataFrame([("island", "a", 2000, 0.2), ("island", "a", 2010, 0.3)],
                                    "geo string, name string, census_year int, share double")
