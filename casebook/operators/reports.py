@@ -336,3 +336,17 @@ def demographics_table(crosstab: DataFrame, composite: DataFrame, sizes: DataFra
         F.lit(0).alias("_block"), F.lit(0).alias("_tail"))
     table = total.unionByName(levels).unionByName(success)
     return table.orderBy("_block", "_tail", "level").drop("_block", "_tail")
+
+
+def with_labels(df: DataFrame, cols: Sequence[str], labels: dict[str, str] = presets.LABELS) -> DataFrame:
+    """Add ``<col>_label`` display labels from a dictionary, else the title-cased value.
+
+    Title case keeps a lower-case 'and' inside names ("Central and Lagoon").
+    The dictionary is a literal map evaluated inside each task.
+    """
+    table = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+    out = {}
+    for c in cols:
+        titled = F.regexp_replace(F.initcap(F.col(c)), r" And ", " and ")
+        out[f"{c}_label"] = F.coalesce(F.try_element_at(table, F.col(c)), titled)
+    return df.withColumns(out)

@@ -172,8 +172,8 @@ def report_catalog(spark: SparkSession, folder: str, out: str | None = None) ->
     start = F.to_date(F.lit(presets.MONTH_SPAN[0]))
     series = monthly.withColumn("x", F.months_between("month_date", start).cast("int"))
     tables = {
-        "notification_rates": rates,
-        "rate_series": reports.rate_series(rates),
+        "notification_rates": reports.with_labels(rates, ["name", "sex"]),
+        "rate_series": reports.with_labels(reports.rate_series(rates), ["name", "sex"]),
         "rates_from_leaves": reports.rates_from_leaves(cases, populations.island_population(spark, folder), islands),
         "proportion_trend": reports.proportion_trend(cases, {k: v() for k, v in PROPORTION_MEASURES.items()}),
         "binary_share_table": reports.binary_share_table(cases, F.col("ptb_eptb") == "ptb"),

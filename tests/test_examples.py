@@ -215,3 +215,9 @@ def test_monthly_counts_example(spark):
     assert len(out) == 336
     assert [r["n"] for r in out[:3]] == [2, 0, 1]
     assert sum(r["n"] for r in out) == 3
+
+
+def test_labels(spark):
+    df = one_col(spark, ["st", "central and lagoon", "north tera", None, "bkc"])
+    got = by_index(reports.with_labels(df, ["v"]), "v_label")
+    assert got == ["South Tera", "Central and Lagoon", "North Tera", None, "BKC"]
