@@ -40,6 +40,25 @@ def load_census(census_counts: DataFrame, geo_codes: DataFrame, hub: str = prese
     return out.select("census_row", "geo", "name", "sex", "census_year", "population", F.col("_code").alias("code"))
 
 
+def census_to_long(wide: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Turn four-digit year columns into ``(census_year, population)`` rows, dropping NULL populations.
+
+    Every column must be an ID column or a four-digit year; a missing ID column
+    or any other column is an error, since it would silently vanish otherwise.
+    Populations are read from text or numbers as doubles (unreadable text gives NULL).
+    """
+    missing = [c for c in id_cols if c not in wide.columns]
+    years = [c for c in wide.columns if c not in id_cols]
+    other = [c for c in years if not (len(c) == 4 and c.isdigit())]
+    if missing or other:
+        raise ValueError(f"census layout: missing id columns {missing}, unexpected columns {other}")
+    typed = wide.select(*id_cols, *[F.col(f"`{y}`").cast("string").alias(y) for y in years])
+    long = typed.unpivot(list(id_cols), years, "census_year", "_value")
+    return long.filter(F.col("_value").isNotNull()).select(
+        *id_cols, F.col("census_year").cast("int").alias("census_year"),
+        F.col("_value").try_cast("double").alias("population"))
+
+
 def census_series(census: DataFrame) -> DataFrame:
     """One value per (geo, name, sex, census_year): the smallest census_row's when repeated."""
     return census.groupBy(*SERIES, "census_year").agg(F.min_by("population", "census_row").alias("population"))

@@ -10,6 +10,8 @@ pivot shuffled by (path, sheet, row).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,3 +170,25 @@ def latest_snapshot(files: DataFrame, path_col: str = "path") -> DataFrame:
                          (digits != "").alias("_competes")).filter("_competes")
     return cands.orderBy(F.desc_nulls_last("snap_date"), F.asc("path")).limit(1).select(
         "path", "snap_date", "run_key")
+
+
+def reference_sheet(cells: DataFrame, path: str, sheet: str, names: Sequence[str] | None = None) -> DataFrame:
+    """A sheet with one header row as a table, every value trimmed and lower-cased.
+
+    The header row is the sheet's first row with a cell; columns take their
+    header text (trimmed, lower-cased), or ``names`` by position when given.
+    Every later row becomes one row; absent cells are NULL.
+    """
+    sc = cells.filter((F.col("path") == path) & (F.col("sheet") == sheet))
+    tagged = sc.withColumn("_h", sc.select(F.min("row_idx")).scalar())
+    if names is None:
+        header = tagged.filter(F.col("row_idx") == F.col("_h")).select(
+            "col_idx", F.lower(strip("cell_value")).alias("_name"))
+        cols = header.orderBy("col_idx").collect()
+        names, positions = [r["_name"] for r in cols], [r["col_idx"] for r in cols]
+    else:
+        positions = list(range(1, len(names) + 1))
+    body = tagged.filter(F.col("row_idx") > F.col("_h")).select(
+        "row_idx", "col_idx", F.lower(strip("cell_value")).alias("v"))
+    wide = body.groupBy("row_idx").pivot("col_idx", positions).agg(F.first("v"))
+    return wide.select(*[F.col(f"`{p}`").alias(n) for p, n in zip(positions, names)])

@@ -221,3 +221,37 @@ def test_labels(spark):
     df = one_col(spark, ["st", "central and lagoon", "north tera", None, "bkc"])
     got = by_index(reports.with_labels(df, ["v"]), "v_label")
     assert got == ["South Tera", "Central and Lagoon", "North Tera", None, "BKC"]
+
+
+def test_census_to_long_round_trip(spark, small_dir):
+    from casebook.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    series = population.census_series(population.load_census(t.census_counts, t.geo_codes))
+    wide = series.groupBy("geo", "name", "sex").pivot("census_year").agg(F.first("population"))
+    back = population.census_to_long(wide, ["geo", "name", "sex"])
+    key = ["geo", "name", "sex", "census_year", "population"]
+    assert sorted(tuple(r) for r in back.select(*key).collect()) == sorted(
+        tuple(r) for r in series.select(*key).collect())
+    with pytest.raises(ValueError):
+        population.census_to_long(wide.withColumn("notes", F.lit("x")), ["geo", "name", "sex"])
+    with pytest.raises(ValueError):
+        population.census_to_long(wide, ["geo", "name", "sex", "code"])
+
+
+def test_reference_sheet_round_trip(spark):
+    from casebook.operators.sheets import reference_sheet
+
+    table = [("Island Name", "Code", "Council"), (" Aroka ", "11", None), ("SOUTH TERA", "21", "bkc"),
+             ("north tera", None, "ntc")]
+    cells = [("book.xlsx", "lookup", r + 3, c + 2, v, True)
+             for r, row in enumerate(table) for c, v in enumerate(row) if v is not None]
+    cells.append(("book.xlsx", "other", 1, 1, "ignored", True))
+    df = spark.createDataFrame(cells, "path string, sheet string, row_idx int, col_idx int, cell_value string, "
+                                      "is_text boolean")
+    got = reference_sheet(df, "book.xlsx", "lookup")
+    assert got.columns == ["island name", "code", "council"]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(
+        [("aroka", "11", None), ("south tera", "21", "bkc"), ("north tera", None, "ntc")])
+    named = reference_sheet(df, "book.xlsx", "lookup", names=["island_name", "island_code", "council"])
+    assert named.columns == ["island_name", "island_code", "council"]
