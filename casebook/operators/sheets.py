@@ -172,7 +172,7 @@ def latest_snapshot(files: DataFrame, path_col: str = "path") -> DataFrame:
         "path", "snap_date", "run_key")
 
 
-def reference_sheet(cells: DataFrame, path: str, sheet: str, names: Sequence[str] | None = None) -> DataFrame:
+def lookup_sheet(cells: DataFrame, path: str, sheet: str, names: Sequence[str] | None = None) -> DataFrame:
     """A sheet with one header row as a table, every value trimmed and lower-cased.
 
     The header row is the sheet's first row with a cell; columns take their

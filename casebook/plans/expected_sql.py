@@ -12,7 +12,7 @@ from importlib import resources
 JOB_PACKAGES = ("casebook.plans", "casebook.sources", "casebook.streaming")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name to SQL text, for every job that has a statement."""
     out = {}
     for package in JOB_PACKAGES:

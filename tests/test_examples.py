@@ -239,8 +239,8 @@ def test_census_to_long_round_trip(spark, small_dir):
         population.census_to_long(wide, ["geo", "name", "sex", "code"])
 
 
-def test_reference_sheet_round_trip(spark):
-    from casebook.operators.sheets import reference_sheet
+def test_lookup_sheet_round_trip(spark):
+    from casebook.operators.sheets import lookup_sheet
 
     table = [("Island Name", "Code", "Council"), (" Aroka ", "11", None), ("SOUTH TERA", "21", "bkc"),
              ("north tera", None, "ntc")]
@@ -249,9 +249,9 @@ def test_reference_sheet_round_trip(spark):
     cells.append(("book.xlsx", "other", 1, 1, "ignored", True))
     df = spark.createDataFrame(cells, "path string, sheet string, row_idx int, col_idx int, cell_value string, "
                                       "is_text boolean")
-    got = reference_sheet(df, "book.xlsx", "lookup")
+    got = lookup_sheet(df, "book.xlsx", "lookup")
     assert got.columns == ["island name", "code", "council"]
     assert sorted(tuple(r) for r in got.collect()) == sorted(
         [("aroka", "11", None), ("south tera", "21", "bkc"), ("north tera", None, "ntc")])
-    named = reference_sheet(df, "book.xlsx", "lookup", names=["island_name", "island_code", "council"])
+    named = lookup_sheet(df, "book.xlsx", "lookup", names=["island_name", "island_code", "council"])
     assert named.columns == ["island_name", "island_code", "council"]
