@@ -75,3 +75,15 @@ def test_report_catalog_writes_every_table(spark, tiny_dir, scratch):
     assert len(cat) == 12
     assert all(r["n_rows"] > 0 for r in cat)
     assert len({r["run_key"] for r in cat}) == 1
+
+
+def test_clean_register_keeps_every_valid_line(spark, tiny_dir, scratch):
+    from casebook import presets
+    from casebook.plans import cleaning
+
+    published = cleaning.clean_register(spark, tiny_dir, out=scratch)
+    valid = cleaning.valid_records(spark, tiny_dir)
+    assert published.count() == valid.count() == published.select("src_row").distinct().count()
+    assert published.join(valid, "src_row", "left_anti").count() == 0
+    assert published.columns[:len(presets.PUBLISH_TOPICS["identity"])] == list(presets.PUBLISH_TOPICS["identity"])
+    assert not [c for c in published.columns if c.startswith("_")]
