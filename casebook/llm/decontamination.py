@@ -106,10 +106,11 @@ def _find(docs: DataFrame, items: DataFrame, width: int, min_similarity: float)
                .select("doc_id", "length", start.alias("start"), F.slice("text", start + 1, end - start).alias("window")))
 
     low, high = fingerprint(F.col("window"))
-    windows = windows.distinct().select("*", low.alias("low"), high.alias("high"))
+    # Stored, so that fingerprints are worked out once and not again for every block they are indexed by.
+    windows = materialise(windows.distinct().select("*", low.alias("low"), high.alias("high")))
     windows = windows.select("*", F.inline_outer(blocks([F.col("low"), F.col("high")])))
     low, high = fingerprint(F.col("item"))
-    items = items.select("item_id", "item", F.size("item").alias("length"), low.alias("item_low"), high.alias("item_high"))
+    items = materialise(items.select("item_id", "item", F.size("item").alias("length"), low.alias("item_low"), high.alias("item_high")))
     errors = F.array(F.lit(0), *[F.lit(1 << b) for b in range(BLOCK_BITS)])
     items = items.select("*", F.inline_outer(blocks([F.col("item_low"), F.col("item_high")]))).select(
         "*", F.explode_outer(errors).alias("error")).withColumn("content", F.col("content").bitwiseXOR(F.col("error"))).drop("error")

@@ -17,8 +17,8 @@ from casebook.sources.tables import read_table
 
 #: Shortest run, in words, that is deleted.
 MIN_WORDS = 30
-#: A line ends after a line break, or after white space that follows the end of a sentence.
-LINE_END = r"(?<=\n|[.!?] )"
+#: A line ends after a line break and after the end of a sentence.
+LINE_END = r"(?<=[\n.!?])"
 
 
 def split_lines(text: Column) -> Column:
@@ -45,9 +45,10 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     lines = docs.where("doc_id is not null").select("doc_id", split_lines(F.col("text")).alias("line"))
     # Words are counted by the spaces between them, which is close enough for a threshold.
+    spaces = lambda x: F.length(F.trim(x)) - F.length(F.replace(F.trim(x), F.lit(" "), F.lit("")))
     lines = materialise(lines.select(
         "doc_id", F.transform("line", lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-        F.transform("line", lambda x: F.size(F.split(F.trim(x), " ", -1))).alias("sizes")))
+        F.transform("line", lambda x: spaces(x) + 1).alias("sizes")))
     # A fingerprint covers two lines, or one that is long enough alone.
     long = lambda i: F.get("sizes", i) >= min_words
     prints = lines.select("doc_id", "sizes", F.transform("lines", lambda h, i: F.when(long(i), F.xxhash64(h)).otherwise(
