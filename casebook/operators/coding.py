@@ -19,7 +19,6 @@ from casebook import presets
 from casebook.functions.dates import parse_mixed_date, with_parsed_dates
 from casebook.functions.text import norm
 from casebook.operators.cleaning import norm_col, present_columns, with_norms
-from casebook.operators.joins import small_side
 
 
 # ---------------------------------------------------------------- lookups
@@ -41,18 +40,19 @@ def load_lookup(term_codes: DataFrame) -> DataFrame:
                    else F.when(vocab == name, branch))
     valid = checked.otherwise(code)
     return term_codes.select(
-        "code_id", "vocabulary", "original_column", key.alias("key"), valid.alias("code_valid"),
+        "code_id", "vocabulary", "original_column", key.alias("key"), valid.alias("code_valid"), code.alias("code_entered"),
         *[c for c in ("note", "code_date") if c in term_codes.columns],
     )
 
 
-def unique_keys(lookup: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key; a key whose rows disagree on any of ``values`` gets NULL values.
+def unique_keys(lookup: DataFrame, keys: Sequence[str], values: Sequence[str],
+                compared: Sequence[str] | None = None) -> DataFrame:
+    """One row per key; a key whose rows disagree on any ``compared`` column (``values`` by default) gets NULL values.
 
     NULL keys are dropped so they never match. Agreement is NULL-safe.
     """
     lookup = lookup.dropna(subset=list(keys))
-    agg = [F.count_distinct(F.to_json(F.struct(*[F.col(v) for v in values]))).alias("_variants")]
+    agg = [F.count_distinct(F.to_json(F.struct(*[F.col(v) for v in compared or values]))).alias("_variants")]
     agg += [F.first(v, ignorenulls=False).alias(v) for v in values]
     out = lookup.groupBy(*keys).agg(*agg)
     return out.select(*keys, *[F.when(F.col("_variants") == 1, F.col(v)).alias(v) for v in values])
@@ -63,22 +63,19 @@ def term_lookup(term_codes: DataFrame, vocabulary: str, by_column: bool) -> Data
     lk = load_lookup(term_codes).filter(F.col("vocabulary") == vocabulary)
     keys = ["original_column", "key"] if by_column else ["key"]
     values = ["code_valid"] + [c for c in ("note", "code_date") if c in lk.columns and not by_column]
-    return unique_keys(lk, keys, values)
+    # Codes are compared as entered: two different invalid codes disagree, although both count as no code.
+    return unique_keys(lk, keys, values, ["code_entered", *[v for v in values if v == "note"]])
 
 
 def join_per_column(df: DataFrame, lookup: DataFrame, col: str, key: Column,
-                    values: dict[str, str], by_column: bool = True, checked: bool = False) -> DataFrame:
+                    values: dict[str, str], by_column: bool = True) -> DataFrame:
     """Left-join ``lookup`` onto ``df`` for one source column, renaming lookup values.
 
     ``values`` maps lookup column to output column. The lookup must be unique
-    on its key, so rows never multiply. Pass ``checked`` when the lookup has
-    already been through ``small_side``: a slice of a proven-small lookup is
-    small too, and keeps its broadcast hint.
+    on its key, so rows never multiply.
     """
     lk = lookup.filter(F.col("original_column") == col) if by_column else lookup
     lk = lk.select(F.col("key").alias("_lk_key"), *[F.col(s).alias(t) for s, t in values.items()])
-    if not checked:
-        lk = small_side(lk)
     out = df.withColumn("_lk_probe", key)
     return out.join(lk, out["_lk_probe"] == lk["_lk_key"], "left").drop("_lk_probe", "_lk_key")
 
@@ -109,11 +106,11 @@ def melt_family(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
 def with_category_codes(df: DataFrame, term_codes: DataFrame,
                         cols: Sequence[str] = presets.CATEGORY_COLUMNS) -> DataFrame:
     """Add ``_code_<col>`` per category column: the code of each present mark (NULL if uncoded)."""
-    lk = small_side(term_lookup(term_codes, "category", by_column=True))
+    lk = term_lookup(term_codes, "category", by_column=True)
     cols = present_columns(df, cols)
     df = with_norms(df, cols)
     for c in cols:
-        df = join_per_column(df, lk, c, F.col(norm_col(c)), {"code_valid": f"_code_{c}"}, checked=True)
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), {"code_valid": f"_code_{c}"})
     return df
 
 
@@ -174,11 +171,11 @@ def with_disease_site(df: DataFrame, site_codes: DataFrame,
     """
     cols = present_columns(df, cols)
     df = with_norms(df, cols)
-    lk = small_side(site_lookup(site_codes))
+    lk = site_lookup(site_codes)
     flags = [c for c in presets.DISEASE_FLAGS if c in lk.columns]
     for c in cols:
         rename = {f: f"_{f}_{c}" for f in ["_is_ptb", "_is_eptb", "_is_uncl"] + flags}
-        df = join_per_column(df, lk, c, F.col(norm_col(c)), rename, checked=True)
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), rename)
     evidence = F.lit(False)
     for c in cols:
         evidence = evidence | F.col(c).isNotNull()
@@ -238,10 +235,10 @@ def with_place(df: DataFrame, address_codes: DataFrame, geo_codes: DataFrame,
     """Add ``island``, ``st_village`` and ``nt_village``: each from the best-priority evidence that codes it."""
     cols = present_columns(df, cols)
     df = with_norms(df, cols)
-    lk = small_side(place_lookup(address_codes, geo_codes))
+    lk = place_lookup(address_codes, geo_codes)
     fields = ("island", "st_village", "nt_village")
     for c in cols:
-        df = join_per_column(df, lk, c, F.col(norm_col(c)), {f: f"_{f}_{c}" for f in fields}, checked=True)
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), {f: f"_{f}_{c}" for f in fields})
     out = {}
     for f in fields:
         out[f] = F.coalesce(*[F.col(f"_{f}_{c}") for c in cols]) if cols else F.lit(None).cast("string")
@@ -316,7 +313,7 @@ def outcome_manual_lookup(term_codes: DataFrame) -> DataFrame:
     lk = load_lookup(term_codes).filter(F.col("vocabulary") == "outcome")
     resorted = F.array_join(F.array_sort(F.split(F.col("key"), r" \| ")), " | ")
     lk = lk.withColumn("key", F.when(F.col("key").isNotNull(), resorted))
-    lk = unique_keys(lk, ["key"], ["code_valid", "code_date"])
+    lk = unique_keys(lk, ["key"], ["code_valid", "code_date"], ["code_entered", "code_date"])
     return lk.withColumn("code_date_parsed", parse_mixed_date(F.col("code_date")))
 
 
@@ -395,7 +392,7 @@ def audit_prefill(audit: DataFrame, address_codes: DataFrame) -> DataFrame:
     lk = address_codes.withColumn("key", F.col("clean_value")).dropna(subset=["key"])
     lk = lk.groupBy("original_column", "key").agg(
         F.min_by(F.struct(*[F.col(f) for f in fields]), F.col("code_id")).alias("_m"))
-    lk = small_side(lk.select(F.col("original_column").alias("_oc"), F.col("key").alias("_key"), "_m"))
+    lk = lk.select(F.col("original_column").alias("_oc"), F.col("key").alias("_key"), "_m")
     a = audit.withColumn("_probe", norm("raw_value"))
     out = a.join(lk, (a["original_column"] == lk["_oc"]) & (a["_probe"] == lk["_key"]), "left")
     return out.select(

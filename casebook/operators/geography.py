@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from casebook import presets
 from casebook.functions.text import norm
-from casebook.operators.joins import small_side
 
 NODE_COLUMNS = ("geo", "name", "code", "division", "oi_st", "island", "council")
 
@@ -120,9 +119,9 @@ def with_hierarchy(df: DataFrame, geo_codes: DataFrame, hub: str = presets.HUB_I
 
     An 'unclassified' island makes division and both codes 'unclassified'.
     """
-    dim = small_side(island_dimension(geo_codes).select(
+    dim = island_dimension(geo_codes).select(
         F.col("island_name").alias("_isl"), F.col("division_name").alias("_div"),
-        F.col("division_code").alias("_divc"), F.col("island_code").alias("_islc")))
+        F.col("division_code").alias("_divc"), F.col("island_code").alias("_islc"))
     out = df.join(dim, df["island"] == dim["_isl"], "left")
     island = F.col("island")
     unc = F.lit(presets.UNCLASSIFIED)
@@ -165,7 +164,6 @@ def gazetteer_match(addresses: DataFrame, gazetteer: DataFrame, address_col: str
     addr = addresses.select(norm(address_col).alias("address")).dropna().distinct()
     terms = gazetteer.select(norm("search_term").alias("_term"), F.col("official_name").alias("_official"),
                              F.lower(F.trim("category")).alias("_cat")).dropna(subset=["_term"])
-    terms = small_side(terms)
     hits = addr.join(terms, F.instr(addr["address"], terms["_term"]) > 0, "left")
 
     def cands(cat: str) -> Column:
@@ -197,9 +195,9 @@ def resolve_addresses(matches: DataFrame, address_codes: DataFrame, geo_codes: D
     north_villages = names(geo_codes.filter(F.col("island_name") == north), "village_name", "_nt_ok")
     manual = address_codes.filter(F.col("original_column") == "address").groupBy("clean_value").agg(
         F.min_by(F.struct("island_manual", "st_village_manual", "nt_village_manual"), F.col("code_id")).alias("_m"))
-    manual = small_side(manual.select(F.col("clean_value").alias("_cv"), F.col("_m.island_manual").alias("_im"),
+    manual = manual.select(F.col("clean_value").alias("_cv"), F.col("_m.island_manual").alias("_im"),
                                       F.col("_m.st_village_manual").alias("_sm"),
-                                      F.col("_m.nt_village_manual").alias("_nm")))
+                                      F.col("_m.nt_village_manual").alias("_nm"))
     m = matches.join(manual, matches["address"] == F.col("_cv"), "left")
     m = m.join(islands, F.col("_im") == F.col("_isl_ok"), "left") \
         .join(hub_villages, F.col("_sm") == F.col("_st_ok"), "left") \

@@ -85,9 +85,10 @@ def rates_from_leaves(cases: DataFrame, island_pop: DataFrame, islands: DataFram
 
 def complete_years(years: DataFrame, bounds: tuple[int, int] = presets.RATE_YEARS, col: str = "year") -> DataFrame:
     """Years from max(lower bound, smallest observed) to min(upper bound, largest observed); empty if none."""
-    rng = years.agg(F.greatest(F.min(col), F.lit(bounds[0])).alias("_lo"),
+    # greatest and least skip NULL, so a table without years is ruled out by its NULL minimum.
+    rng = years.agg(F.min(col).alias("_min"), F.greatest(F.min(col), F.lit(bounds[0])).alias("_lo"),
                     F.least(F.max(col), F.lit(bounds[1])).alias("_hi"))
-    rng = rng.filter(F.col("_lo") <= F.col("_hi"))
+    rng = rng.filter(F.col("_min").isNotNull() & (F.col("_lo") <= F.col("_hi")))
     years = rng.select(F.explode(F.sequence("_lo", "_hi")).alias("year"))
     return years.select(F.col("year").cast("int"))
 
@@ -338,13 +339,13 @@ def demographics_table(crosstab: DataFrame, composite: DataFrame, sizes: DataFra
     return table.orderBy("_block", "_tail", "level").drop("_block", "_tail")
 
 
-def with_labels(df: DataFrame, cols: Sequence[str], labels: dict[str, str] = presets.LABELS) -> DataFrame:
-    """Add ``<col>_label`` display labels from a dictionary, else the title-cased value.
+def with_labels(df: DataFrame, cols: Sequence[str], labels: dict[str, str] | None = None) -> DataFrame:
+    """Add ``<col>_label`` display labels from the caller's dictionary, else the title-cased value.
 
     Title case keeps a lower-case 'and' inside names ("Central and Lagoon").
     The dictionary is a literal map evaluated inside each task.
     """
-    table = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+    table = F.create_map(*[F.lit(x) for kv in (labels or {"": ""}).items() for x in kv])
     out = {}
     for c in cols:
         titled = F.regexp_replace(F.initcap(F.col(c)), r" And ", " and ")

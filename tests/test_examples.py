@@ -219,7 +219,7 @@ def test_monthly_counts_example(spark):
 
 def test_labels(spark):
     df = one_col(spark, ["st", "central and lagoon", "north tera", None, "bkc"])
-    got = by_index(reports.with_labels(df, ["v"]), "v_label")
+    got = by_index(reports.with_labels(df, ["v"], {"st": "South Tera", "bkc": "BKC"}), "v_label")
     assert got == ["South Tera", "Central and Lagoon", "North Tera", None, "BKC"]
 
 
