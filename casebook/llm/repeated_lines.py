@@ -1,8 +1,9 @@
 """Delete runs of lines that already stand earlier in the corpus.
 
-Lines end at line breaks and at sentence ends. Winnowing keeps, of every two
-neighbouring fingerprints, the smaller one, so a run of lines that occurs twice
-always has a fingerprint kept in both places. Each kept fingerprint is joined
+Lines end at line breaks and at sentence ends. A fingerprint covers a dozen
+words or more. Winnowing keeps, of every two neighbouring fingerprints, the
+smaller one, so a run of lines that occurs twice always has a fingerprint kept
+in both places. Each kept fingerprint is joined
 with its first place in the corpus, the match is extended line by line both
 ways, and runs that are long enough are deleted where they come later.
 """
@@ -26,6 +27,15 @@ def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_END)
 
 
+def _lines_to_reach(words: int, at: Column) -> Column:
+    """How many lines from ``at`` on have that many words together; NULL where the text ends before."""
+    total, found = F.get("sizes", at), F.when(F.get("sizes", at) >= words, 1)
+    for more in range(1, words):
+        total += F.get("sizes", at + more)
+        found = found.when(total >= words, more + 1)
+    return found
+
+
 def _runs(least: int) -> Column:
     """Stretches (first, last) of lines marked in ``equal`` with at least ``least`` words, counted in the whole text."""
     same = lambda i: F.coalesce(F.get("equal", i), F.lit(False))
@@ -46,18 +56,22 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lines = docs.where("doc_id is not null").select("doc_id", split_lines(F.col("text")).alias("line"))
     # Words are counted by the spaces between them, which is close enough for a threshold.
     spaces = lambda x: F.length(F.trim(x)) - F.length(F.replace(F.trim(x), F.lit(" "), F.lit("")))
-    lines = materialise(lines.select(
+    lines = lines.select(
         "doc_id", F.transform("line", lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-        F.transform("line", lambda x: spaces(x) + 1).alias("sizes")))
-    # A fingerprint covers two lines, or one that is long enough alone.
-    long = lambda i: F.get("sizes", i) >= min_words
-    prints = lines.select("doc_id", "sizes", F.transform("lines", lambda h, i: F.when(long(i), F.xxhash64(h)).otherwise(
-        F.xxhash64(h, F.get("lines", i + 1)))).alias("prints"))
+        F.transform("line", lambda x: spaces(x) + 1).alias("sizes"))
+    # A fingerprint starts at a line and covers as many lines as reach this many words, so that a run holds two neighbouring
+    # ones, or one that starts with a long line. The last lines of a text may not reach them and have none.
+    covered = min_words * 2 // 5
+    lines = lines.withColumn("reach", F.transform("sizes", lambda _, i: _lines_to_reach(covered, i)))
+    lines = lines.withColumn("prints", F.transform("lines", lambda _, i: F.when(
+        F.get("reach", i).isNotNull(), F.xxhash64(F.slice("lines", i + 1, F.get("reach", i))))))
+    long = lambda i: F.get("sizes", i) > min_words - covered
     kept = F.filter(F.transform("prints", lambda p, i: F.when(
         long(i) | (p <= F.coalesce(F.get("prints", i + 1), p)) | (p <= F.coalesce(F.get("prints", i - 1), p)),
-        F.struct(p.alias("print"), i.alias("at")))), lambda x: x.isNotNull())
+        F.struct(p.alias("print"), i.alias("at")))), lambda x: x["print"].isNotNull())
+    lines = materialise(lines.select("doc_id", "lines", "sizes", kept.alias("kept")))
     # An outer generator, as Spark would add a filter to an inner one that works out the array again for every element.
-    prints = prints.select("doc_id", F.inline_outer(kept)).where("print is not null")
+    prints = lines.select("doc_id", F.inline_outer("kept")).where("print is not null")
     place = F.struct("doc_id", "at")
     first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("print", "first")
     matches = (prints.join(first, "print").where(place > F.col("first"))
