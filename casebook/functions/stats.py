@@ -1,26 +1,29 @@
 """Closed-form statistics as column expressions.
 
-Spark has no ``erf``; the complementary error function uses the Abramowitz and
-Stegun 7.1.26 rational approximation (absolute error below 1.5e-7), which is
-ample for a p-value printed to three decimals.
+Spark has no ``erf``; the complementary error function is summed from its power
+series for small arguments and from its continued fraction for others, both to
+double precision.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Abramowitz and Stegun 7.1.26 coefficients.
-AS_P = 0.3275911
-AS_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+# Terms of the series and of the continued fraction, and the argument from which the fraction is used.
+TERMS = 60
+SERIES_BELOW = 2.0
 
 
 def erfc_nonneg(x: Column) -> Column:
     """erfc(x) for x >= 0."""
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(AS_P) * x)
-    a1, a2, a3, a4, a5 = (F.lit(a) for a in AS_A)
-    poly = t * (a1 + t * (a2 + t * (a3 + t * (a4 + t * a5))))
-    return poly * F.exp(-(x * x))
+    terms = F.sequence(F.lit(TERMS), F.lit(1), F.lit(-1))
+    bell = F.exp(-(x * x)) / math.sqrt(math.pi)
+    series = F.aggregate(terms, F.lit(1.0), lambda rest, k: 1 + rest * 2 * x * x / (2 * k + 1))
+    fraction = F.aggregate(terms, F.lit(0.0), lambda rest, k: k / 2 / (x + rest))
+    return F.when(x < SERIES_BELOW, 1 - 2 * x * bell * series).otherwise(bell / (x + fraction))
 
 
 def yates_chi2(x1: Column, n1: Column, x2: Column, n2: Column) -> Column:

@@ -64,6 +64,17 @@ def census_series(census: DataFrame) -> DataFrame:
     return census.groupBy(*SERIES, "census_year").agg(F.min_by("population", "census_row").alias("population"))
 
 
+def with_both_sexes(series: DataFrame) -> DataFrame:
+    """Census series plus the sex that a census lacks, where the total and the other sex are known."""
+    by_sex = {s: F.max(F.when(F.col("sex") == s, F.col("population"))).alias(s) for s in presets.SEXES}
+    counted = series.groupBy("geo", "name", "census_year").agg(*by_sex.values())
+    lacking = F.when(F.col("female").isNull(), F.struct(F.lit("female").alias("sex"), (F.col("total") - F.col("male")).alias("population"))) \
+        .when(F.col("male").isNull(), F.struct(F.lit("male").alias("sex"), (F.col("total") - F.col("female")).alias("population")))
+    derived = counted.select("geo", "name", "census_year", lacking.alias("_l")).select(
+        "geo", "name", "_l.sex", "census_year", "_l.population").filter(F.col("population") >= 0)
+    return series.select(*SERIES, "census_year", "population").unionByName(derived)
+
+
 def complete_rollup(series: DataFrame, membership: DataFrame) -> DataFrame:
     """Census series plus parent sums where every expected child was counted.
 
@@ -387,7 +398,8 @@ def shift_share_population(rollup: DataFrame, series: DataFrame, membership: Dat
     against the unrounded national total; hub villages divide the still
     fractional hub total with the absorber village taking the residual. Totals
     roll up every tier; each node's total is split by its own extended male
-    ratio. A node-year is tagged 'census' when a census total exists.
+    ratio, or by that of the places below it where it has none. A node-year is
+    tagged 'census' when a census total exists.
     """
     nat = loglinear_trend(series.filter((F.col("geo") == "national") & (F.col("sex") == "total")), years) \
         .select("year", F.col("fitted").alias("nat_total"))
@@ -403,9 +415,14 @@ def shift_share_population(rollup: DataFrame, series: DataFrame, membership: Dat
     parents = hierarchy_rollup(leaves, membership)
     totals = leaves.unionByName(parents.select("geo", "name", "year", "population", "sex"))
     ratios = sex_ratio_series(rollup, years)
-    j = totals.join(ratios, ["geo", "name", "year"], "left")
+    # A node without counts by sex takes the male share of the places below it.
+    known = leaves.join(ratios, ["geo", "name", "year"])
+    male_sums = hierarchy_rollup(known.withColumn("population", F.col("population") * F.col("ratio")), membership)
+    below = male_sums.withColumnRenamed("population", "_males").join(hierarchy_rollup(known, membership), ["geo", "name", "sex", "year"]).select(
+        "geo", "name", "year", F.when(F.col("population") > 0, F.col("_males") / F.col("population")).alias("_below"))
+    j = totals.join(ratios, ["geo", "name", "year"], "left").join(below, ["geo", "name", "year"], "left")
     total = F.bround(F.col("population"), 0)
-    male = F.bround(F.col("population") * F.col("ratio"), 0)
+    male = F.bround(F.col("population") * F.coalesce("ratio", "_below"), 0)
     census_tot = rollup.filter(F.col("sex") == "total").select(
         "geo", "name", F.col("census_year").alias("year"), F.lit(True).alias("_has_census"))
     j = j.join(census_tot, ["geo", "name", "year"], "left")

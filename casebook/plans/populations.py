@@ -181,7 +181,8 @@ def population_shift_share(spark: SparkSession, folder: str) -> DataFrame:
 def population_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Bottom-up estimates: each series grown alone, then tiers and sexes reconciled per year."""
     c = Census(spark, folder).checked()
-    return population.growth_population(c.rollup, c.intervals(), c.membership)
+    rollup = population.with_both_sexes(c.rollup)
+    return population.growth_population(rollup, population.growth_intervals(rollup), c.membership)
 
 
 def reconciliation_drift(spark: SparkSession, folder: str) -> DataFrame:

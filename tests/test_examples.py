@@ -183,7 +183,7 @@ def test_erfc_against_math(spark):
     from casebook.functions.stats import erfc_nonneg
     got = [r[0] for r in df.select(erfc_nonneg(F.col("x"))).collect()]
     for x, g in zip(xs, got):
-        assert abs(g - math.erfc(x)) < 2e-7
+        assert g == pytest.approx(math.erfc(x), rel=1e-12)
 
 
 def test_loess_exact_quadratic(spark):
@@ -255,3 +255,11 @@ def test_lookup_sheet_round_trip(spark):
         [("aroka", "11", None), ("south tera", "21", "bkc"), ("north tera", None, "ntc")])
     named = lookup_sheet(df, "book.xlsx", "lookup", names=["island_name", "island_code", "council"])
     assert named.columns == ["island_name", "island_code", "council"]
+
+
+def test_missing_sex_is_the_rest_of_the_total(spark):
+    rows = [("village", "a", "total", 2000, 100.0), ("village", "a", "male", 2000, 60.0),
+            ("village", "b", "total", 2000, 50.0), ("island", "c", "female", 2000, 7.0)]
+    series = spark.createDataFrame(rows, "geo string, name string, sex string, census_year int, population double")
+    added = population.with_both_sexes(series).exceptAll(series).collect()
+    assert [tuple(r) for r in added] == [("village", "a", "female", 2000, 40.0)]

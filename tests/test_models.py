@@ -58,6 +58,17 @@ def test_growth_sexes_add_up_and_positive(growth):
     assert growth.filter(F.col("population") < 0).count() == 0
 
 
+def test_growth_totals_do_not_fall_back_between_censuses(growth):
+    w = wide(growth).filter((F.col("geo") == "village") & F.col("year").isin(2009, 2010, 2011))
+    spans = w.groupBy("name").agg((F.min("total") / F.max("total")).alias("least"), F.min("female").alias("female")).collect()
+    assert spans and all(r["least"] > 0.8 and r["female"] > 0 for r in spans)
+
+
+def test_shift_share_has_both_sexes_above_islands(shift_share):
+    above = wide(shift_share).filter(F.col("geo").isin("national", "division", "oi_st"))
+    assert above.filter(F.col("male").isNull() | (F.col("male") <= 0) | (F.col("female") <= 0)).count() == 0
+
+
 def test_drift_rows_exceed_tolerance(spark, small_dir):
     drift = populations.reconciliation_drift(spark, small_dir)
     assert drift.filter(F.abs(F.col("drift_total")) <= 1).count() == 0
