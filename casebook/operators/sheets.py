@@ -37,7 +37,7 @@ def year_sheets(cells: DataFrame) -> DataFrame:
 def data_start_row(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """First row among the top rows where the number, name and sex anchors all qualify."""
     top = cells.filter((F.col("row_idx") <= START_SCAN_ROWS) & F.col("col_idx").isin(NUMBER_COL, NAME_COL, SEX_COL))
-    top = top.join(F.broadcast(sheets.select(*SHEET)), list(SHEET), "left_semi")
+    top = top.join(sheets.select(*SHEET), list(SHEET), "left_semi")
     v = F.col("cell_value")
     col = F.col("col_idx")
     name_ok = (F.char_length(strip(v)) >= 2) & ~reads_as_number(v)
@@ -58,7 +58,7 @@ def data_end_row(cells: DataFrame, starts: DataFrame, gap: int = END_GAP) -> Dat
     row. Computed with an anti-join against rows "covered" by a following key
     row, so no sheet is ordered inside a single task.
     """
-    st = F.broadcast(starts.select(*SHEET, "start_row"))
+    st = starts.select(*SHEET, "start_row")
     keys = cells.filter((F.col("col_idx") == NUMBER_COL) & (strip("cell_value") != "")) \
         .select(*SHEET, F.col("row_idx").alias("r")).join(st, list(SHEET)).filter(F.col("r") >= F.col("start_row")) \
         .select(*SHEET, "r").distinct()
@@ -73,7 +73,7 @@ def data_end_row(cells: DataFrame, starts: DataFrame, gap: int = END_GAP) -> Dat
 
 def header_flatten(cells: DataFrame, starts: DataFrame, max_col: int = HEADER_MAX_COL) -> DataFrame:
     """Text header cells above the data, joined top to bottom with '_' per column; spaces become '_'."""
-    st = F.broadcast(starts.select(*SHEET, "start_row"))
+    st = starts.select(*SHEET, "start_row")
     h = cells.filter(F.col("is_text") & F.col("col_idx").between(1, max_col) & (strip("cell_value") != "")) \
         .join(st, list(SHEET)).filter(F.col("row_idx") < F.col("start_row"))
     g = h.groupBy(*SHEET, "col_idx").agg(
@@ -137,7 +137,7 @@ def extract_records(cells: DataFrame, ranges: DataFrame, schema: DataFrame, fiel
     Cells outside the range, beyond the version's field count, or of fields the
     version lacks never appear. Years are unioned by field name through one pivot.
     """
-    rng = F.broadcast(ranges.select(*SHEET, "reg_year", "start_row", "end_row"))
+    rng = ranges.select(*SHEET, "reg_year", "start_row", "end_row")
     inside = cells.join(rng, list(SHEET)).filter(F.col("row_idx").between(F.col("start_row"), F.col("end_row")))
     named = inside.join(schema.select(*SHEET, F.col("field_pos").alias("col_idx"), "field"), list(SHEET) + ["col_idx"])
     wide = named.groupBy(*SHEET, "row_idx").pivot("field", fields).agg(F.first("cell_value"))

@@ -162,7 +162,7 @@ def outcome_auto(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_review_queue(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Outcome keys that need manual coding, with how many lines carry each; written as a review CSV."""
-    queue = coding.outcome_review_queue(Tables(spark, folder).case_register)
+    queue = materialise(coding.outcome_review_queue(Tables(spark, folder).case_register))
     write_csv(queue, f"{work_root(spark, out)}/review/outcome_review_queue")
     return queue
 
@@ -205,7 +205,7 @@ def audit_prefill(spark: SparkSession, folder: str, out: str | None = None) -> D
     """A fresh place audit carrying earlier manual coding; written as a review CSV."""
     t = Tables(spark, folder)
     audit = coding.value_audit_by_column(t.case_register, presets.PLACE_COLUMNS)
-    filled = coding.audit_prefill(audit, t.address_codes)
+    filled = materialise(coding.audit_prefill(audit, t.address_codes))
     write_csv(filled, f"{work_root(spark, out)}/review/address_audit")
     return filled
 
@@ -257,7 +257,7 @@ def address_review(spark: SparkSession, folder: str, out: str | None = None) ->
         F.count(F.lit(1)).alias("n"))
     matches = geography.gazetteer_match(t.case_register, t.gazetteer)
     resolved = geography.resolve_addresses(matches, t.address_codes, t.geo_codes)
-    review = counts.join(resolved, "address").select("address", "n", "island", "st_village", "nt_village")
+    review = materialise(counts.join(resolved, "address").select("address", "n", "island", "st_village", "nt_village"))
     write_csv(review, f"{work_root(spark, out)}/review/address_lookup")
     return review
 

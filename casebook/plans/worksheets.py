@@ -107,8 +107,8 @@ def ingest_register(spark: SparkSession, folder: str, out: str | None = None) ->
     """Recover the raw register from all workbook cells and publish it with its audits.
 
     Writes the sheet summary and header verification as review CSVs, fails when
-    the recovered rows differ from the detected ranges, logs entirely empty
-    columns, missing anchors and duplicate keys, and writes the raw register as
+    the recovered rows differ from the detected ranges before any of them is
+    published, logs entirely empty columns, missing anchors and duplicate keys, and writes the raw register as
     a Parquet stage table partitioned by year. Returns the written table.
     """
     t = Tables(spark, folder)
@@ -116,14 +116,13 @@ def ingest_register(spark: SparkSession, folder: str, out: str | None = None) ->
     root = work_root(spark, out)
     write_csv(summary, f"{root}/ingest/sheet_summary")
     write_csv(verification, f"{root}/ingest/header_verification")
-    table = write_parquet(raw, f"{root}/ingest/raw_register", partition_by=["reg_year"])
-    stored = spark.read.parquet(table)
-
+    raw = materialise(raw)
     versions = sheets.schema_as_of(sheets.year_sheets(t.sheet_cells), t.column_catalogue).select(
         "path", "sheet").distinct()
     expected = summary.join(versions, ["path", "sheet"], "left_semi").select(F.col("row_count").alias("expected"))
-    quality.require_true(quality.row_count_check(stored, expected), "ok",
+    quality.require_true(quality.row_count_check(raw, expected), "ok",
                          "recovered register rows differ from the detected ranges")
+    stored = spark.read.parquet(write_parquet(raw, f"{root}/ingest/raw_register", partition_by=["reg_year"]))
     empty = [r["column_name"] for r in quality.empty_columns(stored).collect()]
     if empty:
         log.warning("register columns with no value at all: %s", ", ".join(empty))

@@ -65,14 +65,16 @@ def upserted_table(spark: SparkSession, changes: str) -> DataFrame:
     return latest.select(*IDENTITY, "_c.src_row", "_c.captured_at", "_c.n_versions")
 
 
-def line_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Register lines of a Parquet table as a file stream, in arrival (file modification) order.
 
     A table stored as a folder streams its files; a table stored as one file
     streams from its folder, filtered to that file's name.
     """
     schema = spark.read.parquet(table).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, table):
         return reader.parquet(table)
     folder, name = table.rsplit("/", 1)
@@ -80,7 +82,7 @@ def line_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 1)
 
 
 def register_upsert_stream(spark: SparkSession, folder: str, root: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the register's lines into a table keyed by (year, tb_id) and return that table.
 
     Runs every available file through the stream (resuming from the checkpoint
