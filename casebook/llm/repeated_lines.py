@@ -1,115 +1,112 @@
-"""Delete runs of lines that already stand earlier in the corpus.
-
-Lines end at line breaks and at sentence ends. A fingerprint covers a dozen
-words or more. Winnowing keeps, of every two neighbouring fingerprints, the
-smaller one, so a run of lines that occurs twice always has a fingerprint kept
-in both places. Each kept fingerprint is joined
-with its first place in the corpus, the match is extended line by line both
-ways, and runs that are long enough are deleted where they come later.
+"""Delete passages that already stand earlier in the corpus.
+
+A passage is repeated when so many words in a row also stand at an earlier
+place, wherever lines or sentences begin. Every such window of words is looked
+up by itself, so the parts of a passage may have their first places in
+different texts.
+
+To look up few windows, each is first represented by the smallest hash of the
+shorter word sequences in it. Equal windows have equal smallest hashes, and
+neighbouring windows mostly share theirs. Only windows whose smallest hash
+occurs again are compared as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.sources.storage import materialise
 from casebook.sources.tables import read_table
 
-#: Shortest run, in words, that is deleted.
+#: Shortest passage, in words, that is deleted.
 MIN_WORDS = 30
-#: A line ends after a line break and after the end of a sentence.
-LINE_END = r"(?<=[\n.!?])"
 
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text with what ends them: joined, they give the text back."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_END)
+def split_words(text: Column) -> Column:
+    """The words of a text with the white space after them: joined, they give the text back."""
+    return F.split(F.coalesce(text, F.lit("")), r"(?<=\s)(?=\S)")
 
 
-def _lines_to_reach(words: int, at: Column) -> Column:
-    """How many lines from ``at`` on have that many words together; NULL where the text ends before."""
-    total, found = F.get("sizes", at), F.when(F.get("sizes", at) >= words, 1)
-    for more in range(1, words):
-        total += F.get("sizes", at + more)
-        found = found.when(total >= words, more + 1)
-    return found
+def _over(rows: DataFrame, name: str, words: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """``rows`` with the array ``name`` of values at each place turned into values over that many places from there on."""
+    width = 1
+    while width < words:
+        step = min(width, words - width)
+        left = F.greatest(F.size(name) - step, F.lit(0))
+        rows = rows.withColumn(name, F.zip_with(F.slice(name, F.lit(1), left), F.slice(name, F.lit(step + 1), left), combine))
+        width += step
+    return rows
 
 
-def _runs(least: int) -> Column:
-    """Stretches (first, last) of lines marked in ``equal`` with at least ``least`` words, counted in the whole text."""
-    same = lambda i: F.coalesce(F.get("equal", i), F.lit(False))
-    places = F.sequence(F.lit(0), F.size("equal") - 1)
-    runs = F.zip_with(F.filter(places, lambda i: same(i) & ~same(i - 1)), F.filter(places, lambda i: same(i) & ~same(i + 1)),
-                      lambda a, b: F.struct(a.alias("first"), b.alias("last")))
-    words = lambda run: F.aggregate(F.slice("sizes", run["first"] + 1, run["last"] - run["first"] + 1), F.lit(0), lambda n, w: n + w)
-    return F.transform(F.filter(runs, lambda run: words(run) >= least), lambda run: F.struct(
-        (run["first"] + F.col("low")).alias("first"), (run["last"] + F.col("low")).alias("last")))
+def _sequences(docs: DataFrame, words: int) -> DataFrame:
+    """``docs`` with ``hashes`` of so many words from each word on, in place of text."""
+    text = F.rtrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    hashed = docs.withColumn("hashes", F.transform(F.split(text, r"\s+"), lambda word: F.xxhash64(word))).drop("text")
+    return _over(hashed, "hashes", words, lambda a, b: F.xxhash64(a, b))
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id and ``runs`` (first and last line, from 0) that repeat earlier lines, for the documents that have any.
+def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """doc_id and ``starts``, the sorted places (from 0) of windows of ``min_words`` words that stand earlier.
 
-    Earlier means in a document of smaller doc_id, or above in the same one. A
-    run is compared with the first place of each of its fingerprints.
+    Earlier means in a document of smaller doc_id, or above in the same one.
+    Documents without such windows are left out.
     """
-    lines = docs.where("doc_id is not null").select("doc_id", split_lines(F.col("text")).alias("line"))
-    # Words are counted by the spaces between them, which is close enough for a threshold.
-    spaces = lambda x: F.length(F.trim(x)) - F.length(F.replace(F.trim(x), F.lit(" "), F.lit("")))
-    lines = lines.select(
-        "doc_id", F.transform("line", lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-        F.transform("line", lambda x: spaces(x) + 1).alias("sizes"))
-    # A fingerprint starts at a line and covers as many lines as reach this many words, so that a run holds two neighbouring
-    # ones, or one that starts with a long line. The last lines of a text may not reach them and have none.
-    covered = min_words * 2 // 5
-    lines = lines.withColumn("reach", F.transform("sizes", lambda _, i: _lines_to_reach(covered, i)))
-    lines = lines.withColumn("prints", F.transform("lines", lambda _, i: F.when(
-        F.get("reach", i).isNotNull(), F.xxhash64(F.slice("lines", i + 1, F.get("reach", i))))))
-    long = lambda i: F.get("sizes", i) > min_words - covered
-    kept = F.filter(F.transform("prints", lambda p, i: F.when(
-        long(i) | (p <= F.coalesce(F.get("prints", i + 1), p)) | (p <= F.coalesce(F.get("prints", i - 1), p)),
-        F.struct(p.alias("print"), i.alias("at")))), lambda x: x["print"].isNotNull())
-    lines = materialise(lines.select("doc_id", "lines", "sizes", kept.alias("kept")))
-    # An outer generator, as Spark would add a filter to an inner one that works out the array again for every element.
-    prints = lines.select("doc_id", F.inline_outer("kept")).where("print is not null")
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    short = (min_words + 1) // 2
+    rows = _over(_sequences(docs, short).withColumn("least", F.col("hashes")), "least", min_words - short + 1, lambda a, b: F.least(a, b))
+    # A smallest hash counts once for each place it stands at: where it becomes the smallest, and where it enters again.
+    begins = lambda value, at: ~value.eqNullSafe(F.get("least", at - 1)) | (value == F.get("hashes", at + min_words - short))
+    rows = rows.select("doc_id", "least", F.array_compact(F.transform("least", lambda v, at: F.when(begins(v, at), at))).alias("starts"))
+    rows = materialise(rows.select("doc_id", "starts", F.transform("starts", lambda at: F.get("least", at)).alias("least")))
+    # Outer generators, as Spark would add a filter to inner ones that works out the array again.
+    spans = rows.select("doc_id", F.inline_outer(F.transform("starts", lambda at, i: F.struct(
+        F.get("least", i).alias("least"), at.alias("from"), F.get("starts", i + 1).alias("next"))))).where("least is not null")
+    shared = spans.groupBy("least").agg(F.count("*").alias("n")).where("n > 1").select("least")
+    spans = spans.join(shared, "least").groupBy("doc_id").agg(F.collect_list(F.struct("from", "next")).alias("spans"))
+
+    rows = _sequences(docs.join(spans, "doc_id"), short)
+    last = F.size("hashes") - (min_words - short)
+    rows = rows.select("doc_id", "hashes", F.flatten(F.transform("spans", lambda s: F.sequence(
+        s["from"], F.coalesce(s["next"], last) - 1))).alias("at"))
+    rows = materialise(rows.select("doc_id", "at", F.transform("at", lambda at: F.xxhash64(
+        F.get("hashes", at), F.get("hashes", at + min_words - short))).alias("window")))
+    windows = rows.select("doc_id", F.inline_outer(F.transform("at", lambda at, i: F.struct(
+        F.get("window", i).alias("window"), at.alias("at"))))).where("window is not null")
     place = F.struct("doc_id", "at")
-    first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("print", "first")
-    matches = (prints.join(first, "print").where(place > F.col("first"))
-               .groupBy("doc_id", F.col("first.doc_id").alias("earlier_id"), (F.col("first.at") - F.col("at")).alias("shift"))
-               .agg(F.min("at").alias("from"), F.max("at").alias("to")))
-    # Every line has a word, so a run that is long enough shows within this many lines of its fingerprints; longer runs have more.
-    low = F.greatest(F.col("from") - min_words, -F.col("shift"), F.lit(0))
-    matches = matches.select("doc_id", "earlier_id", "shift", low.alias("low"), (F.col("to") + min_words + 2 - low).alias("length"))
-    earlier = lines.select(F.col("doc_id").alias("earlier_id"), F.col("lines").alias("earlier"))
-    pairs = matches.join(earlier, "earlier_id").select(
-        "doc_id", "low", "length", F.slice("earlier", F.col("low") + F.col("shift") + 1, F.col("length")).alias("earlier"))
-    pairs = pairs.join(lines, "doc_id").select(
-        "doc_id", "low", F.slice("sizes", F.col("low") + 1, F.col("length")).alias("sizes"),
-        F.zip_with(F.slice("lines", F.col("low") + 1, F.col("length")), "earlier", lambda a, b: a == b).alias("equal"))
-    runs = pairs.select("doc_id", _runs(min_words).alias("runs"))
-    # Filtered only after the aggregate: Spark would move an earlier filter down and compare the lines anew for each of them.
-    return runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs")).where(F.size("runs") > 0)
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
+    return (windows.join(first, "window").where(place > F.col("first"))
+            .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later repeats of runs of lines cut out of text, and n_removed, the number of lines cut.
+    """``docs`` with later repeats of passages cut out of text, and n_removed, the number of words cut.
 
-    The first place of a run stays. A text with nothing to cut is unchanged,
+    The first place of a passage stays. A text with nothing to cut is unchanged,
     NULL included; a text that only repeats becomes empty. Documents with a
     NULL doc_id are left as they are. Rows that share a doc_id are treated as
     one place, and cut alike. A column n_removed is replaced.
     """
-    runs = repeated_runs(docs, min_words).select(F.col("doc_id").alias("of"), F.array_distinct(F.flatten(
-        F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))).alias("cut"))
+    found = repeated_windows(docs, min_words)
+    # Windows that overlap or touch form one cut, from the first one's start to the last one's end.
+    apart = lambda a, b: F.coalesce(b - a > min_words, F.lit(True))
+    cuts = found.select(
+        F.col("doc_id").alias("of"),
+        F.filter("starts", lambda at, i: apart(F.get("starts", i - 1), at)).alias("from"),
+        F.transform(F.filter("starts", lambda at, i: apart(at, F.get("starts", i + 1))), lambda at: at + min_words).alias("to"))
     kept = [c for c in docs.columns if c != "n_removed"]
-    joined = docs.select(F.struct(*kept).alias("row")).join(runs, F.col("row.doc_id") == F.col("of"), "left")
-    joined = joined.withColumn("lines", F.when(F.col("cut").isNotNull(), split_lines(F.col("row.text"))))
-    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
-    text = F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), ""))
+    joined = docs.select(F.struct(*kept).alias("row")).join(cuts, F.col("row.doc_id") == F.col("of"), "left")
+    joined = joined.withColumn("words", F.when(F.col("of").isNotNull(), split_words(F.col("row.text"))))
+    parts = F.zip_with(F.concat(F.array(F.lit(0)), "to"), F.concat("from", F.array(F.size("words"))), lambda a, b: F.array_join(
+        F.slice("words", a + 1, F.greatest(b - a, F.lit(0))), ""))
+    text = F.when(F.col("of").isNull(), F.col("row.text")).otherwise(F.array_join(parts, ""))
+    removed = F.aggregate(F.zip_with("from", "to", lambda a, b: b - a), F.lit(0), lambda n, words: n + words)
     return joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in kept],
-                         F.coalesce(F.size("cut"), F.lit(0)).alias("n_removed"))
+                         F.coalesce(removed, F.lit(0)).alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat earlier runs."""
+    """Every document without the passages that stand earlier."""
     return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

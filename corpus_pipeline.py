@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut runs of lines that stand earlier in the corpus; documents left without text go."""
+    """Cut passages that stand earlier in the corpus; documents left without text go."""
     cut = repeated_lines.drop_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.char_length("text")))

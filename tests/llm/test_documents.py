@@ -42,6 +42,13 @@ def test_repeated_lines(spark):
     assert repeated_lines.drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_passage_of_lines_first_seen_apart(spark):
+    lines = [" ".join(prose(20 + i, 2).split()[:15]) + "." for i in range(4)]
+    rows = [*((i, f"{prose(30 + i, 2)} {line}", "x") for i, line in enumerate(lines)), (4, " ".join(lines), "x"), (5, f"{' '.join(lines)} {prose(40, 1)}", "x")]
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {r[0]: r[1] for r in rows[:5]} | {5: prose(40, 1)}
+
+
 def test_benchmark_passages(spark):
     item = prose(8, 5)
     changed = item.split()
