@@ -49,6 +49,14 @@ def test_repeated_passage_of_lines_first_seen_apart(spark):
     assert got == {r[0]: r[1] for r in rows[:5]} | {5: prose(40, 1)}
 
 
+def test_repeated_passage_inside_sentences(spark):
+    words = random.Random(50).choices(WORDS, k=51)
+    rows = [(1, f"One {' '.join(words)} ends here.", "x"), (2, f"Another\n{'  '.join(words)} goes on.", "x"), (3, " ".join(["same"] * 80), "x"),
+            (4, " ".join(["same"] * 70), "x"), (5, f"Short {' '.join(words[:29])} stays.", "x")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Another\ngoes on.", 51), 3: ("same ", 79), 4: ("", 70), 5: (rows[4][1], 0)}
+
+
 def test_benchmark_passages(spark):
     item = prose(8, 5)
     changed = item.split()
