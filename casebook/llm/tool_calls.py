@@ -35,12 +35,15 @@ def call_levels(calls: DataFrame) -> DataFrame:
     return steps.select(*KEY, F.when(F.col("up").isNull(), F.col("level")).alias("level"))
 
 
-def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """One row per call: conv_id, call_id, level, problem and the call with its result as canonical ``json``.
 
     ``calls`` has conv_id, call_id, after, tool and arguments (JSON text),
     ``results`` conv_id, call_id and content, ``tools`` tool and parameters
     (array of name, type, required; types as Spark names them in a variant).
+    ``messages`` without a call, such as system prompts, have conv_id, call_id,
+    after, role and content. They share the calls' identifiers and order, and
+    give one row each, with content, id and role in ``json``.
     Rows in order of conv_id, level and call_id are in a valid order.
 
     Canonical JSON has sorted keys and no optional white space. problem names
@@ -53,7 +56,12 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     calls = calls.where(named).groupBy(*KEY).agg(F.min(F.struct("after", "tool", "arguments")).alias("call")).select(*KEY, "call.*")
     results = results.where(named).groupBy(*KEY).agg(F.min("content").alias("content"))
     tools = tools.groupBy("tool").agg(F.min("parameters").alias("parameters"))
-    joined = calls.join(call_levels(calls), KEY).join(results, KEY, "left").join(tools, "tool", "left")
+    steps = calls.select(*KEY, "after")
+    if messages is not None:
+        messages = messages.where(named)
+        steps = steps.union(messages.select(*KEY, "after")).groupBy(*KEY).agg(F.min("after").alias("after"))
+    levels = call_levels(steps)
+    joined = calls.join(levels, KEY).join(results, KEY, "left").join(tools, "tool", "left")
     parsed = F.try_parse_json("arguments")
     is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
     joined = joined.withColumn("parsed", F.when(is_object, parsed)).withColumn(
@@ -68,4 +76,9 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     value = lambda name: F.when(F.col(name).isNull(), "null").otherwise(text(name))
     body = F.concat(F.lit('{"arguments":'), F.coalesce(F.to_json("parsed"), F.lit("null")), F.lit(',"id":'), value("call_id"),
                     F.lit(',"result":'), value("content"), F.lit(',"tool":'), value("tool"), F.lit("}"))
-    return joined.select(*KEY, "level", problem.alias("problem"), body.alias("json"))
+    formatted = joined.select(*KEY, "level", problem.alias("problem"), body.alias("json"))
+    if messages is None:
+        return formatted
+    body = F.concat(F.lit('{"content":'), value("content"), F.lit(',"id":'), value("call_id"), F.lit(',"role":'), value("role"), F.lit("}"))
+    return formatted.union(messages.distinct().join(levels, KEY).select(
+        *KEY, "level", F.when(F.col("level").isNull(), "circular").alias("problem"), body.alias("json")))

@@ -104,3 +104,16 @@ def test_tool_calls(spark):
         "1": (0, None), "2": (1, "invalid arguments"), "3": (2, "unknown tool"), "4": (None, "circular"), "5": (None, "circular"),
         "6": (3, "no result"), "7": (0, "invalid arguments")}
     assert got["1"].json == '{"arguments":{"n":2,"q":"x"},"id":"1","result":"say \\"hi\\"","tool":"search"}'
+
+
+def test_messages_without_a_call(spark):
+    calls = spark.createDataFrame([("c", "2", "1", "search", "{}")], "conv_id string, call_id string, after string, tool string, arguments string")
+    results = spark.createDataFrame([("c", "2", "found")], "conv_id string, call_id string, content string")
+    tools = spark.createDataFrame([("search", [])], "tool string, parameters array<struct<name: string, type: string, required: boolean>>")
+    messages = spark.createDataFrame([("c", "1", None, "system", "Be brief."), ("d", "1", None, None, None)],
+                                     "conv_id string, call_id string, after string, role string, content string")
+    got = tool_calls.format_tool_calls(calls, results, tools, messages).orderBy("conv_id", "level").collect()
+    assert [tuple(r) for r in got] == [
+        ("c", "1", 0, None, '{"content":"Be brief.","id":"1","role":"system"}'),
+        ("c", "2", 1, None, '{"arguments":{},"id":"2","result":"found","tool":"search"}'),
+        ("d", "1", 0, None, '{"content":null,"id":"1","role":null}')]
