@@ -15,27 +15,47 @@ from casebook.sources.storage import materialise
 KEY = ["conv_id", "call_id"]
 
 
-def call_levels(calls: DataFrame) -> DataFrame:
-    """conv_id, call_id and level: how many calls a call builds on, one after another; NULL in a circle.
+def call_levels(steps: DataFrame) -> DataFrame:
+    """conv_id, call_id and level: the most calls a call builds on, one after another; NULL for calls that need a circle.
 
-    A call names at most one other by ``after``; a name that is no call of the
-    conversation counts as none. Every round doubles the distance looked back,
-    so a chain of a million calls takes twenty rounds.
+    ``steps`` has a row (conv_id, call_id, after) for every earlier call that a
+    call builds on, or one with a NULL; a name that is no call of the
+    conversation counts as none. Along calls with one earlier call, every round
+    doubles the distance looked back, so a chain of a million calls takes twenty
+    rounds. Calls that join several others are then settled after what they join.
     """
-    known = calls.select(*KEY)
-    linked = calls.select(*KEY, F.col("after").alias("up")).join(
-        known.select("conv_id", F.col("call_id").alias("up"), F.lit(True).alias("exists")), ["conv_id", "up"], "left")
-    steps = materialise(linked.select(*KEY, F.when(F.col("exists"), F.col("up")).alias("up"), F.when(F.col("exists"), 1).otherwise(0).cast("long").alias("level")))
-    rounds, total = 0, steps.count()
-    while 1 << rounds <= total and not steps.where("up is not null").isEmpty():
-        above = steps.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("level").alias("more"))
-        steps = materialise(steps.join(above, ["conv_id", "up"], "left").select(
-            *KEY, F.col("next").alias("up"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")))
+    known = steps.select(*KEY).distinct()
+    links = materialise(steps.select(*KEY, F.col("after").alias("up")).distinct().join(
+        known.select("conv_id", F.col("call_id").alias("up")), ["conv_id", "up"]).select(*KEY, "up"))
+    single = links.groupBy(*KEY).agg(F.count("*").alias("n"), F.min("up").alias("up")).select(*KEY, "n", F.when(F.col("n") == 1, F.col("up")).alias("up"))
+    # top is where the single links end: a call that builds on none, or on several.
+    chains = materialise(known.join(single, KEY, "left").select(
+        *KEY, F.coalesce(F.col("n") > 1, F.lit(False)).alias("joins"), "up", F.when(F.col("up").isNull(), F.col("call_id")).alias("top"),
+        F.when(F.col("up").isNull(), 0).otherwise(1).cast("long").alias("level")))
+    rounds, total = 0, chains.count()
+    while 1 << rounds <= total and not chains.where("up is not null").isEmpty():
+        above = chains.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("top").alias("end"), F.col("level").alias("more"))
+        chains = materialise(chains.join(above, ["conv_id", "up"], "left").select(
+            *KEY, "joins", F.col("next").alias("up"), F.coalesce("top", "end").alias("top"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level")))
         rounds += 1
-    return steps.select(*KEY, F.when(F.col("up").isNull(), F.col("level")).alias("level"))
+    if chains.where("joins").isEmpty():
+        return chains.select(*KEY, F.when(F.col("up").isNull(), F.col("level")).alias("level"))
+    joined = materialise(links.join(chains.where("joins").select(*KEY), KEY).join(
+        chains.select("conv_id", F.col("call_id").alias("up"), "top", "level"), ["conv_id", "up"]).select(*KEY, "top", (F.col("level") + 1).alias("level")))
+    settled = chains.where("not joins and top = call_id").select("conv_id", "top", F.lit(0).cast("long").alias("base"))
+    while True:
+        ready = materialise(joined.join(settled, ["conv_id", "top"], "left").groupBy(*KEY).agg(
+            F.max(F.col("level") + F.col("base")).alias("base"), F.count_if(F.col("base").isNull()).alias("open")).where("open = 0")
+            .select("conv_id", F.col("call_id").alias("top"), "base"))
+        if ready.isEmpty():
+            break
+        settled = settled.union(ready)
+        joined = materialise(joined.join(ready.select("conv_id", F.col("top").alias("call_id")), KEY, "left_anti"))
+    return chains.join(settled, ["conv_id", "top"], "left").select(*KEY, (F.col("level") + F.col("base")).alias("level"))
 
 
-def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, messages: DataFrame | None = None,
+                      links: DataFrame | None = None) -> DataFrame:
     """One row per call: conv_id, call_id, level, problem and the call with its result as canonical ``json``.
 
     ``calls`` has conv_id, call_id, after, tool and arguments (JSON text),
@@ -43,7 +63,8 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, me
     (array of name, type, required; types as Spark names them in a variant).
     ``messages`` without a call, such as system prompts, have conv_id, call_id,
     after, role and content. They share the calls' identifiers and order, and
-    give one row each, with content, id and role in ``json``.
+    give one row each, with content, id and role in ``json``. ``links`` (conv_id,
+    call_id, after) names further earlier calls that a call builds on.
     Rows in order of conv_id, level and call_id are in a valid order.
 
     Canonical JSON has sorted keys and no optional white space. problem names
@@ -59,7 +80,9 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, me
     steps = calls.select(*KEY, "after")
     if messages is not None:
         messages = messages.where(named)
-        steps = steps.union(messages.select(*KEY, "after")).groupBy(*KEY).agg(F.min("after").alias("after"))
+        steps = steps.union(messages.select(*KEY, "after"))
+    if links is not None:
+        steps = steps.union(links.select(*KEY, "after").join(steps.select(*KEY), KEY, "left_semi"))
     levels = call_levels(steps)
     joined = calls.join(levels, KEY).join(results, KEY, "left").join(tools, "tool", "left")
     parsed = F.try_parse_json("arguments")

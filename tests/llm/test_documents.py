@@ -117,3 +117,12 @@ def test_messages_without_a_call(spark):
         ("c", "1", 0, None, '{"content":"Be brief.","id":"1","role":"system"}'),
         ("c", "2", 1, None, '{"arguments":{},"id":"2","result":"found","tool":"search"}'),
         ("d", "1", 0, None, '{"content":null,"id":"1","role":null}')]
+
+
+def test_calls_that_build_on_several(spark):
+    links = {"a": "", "b": "a", "c": "b", "d": "ac", "e": "d", "f": "eb", "g": "h", "h": "g", "i": "ga", "j": "i", "k": "kf", "l": "xa"}
+    steps = [("c", call, after) for call, earlier in links.items() for after in earlier or [None]]
+    got = tool_calls.call_levels(spark.createDataFrame(steps, "conv_id string, call_id string, after string")).collect()
+    assert {r.call_id: r.level for r in got} == {
+        "a": 0, "b": 1, "c": 2, "d": 3, "e": 4, "f": 5, "g": None, "h": None, "i": None, "j": None, "k": None, "l": 1}
+    assert len(got) == len(links)
