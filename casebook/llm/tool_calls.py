@@ -7,7 +7,7 @@ follows the call it builds on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.sources.storage import materialise
@@ -68,14 +68,15 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, me
     Rows in order of conv_id, level and call_id are in a valid order.
 
     Canonical JSON has sorted keys and no optional white space. problem names
-    the first of: circular, unknown tool, invalid arguments (no JSON object, a
-    missing, unknown or mistyped parameter), no result; else it is NULL. Of
-    repeated calls or results the smallest counts. Rows without conv_id or
-    call_id are left out, as are results without a call.
+    the first of: repeated identifier, circular, unknown tool, invalid arguments
+    (no JSON object, a missing, unknown or mistyped parameter), no result; else
+    it is NULL. Equal rows count once. Calls, results or messages that differ
+    under one identifier give a row for each combination. Rows without conv_id
+    or call_id are left out, as are results without a call.
     """
     named = " and ".join(f"{k} is not null" for k in KEY)
-    calls = calls.where(named).groupBy(*KEY).agg(F.min(F.struct("after", "tool", "arguments")).alias("call")).select(*KEY, "call.*")
-    results = results.where(named).groupBy(*KEY).agg(F.min("content").alias("content"))
+    calls = calls.where(named).select(*KEY, "after", "tool", "arguments").distinct()
+    results = results.where(named).select(*KEY, "content").distinct()
     tools = tools.groupBy("tool").agg(F.min("parameters").alias("parameters"))
     steps = calls.select(*KEY, "after")
     if messages is not None:
@@ -84,7 +85,7 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, me
     if links is not None:
         steps = steps.union(links.select(*KEY, "after").join(steps.select(*KEY), KEY, "left_semi"))
     levels = call_levels(steps)
-    joined = calls.join(levels, KEY).join(results, KEY, "left").join(tools, "tool", "left")
+    joined = calls.drop("after").distinct().join(levels, KEY).join(results, KEY, "left").join(tools, "tool", "left")
     parsed = F.try_parse_json("arguments")
     is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
     joined = joined.withColumn("parsed", F.when(is_object, parsed)).withColumn(
@@ -100,8 +101,9 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, me
     body = F.concat(F.lit('{"arguments":'), F.coalesce(F.to_json("parsed"), F.lit("null")), F.lit(',"id":'), value("call_id"),
                     F.lit(',"result":'), value("content"), F.lit(',"tool":'), value("tool"), F.lit("}"))
     formatted = joined.select(*KEY, "level", problem.alias("problem"), body.alias("json"))
-    if messages is None:
-        return formatted
-    body = F.concat(F.lit('{"content":'), value("content"), F.lit(',"id":'), value("call_id"), F.lit(',"role":'), value("role"), F.lit("}"))
-    return formatted.union(messages.distinct().join(levels, KEY).select(
-        *KEY, "level", F.when(F.col("level").isNull(), "circular").alias("problem"), body.alias("json")))
+    if messages is not None:
+        body = F.concat(F.lit('{"content":'), value("content"), F.lit(',"id":'), value("call_id"), F.lit(',"role":'), value("role"), F.lit("}"))
+        formatted = formatted.union(messages.select(*KEY, "role", "content").distinct().join(levels, KEY).select(
+            *KEY, "level", F.when(F.col("level").isNull(), "circular").alias("problem"), body.alias("json")))
+    repeated = F.count("*").over(Window.partitionBy(*KEY)) > 1
+    return formatted.withColumn("problem", F.when(repeated, "repeated identifier").otherwise(F.col("problem")))

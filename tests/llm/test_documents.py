@@ -126,3 +126,14 @@ def test_calls_that_build_on_several(spark):
     assert {r.call_id: r.level for r in got} == {
         "a": 0, "b": 1, "c": 2, "d": 3, "e": 4, "f": 5, "g": None, "h": None, "i": None, "j": None, "k": None, "l": 1}
     assert len(got) == len(links)
+
+
+def test_repeated_identifiers_keep_what_differs(spark):
+    calls = spark.createDataFrame([("c", "1", None, "search", "{}")] * 2 + [("c", "2", None, "search", "{}")],
+                                  "conv_id string, call_id string, after string, tool string, arguments string")
+    results = spark.createDataFrame([("c", "1", "x"), ("c", "1", "y"), ("c", "1", "y"), ("c", "2", "z"), ("c", "2", "z")],
+                                    "conv_id string, call_id string, content string")
+    tools = spark.createDataFrame([("search", [])], "tool string, parameters array<struct<name: string, type: string, required: boolean>>")
+    got = tool_calls.format_tool_calls(calls, results, tools).collect()
+    assert sorted((r.call_id, r.problem or "", r.json.split('"result":"')[1][0]) for r in got) == [
+        ("1", "repeated identifier", "x"), ("1", "repeated identifier", "y"), ("2", "", "z")]
