@@ -87,11 +87,13 @@ def error_log(df: DataFrame, rules: Sequence[tuple[int, str, str, str]], id_cols
     ``rules`` are (rule_id, raw column, clean column, message). All rules are
     checked in one scan: each row builds its array of failed rules and the array
     is exploded. 'Unclassified: ' prefixes the message only for 'unclassified'.
+    A rule that names an unknown column raises ``ValueError``.
     """
     checks = []
     for rule_id, raw, clean, msg in rules:
-        if raw not in df.columns or clean not in df.columns:
-            continue
+        unknown = [c for c in (raw, clean) if c not in df.columns]
+        if unknown:
+            raise ValueError(f"validation rule {rule_id} names unknown columns: {', '.join(map(str, unknown))}")
         rv, cv = _text(F.col(raw)), _text(F.col(clean))
         failed = is_present(rv) & (cv.isNull() | cv.isin(presets.UNCLASSIFIED, "unknown"))
         err = F.when(cv == presets.UNCLASSIFIED, F.lit("Unclassified: " + msg)).otherwise(F.lit(msg))

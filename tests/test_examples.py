@@ -263,3 +263,12 @@ def test_missing_sex_is_the_rest_of_the_total(spark):
     series = spark.createDataFrame(rows, "geo string, name string, sex string, census_year int, population double")
     added = population.with_both_sexes(series).exceptAll(series).collect()
     assert [tuple(r) for r in added] == [("village", "a", "female", 2000, 40.0)]
+
+
+def test_error_log_rejects_rules_on_unknown_columns(spark):
+    from casebook.operators import quality
+
+    cases = spark.createDataFrame([(1, "a", "b", "x", None)], "src_row int, tb_id string, name string, sex string, sex_clean string")
+    assert quality.error_log(cases, [(1, "sex", "sex_clean", "not coded")]).count() == 1
+    with pytest.raises(ValueError, match="rule 2 .*sexx"):
+        quality.error_log(cases, [(1, "sex", "sex_clean", "not coded"), (2, "sexx", "sex_clean", "not coded")])
