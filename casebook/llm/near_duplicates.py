@@ -2,7 +2,7 @@
 
 Every distinct set of five-word shingles gets a b-bit signature of minimum
 hashes. Its first hashes, 16 bits each, are split into chunks. If two sets
-differ in at most ``RADIUS`` of them, some chunk differs in at most one
+differ in fewer of them than two per chunk, some chunk differs in at most one
 (pigeonhole), so leaving out each place of a chunk in turn gives both sets a
 common key. One bit of every hash makes a short sketch, whose Hamming distance
 rules out most candidates. What remains is confirmed on the full sets.
@@ -14,7 +14,8 @@ only sets that share a key but are not connected yet, so no connection is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,12 @@ from casebook.sources.storage import materialise
 from casebook.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Sets are linked when 100 * common >= PERCENT * united shingles.
+#: Sets are linked when 100 * common >= PERCENT * united shingles, unless another percentage is given.
 PERCENT = 85
-#: The indexed hashes form CHUNKS chunks of PLACES. At similarity 0.85, a pair misses every key once in 50,000 times.
-CHUNKS, PLACES = 6, 5
-#: Sets that differ in this many indexed hashes or fewer always share a key.
-RADIUS = 2 * CHUNKS - 1
-#: Bits of the sketch, one per hash, and the distance up to which candidates are confirmed: at similarity 0.85 the mean
-#: distance is 19 and the standard deviation 4.2, so one pair in 100,000 lies beyond.
+#: Indexed hashes in a chunk.
+PLACES = 5
+#: Bits of the sketch, one per hash.
 SKETCH_BITS = 256
-SKETCH_DISTANCE = 38
 #: Preceding sets under the same key among which the first pass looks for the nearest.
 NEIGHBOURS = 16
 REMEMBERED_WORDS = 400_000
@@ -49,7 +46,23 @@ _random = np.random.default_rng(20_231)
 _MIX = _random.integers(1, 2 ** 63, size=SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _FACTORS = _random.integers(1, 2 ** 32, size=(SKETCH_BITS, 1), dtype=np.uint32) | np.uint32(1)
 _OFFSETS = _random.integers(0, 2 ** 32, size=(SKETCH_BITS, 1), dtype=np.uint32)
-_KEY_FACTORS = _random.integers(1, 2 ** 63, size=CHUNKS * PLACES, dtype=np.uint64) | np.uint64(1)
+_KEY_FACTORS = _random.integers(1, 2 ** 63, size=SKETCH_BITS, dtype=np.uint64) | np.uint64(1)
+
+
+def chunks_for(percent: int) -> int:
+    """So many chunks that a pair just similar enough misses every key less than once in 40,000 times."""
+    same = percent / 100
+    missed = 1 - same ** PLACES - PLACES * same ** (PLACES - 1) * (1 - same)
+    chunks = math.ceil(math.log(40_000) / -math.log(missed)) if missed > 0 else 1
+    if chunks * PLACES > SKETCH_BITS:
+        raise ValueError(f"similarity of {percent}% is too low for {SKETCH_BITS} hashes")
+    return chunks
+
+
+def distance_for(percent: int) -> int:
+    """Sketch distance up to which candidates are confirmed: 4.5 standard deviations above the mean of a pair just similar enough."""
+    differ = (1 - percent / 100) / 2
+    return round(SKETCH_BITS * differ + 4.5 * math.sqrt(SKETCH_BITS * differ * (1 - differ)))
 
 
 class WordHashes(dict):
@@ -85,11 +98,11 @@ def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
     return np.min([(part * _FACTORS ^ _OFFSETS).min(axis=1) for part in parts], axis=0)
 
 
-def index_keys(minima: np.ndarray) -> np.ndarray:
+def index_keys(minima: np.ndarray, chunks: int) -> np.ndarray:
     """Rows of keys: for each chunk and each place left out, the chunk's other hashes at 16 bits."""
-    values = (minima[:, :CHUNKS * PLACES].astype(np.uint64) * np.uint64(0x9E3779B1) >> np.uint64(8)) & np.uint64(0xFFFF)
-    values, keys = values.reshape(-1, CHUNKS, PLACES), []
-    for chunk in range(CHUNKS):
+    values = (minima[:, :chunks * PLACES].astype(np.uint64) * np.uint64(0x9E3779B1) >> np.uint64(8)) & np.uint64(0xFFFF)
+    values, keys = values.reshape(-1, chunks, PLACES), []
+    for chunk in range(chunks):
         for out in range(PLACES):
             packed = np.zeros(len(values), dtype=np.uint64)
             for place in range(PLACES):
@@ -106,19 +119,22 @@ def sketches(minima: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-@F.arrow_udf(SUMMARY)
-def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Size, a 128-bit fingerprint, the sketch and the index keys of each text's shingle set."""
-    hashes, longs = WordHashes(), pa.list_(pa.int64())
-    for texts in batches:
-        sets = [shingle_set(text.as_py(), hashes) for text in texts]
-        minima = np.array([minimum_hashes(s) if len(s) else np.zeros(SKETCH_BITS, np.uint32) for s in sets], np.uint32).reshape(-1, SKETCH_BITS)
-        first = [s.sum(dtype=np.uint64).view(np.int64) for s in sets]
-        second = [((s ^ s >> np.uint64(33)) * _MIX[0]).sum(dtype=np.uint64).view(np.int64) for s in sets]
-        yield pa.StructArray.from_arrays(
-            [pa.array([len(s) for s in sets], pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-             pa.array(list(sketches(minima)), longs), pa.array(list(index_keys(minima)), longs)],
-            names=["size", "set_1", "set_2", "sketch", "keys"])
+def summariser(chunks: int) -> Callable[..., Column]:
+    @F.arrow_udf(SUMMARY)
+    def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Size, a 128-bit fingerprint, the sketch and the index keys of each text's shingle set."""
+        hashes, longs = WordHashes(), pa.list_(pa.int64())
+        for texts in batches:
+            sets = [shingle_set(text.as_py(), hashes) for text in texts]
+            minima = np.array([minimum_hashes(s) if len(s) else np.zeros(SKETCH_BITS, np.uint32) for s in sets], np.uint32).reshape(-1, SKETCH_BITS)
+            first = [s.sum(dtype=np.uint64).view(np.int64) for s in sets]
+            second = [((s ^ s >> np.uint64(33)) * _MIX[0]).sum(dtype=np.uint64).view(np.int64) for s in sets]
+            yield pa.StructArray.from_arrays(
+                [pa.array([len(s) for s in sets], pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
+                 pa.array(list(sketches(minima)), longs), pa.array(list(index_keys(minima, chunks)), longs)],
+                names=["size", "set_1", "set_2", "sketch", "keys"])
+
+    return summarise
 
 
 @F.arrow_udf(BinaryType())
@@ -128,39 +144,45 @@ def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([shingle_set(text.as_py(), hashes).tobytes() for text in texts], pa.binary())
 
 
-@F.arrow_udf(BooleanType())
-def similar(first: pa.Array, second: pa.Array) -> pa.Array:
-    """Whether two full shingle sets reach the similarity."""
-    found = []
-    for a, b in zip(first, second, strict=True):
-        a, b = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (a, b))
-        both = np.concatenate([a, b])
-        both.sort()
-        common = int(np.count_nonzero(both[1:] == both[:-1]))
-        found.append(100 * common >= PERCENT * (len(both) - common))
-    return pa.array(found, pa.bool_())
-
-
-def nearest_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows (key, sketch words, node) sorted by key: each node with the nearest of the rows before it under its key."""
-    held = None
-    for batch in batches:
-        rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
-        new = 0 if held is None else len(held)
-        rows = rows if held is None else np.concatenate([held, rows])
-        best, other = np.full(len(rows), SKETCH_DISTANCE + 1), np.zeros(len(rows), dtype=np.int64)
-        for back in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-            near, far = rows[back:], rows[:-back]
-            distance = np.bitwise_count(near[:, 1:-1] ^ far[:, 1:-1]).sum(axis=1, dtype=np.int64)
-            better = (near[:, 0] == far[:, 0]) & (distance < best[back:])
-            best[back:][better], other[back:][better] = distance[better], far[better, -1]
-        found = np.flatnonzero(best <= SKETCH_DISTANCE)
-        found = found[found >= new]
-        yield pa.RecordBatch.from_arrays([pa.array(rows[found, -1]), pa.array(other[found])], names=["a", "b"])
-        held = rows[-NEIGHBOURS:]
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def similarity_test(percent: int) -> Callable[..., Column]:
+    @F.arrow_udf(BooleanType())
+    def similar(first: pa.Array, second: pa.Array) -> pa.Array:
+        """Whether two full shingle sets reach the similarity."""
+        found = []
+        for a, b in zip(first, second, strict=True):
+            a, b = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (a, b))
+            both = np.concatenate([a, b])
+            both.sort()
+            common = int(np.count_nonzero(both[1:] == both[:-1]))
+            found.append(100 * common >= percent * (len(both) - common))
+        return pa.array(found, pa.bool_())
+
+    return similar
+
+
+def neighbour_search(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def nearest_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For rows (key, sketch words, node) sorted by key: each node with the nearest of the rows before it under its key."""
+        held = None
+        for batch in batches:
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1)
+            new = 0 if held is None else len(held)
+            rows = rows if held is None else np.concatenate([held, rows])
+            best, other = np.full(len(rows), most + 1), np.zeros(len(rows), dtype=np.int64)
+            for back in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+                near, far = rows[back:], rows[:-back]
+                distance = np.bitwise_count(near[:, 1:-1] ^ far[:, 1:-1]).sum(axis=1, dtype=np.int64)
+                better = (near[:, 0] == far[:, 0]) & (distance < best[back:])
+                best[back:][better], other[back:][better] = distance[better], far[better, -1]
+            found = np.flatnonzero(best <= most)
+            found = found[found >= new]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[found, -1]), pa.array(other[found])], names=["a", "b"])
+            held = rows[-NEIGHBOURS:]
+
+    return nearest_neighbours
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose full shingle sets are similar."""
     pairs = materialise(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -168,24 +190,24 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sets = materialise(sets.dropDuplicates(["doc_id"]))
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
-    return pairs.join(first, "a").join(second, "b").where(similar("first", "second")).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").where(similarity_test(percent)("first", "second")).select("a", "b")
 
 
 def _distance(words: int) -> Column:
     return sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(words)), F.lit(0))
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document of ``docs`` (doc_id, text).
 
-    Documents whose shingle sets reach the similarity are linked, and
+    Documents whose shingle sets are ``percent`` alike or more are linked, and
     component_id is the smallest doc_id that links can reach. kept marks that
     document. NULL texts and texts without words have no shingles and stand
     alone. Rows that repeat a doc_id share its component; documents with a NULL
     doc_id are returned but never linked. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    summary = materialise(docs.select("doc_id", summarise("text").alias("of")).select("doc_id", "of.*"))
+    docs, most = docs.select("doc_id", "text"), distance_for(percent)
+    summary = materialise(docs.select("doc_id", summariser(chunks_for(percent))("text").alias("of")).select("doc_id", "of.*"))
     fingerprint = ["size", "set_1", "set_2"]
     # Equal sets form one node of the graph, named after their smallest document.
     nodes = (summary.where("size > 0 and doc_id is not null").groupBy(*fingerprint)
@@ -197,8 +219,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
     order = ["key", *(f"s{i}" for i in range(len(words))), "node"]
     nearest = (indexed.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-               .mapInArrow(nearest_neighbours, "a bigint, b bigint"))
-    links = materialise(_confirmed(nearest, docs))
+               .mapInArrow(neighbour_search(most), "a bigint, b bigint"))
+    links = materialise(_confirmed(nearest, docs, percent))
     groups = connected_components(links)
 
     # What shares a key but is not connected yet: under most keys there is nothing left to compare.
@@ -207,8 +229,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     placed = materialise(placed.join(mixed, "key", "left_semi"))
     apart = placed.alias("x").join(
         placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-        & (100 * F.least("x.size", "y.size") >= PERCENT * F.greatest("x.size", "y.size")) & (_distance(len(words)) <= SKETCH_DISTANCE))
-    more = materialise(_confirmed(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), docs))
+        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")) & (_distance(len(words)) <= most))
+    more = materialise(_confirmed(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), docs, percent))
     groups = connected_components(links.union(more))
 
     named = nodes.select(*fingerprint, "node").join(groups, "node", "left").select(

@@ -31,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id")
+    kept = near_duplicates.group_near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_anti").select(docs.columns)
 
 

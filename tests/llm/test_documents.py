@@ -30,6 +30,15 @@ def test_near_duplicates(spark):
     assert near_duplicates.group_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_duplicates_at_another_similarity(spark):
+    base = [f"w{i}" for i in range(104)]
+    edited = [*base[:30], "changed", *base[31:70], "changed", *base[71:]]  # 90 of 110 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(base), "x"), (2, " ".join(edited), "x")], DOCS)
+    assert near_duplicates.group_near_duplicates(docs).where("kept").count() == 2
+    assert near_duplicates.group_near_duplicates(docs, percent=80).where("kept").count() == 1
+    assert (near_duplicates.chunks_for(85), near_duplicates.distance_for(85)) == (6, 38)
+
+
 def test_repeated_lines(spark):
     passage = prose(3, 7)
     rows = [(1, f"{prose(4, 3)} {passage}", "x"), (2, f"{prose(5, 3)} {passage} {prose(6, 2)}", "x"), (3, None, "x"), (4, "", "x"),
