@@ -28,12 +28,9 @@ def _full_year(y: Column, digits: Column) -> Column:
 
 
 def _calendar_date(y: Column, m: Column, d: Column) -> Column:
-    """make_date only when the fields form a real calendar date (any year from 1 to 9999)."""
-    first = F.make_date(y, m, F.lit(1))
-    return F.when(
-        y.between(1, 9999) & m.between(1, 12) & (d >= 1),
-        F.when(d <= F.dayofmonth(F.last_day(first)), F.make_date(y, m, d)),
-    )
+    """The date when the fields form a real calendar date (any year from 1 to 9999), else NULL."""
+    zero = F.lit(0)
+    return F.when(y.between(1, 9999), F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date"))
 
 
 def _date_parts(t: Column) -> Column:

@@ -3,7 +3,7 @@
 Each job takes a session and the folder holding the tables, and returns one
 DataFrame keyed by the register's source-row key (or by the coded value, for
 audits). Per-line work is a single projection over the register scan; coding
-adds broadcast joins against lookups whose size is checked before shipping.
+joins it with lookups.
 """
 
 from __future__ import annotations

@@ -1,8 +1,7 @@
 """The clean register: raw register lines plus the cleaned and coded columns reports read.
 
 The case table is one scan of the raw register with native per-row
-expressions and broadcast joins against small, size-checked lookups; it never
-shuffles the register. Each caller names the groups of columns it needs, so a
+expressions and joins with its lookups. Each caller names the groups of columns it needs, so a
 report that only counts places and sexes does not plan the disease, category
 or outcome coding at all.
 """
@@ -21,16 +20,21 @@ from casebook.sources.tables import Tables
 ALL_PARTS = ("ages", "dates", "lab", "resistance", "disease", "category", "regimen", "outcome")
 
 
-def with_places(df: DataFrame, t: Tables) -> DataFrame:
-    """Resolved island and villages with division, codes, hub flags, oi_st and council."""
-    df = coding.with_place(df, t.address_codes, t.geo_codes)
+def with_places(df: DataFrame, t: Tables, address_codes: DataFrame | None = None) -> DataFrame:
+    """Resolved island and villages with division, codes, hub flags, oi_st and council.
+
+    Pass ``address_codes`` to code places by another address lookup than the folder's first one.
+    """
+    df = coding.with_place(df, t.address_codes if address_codes is None else address_codes, t.geo_codes)
     return geography.with_hierarchy(df, t.geo_codes)
 
 
-def clean_register(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame | None = None) -> DataFrame:
+def clean_register(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame | None = None,
+                   address_codes: DataFrame | None = None, places: bool = True) -> DataFrame:
     """Every raw line (divider lines included) with the cleaned columns of the named groups.
 
-    Always present: ``tb_id``, ``sex_clean``, places and ``reg_year_int``.
+    Always present: ``tb_id``, ``sex_clean``, ``reg_year_int`` and, unless
+    ``places`` is false, places (see ``with_places``).
     Table-wide inputs, such as the oldest age for the ten-year bands, are taken
     over every line. Pass ``raw`` to clean a register other than the folder's.
     """
@@ -42,7 +46,8 @@ def clean_register(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame |
         df = cleaning.with_age_bands(cleaning.with_ages(df))
     if "dates" in parts:
         df = cleaning.with_clean_dates(df)
-    df = with_places(df, t)
+    if places:
+        df = with_places(df, t, address_codes)
     if "lab" in parts:
         df = cleaning.with_composite_confirmation(df)
     if "resistance" in parts:
@@ -58,6 +63,7 @@ def clean_register(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame |
     return df.withColumn("reg_year_int", year_int("reg_year"))
 
 
-def notified_cases(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame | None = None) -> DataFrame:
+def notified_cases(t: Tables, parts: Iterable[str] = ALL_PARTS, raw: DataFrame | None = None,
+                   address_codes: DataFrame | None = None, places: bool = True) -> DataFrame:
     """Valid register lines (no divider lines) with the cleaned columns: the table reports count."""
-    return clean_register(t, parts, raw).filter(cleaning.valid_line())
+    return clean_register(t, parts, raw, address_codes, places).filter(cleaning.valid_line())

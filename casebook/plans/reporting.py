@@ -91,7 +91,7 @@ def binary_share_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cases per calendar month of registration over the report span, empty months as zero."""
-    return reports.monthly_counts(_cases(spark, folder, "dates"))
+    return reports.monthly_counts(notified_cases(Tables(spark, folder), ["dates"], places=False))
 
 
 def seasonal_subseries(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def category_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_years(spark: SparkSession, folder: str) -> DataFrame:
     """Registration years the reports cover: the observed range clipped to fixed bounds."""
-    years = notified_cases(Tables(spark, folder), ()).select(F.col("reg_year_int").alias("year"))
+    years = notified_cases(Tables(spark, folder), (), places=False).select(F.col("reg_year_int").alias("year"))
     return reports.complete_years(years.dropna())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 REGISTER_TABLES = (
     "case_register", "sheet_cells", "column_catalogue", "geo_codes", "census_counts",
-    "gazetteer", "address_codes", "site_codes", "term_codes", "validation_rules",
+    "gazetteer", "address_codes", "address_codes_reviewed", "new_addresses", "site_codes", "term_codes", "validation_rules",
 )
 
 
