@@ -382,6 +382,24 @@ def value_audit_global(df: DataFrame, cols: Sequence[str], id_col: str = "src_ro
     )
 
 
+def lab_audit(df: DataFrame, tests: dict[str, Sequence[str]], term_codes: DataFrame, id_col: str = "src_row") -> DataFrame:
+    """Distinct results of every laboratory test, with counts, their columns and earlier manual coding.
+
+    ``tests`` names each test's columns. Coding comes from the lookup row of the
+    test's own vocabulary with the smallest ``code_id``; without one, ``result``
+    and ``detail`` are empty for reviewers to fill in.
+    """
+    test_of = F.create_map(*[F.lit(x) for test, cols in tests.items() for c in cols for x in (c, test)])
+    seen = melt_family(df, id_col, [c for cols in tests.values() for c in cols]).where("clean_value is not null")
+    counts = seen.groupBy(test_of[F.col("original_column")].alias("test"), "clean_value", "original_column").agg(F.count("*").alias("n"))
+    values = counts.groupBy("test", "clean_value").agg(
+        F.sum("n").alias("n"), F.array_join(F.array_sort(F.collect_list("original_column")), " | ").alias("columns_present"))
+    coded = term_codes.groupBy(F.col("vocabulary").alias("test"), "clean_value").agg(F.min_by(F.struct("code", "note"), "code_id").alias("_coded"))
+    return values.join(coded, ["test", "clean_value"], "left").select(
+        "test", "clean_value", "n", "columns_present", F.coalesce("_coded.code", F.lit("")).alias("result"),
+        F.coalesce("_coded.note", F.lit("")).alias("detail"))
+
+
 def audit_prefill(audit: DataFrame, address_codes: DataFrame) -> DataFrame:
     """Carry earlier manual coding onto a fresh audit; no match gives '' in each manual field.
 

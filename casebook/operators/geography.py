@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from casebook import presets
 from casebook.functions.text import norm
 
+#: Synonyms are looked up by at most this many of their first characters.
+TERM_START = 3
+
 NODE_COLUMNS = ("geo", "name", "code", "division", "oi_st", "island", "council")
 
 
@@ -158,13 +161,19 @@ def gazetteer_match(addresses: DataFrame, gazetteer: DataFrame, address_col: str
     """Candidate places per distinct normalised address, by literal substring of any synonym.
 
     Addresses are made distinct first (a partial aggregate per task, so a very
-    common address is cheap), then matched against the broadcast synonym list;
-    the theta join runs inside each task with no shuffle of the addresses.
+    common address is cheap). Each then looks up the synonyms that start with
+    one to three characters found somewhere in it, and only those are searched
+    for in full. Rows of an address stay together, so the addresses are
+    shuffled once.
     """
     addr = addresses.select(norm(address_col).alias("address")).dropna().distinct()
     terms = gazetteer.select(norm("search_term").alias("_term"), F.col("official_name").alias("_official"),
                              F.lower(F.trim("category")).alias("_cat")).dropna(subset=["_term"])
-    hits = addr.join(terms, F.instr(addr["address"], terms["_term"]) > 0, "left")
+    terms = terms.withColumn("_start", F.substring("_term", 1, TERM_START))
+    starts = F.transform(F.sequence(F.lit(1), F.char_length("address")), lambda i: F.array(
+        *[F.substring(F.col("address"), i, F.lit(n)) for n in range(1, TERM_START + 1)]))
+    hits = addr.select("address", F.explode(F.array_distinct(F.flatten(starts))).alias("_found")).join(
+        terms, (F.col("_found") == F.col("_start")) & (F.instr(F.col("address"), F.col("_term")) > 0), "left")
 
     def cands(cat: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("_cat") == cat, F.col("_official"))))

@@ -76,6 +76,50 @@ def profile_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     return out.select(*stats.columns, F.coalesce(F.col("n_unique"), F.lit(0)).cast("long").alias("n_unique"))
 
 
+def profile_by_kind(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per column with the statistics that suit its kind: number, date, boolean or text.
+
+    Every column is first reduced to its distinct values and how often each
+    occurs, by one aggregate that combines inside each task; the exact
+    quantiles, spreads and ranges are then taken over those weighted values.
+    Quantiles interpolate between neighbouring values, and of two middle dates
+    the midpoint counts, rounded down. Statistics of other kinds, or of a column
+    without values, are NULL.
+    """
+    kinds = {name: "date" if kind == "date" else "boolean" if kind == "boolean" else "text" if kind == "string" else "number"
+             for name, kind in df.select(*cols).dtypes}
+
+    def cell(name: str) -> Column:
+        c, kind = F.col(name), kinds[name]
+        number = {"date": F.unix_date(c) if kind == "date" else None, "text": F.char_length(c) if kind == "text" else None}.get(kind, c)
+        return F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("kind"), c.cast("string").alias("value"),
+                        number.cast("double").alias("x"))
+
+    values = df.select(F.inline(F.array(*map(cell, cols)))).groupBy("column_name", "kind", "value", "x").agg(F.count("*").alias("n"))
+    x, n = F.col("x"), F.when(F.col("value").isNotNull(), F.col("n"))
+    found = values.groupBy("column_name", "kind").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(n), F.lit(0)).alias("present"), F.count("value").alias("n_unique"),
+        F.sum(n * x).alias("sum"), F.sum(n * x * x).alias("squares"), F.min("x").alias("low"), F.max("x").alias("high"),
+        F.percentile(x, [0.0, 0.25, 0.5, 0.75, 1.0], F.coalesce(n, F.lit(0))).alias("q"))
+    present = F.col("present")
+    variance = (F.col("squares") - F.col("sum") * F.col("sum") / present) / (present - 1)
+
+    def only(kind: str, value: Column) -> Column:
+        return F.when((F.col("kind") == kind) & (present > 0), value)
+
+    mean = F.col("sum") / present
+    day = lambda c: F.date_from_unix_date(F.floor(c).cast("int"))
+    return found.select(
+        "column_name", "kind", (F.col("rows") - present).alias("n_missing"), (present / F.col("rows")).alias("complete_rate"), "n_unique",
+        F.coalesce(only("number", mean), only("boolean", mean)).alias("mean"),
+        F.when(present > 1, only("number", F.sqrt(F.greatest(variance, F.lit(0.0))))).alias("sd"),
+        *[only("number", F.col("q")[i]).alias(f"p{p}") for i, p in enumerate((0, 25, 50, 75, 100))],
+        only("boolean", F.col("sum").cast("long")).alias("n_true"),
+        only("date", day(F.col("low"))).alias("min_date"), only("date", day(F.col("q")[2])).alias("median_date"),
+        only("date", day(F.col("high"))).alias("max_date"),
+        only("text", F.col("low").cast("int")).alias("min_length"), only("text", F.col("high").cast("int")).alias("max_length"))
+
+
 def _text(c: Column) -> Column:
     return c.cast("string")
 

@@ -8,7 +8,7 @@ joins it with lookups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook import presets
@@ -250,18 +250,52 @@ def gazetteer_match(spark: SparkSession, folder: str) -> DataFrame:
     return geography.gazetteer_match(t.case_register, t.gazetteer)
 
 
-def address_review(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Suggested island and villages for every distinct address; written as a review CSV."""
-    t = Tables(spark, folder)
+def _reviewed_addresses(t: Tables) -> DataFrame:
     counts = t.case_register.select(norm("address").alias("address")).dropna().groupBy("address").agg(
         F.count(F.lit(1)).alias("n"))
-    matches = geography.gazetteer_match(t.case_register, t.gazetteer)
+    matches = geography.gazetteer_match(counts, t.gazetteer)
     resolved = geography.resolve_addresses(matches, t.address_codes, t.geo_codes)
-    review = materialise(counts.join(resolved, "address").select("address", "n", "island", "st_village", "nt_village"))
+    return counts.join(resolved, "address").select("address", "n", "island", "st_village", "nt_village")
+
+
+def address_review(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Suggested island and villages for every distinct address; written as a review CSV."""
+    review = materialise(_reviewed_addresses(Tables(spark, folder)))
     write_csv(review, f"{work_root(spark, out)}/review/address_lookup")
     return review
 
 
+def unresolved_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses that neither manual coding nor the synonym search places on an island, the most frequent first.
+
+    ``unclassified`` marks those a reviewer has seen and could not place.
+    """
+    left = _reviewed_addresses(Tables(spark, folder)).where(F.coalesce("island", F.lit(presets.UNCLASSIFIED)) == presets.UNCLASSIFIED)
+    left = left.select("address", "n", F.col("island").isNotNull().alias("unclassified"))
+    # Ranks are worked out over the few distinct counts, not over all addresses at once.
+    larger = left.groupBy("n").agg(F.count("*").alias("_same"))
+    ranks = larger.select("n", (1 + F.sum("_same").over(Window.orderBy(F.desc("n"))) - F.col("_same")).alias("rank"))
+    return left.join(ranks, "n").select("address", "n", "rank", "unclassified")
+
+
+def lab_audit_templates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct smear, Xpert and culture results with earlier coding; one review CSV per test."""
+    t = Tables(spark, folder)
+    tests = {test: [c for c in t.case_register.columns if c.startswith(prefix)] for test, prefix in presets.LAB_TESTS.items()}
+    audit = materialise(coding.lab_audit(t.case_register, tests, t.term_codes))
+    for test in tests:
+        write_csv(audit.where(F.col("test") == test).drop("test"), f"{work_root(spark, out)}/review/{test}_audit")
+    return audit
+
+
+def clean_register_profile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Statistics of every cleaned and coded column over the valid lines; written as CSV."""
+    cases = notified_cases(Tables(spark, folder)).withColumnRenamed("cat_conflict", "conflict")
+    profile = materialise(quality.profile_by_kind(cases, presets.CODED_COLUMNS))
+    write_csv(profile, f"{work_root(spark, out)}/review/clean_register_profile")
+    return profile
+
+
 def clean_register(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the clean register: every valid line with all cleaned and coded columns, by topic.
 
