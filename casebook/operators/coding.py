@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook import presets
-from casebook.functions.dates import parse_mixed_date, with_parsed_dates
+from casebook.functions.dates import with_parsed_dates
 from casebook.functions.text import norm
 from casebook.operators.cleaning import norm_col, present_columns, with_norms
 
@@ -144,21 +144,17 @@ def with_category_consensus(df: DataFrame, term_codes: DataFrame,
 
 # ---------------------------------------------------------------- disease site
 
+#: Disease types in order of precedence. In a site lookup's ``evidence`` their bits come first, then those of the flags.
+DISEASE_TYPES = ("ptb", "eptb", presets.UNCLASSIFIED)
+
+
 def site_lookup(site_codes: DataFrame) -> DataFrame:
-    """Site lookup reduced to one row per (original_column, key) with OR-ed evidence."""
-    flags = [c for c in presets.DISEASE_FLAGS if c in site_codes.columns]
-    pe = F.lower(F.col("ptb_eptb"))
-    return (
-        site_codes.withColumn("key", norm("raw_value"))
-        .dropna(subset=["key"])
-        .groupBy("original_column", "key")
-        .agg(
-            F.bool_or(pe == "ptb").alias("_is_ptb"),
-            F.bool_or(pe == "eptb").alias("_is_eptb"),
-            F.bool_or(pe == presets.UNCLASSIFIED).alias("_is_uncl"),
-            *[F.bool_or(F.col(f) == 1).alias(f) for f in flags],
-        )
-    )
+    """Site lookup reduced to one row per (original_column, key), with all types and flags as bits of ``evidence``."""
+    kind = F.lower("ptb_eptb")
+    marks = [kind == t for t in DISEASE_TYPES] + [F.col(f) == 1 if f in site_codes.columns else F.lit(False) for f in presets.DISEASE_FLAGS]
+    evidence = sum((F.when(mark, 1 << i).otherwise(0) for i, mark in enumerate(marks)), F.lit(0))
+    return (site_codes.select("original_column", norm("raw_value").alias("key"), evidence.alias("evidence"))
+            .dropna(subset=["key"]).groupBy("original_column", "key").agg(F.bit_or("evidence").alias("evidence")))
 
 
 def with_disease_site(df: DataFrame, site_codes: DataFrame,
@@ -167,38 +163,22 @@ def with_disease_site(df: DataFrame, site_codes: DataFrame,
 
     ``ptb`` wins over ``eptb`` over ``unclassified``; each flag is true if any
     matched evidence has it, false with evidence but no true match, NULL with no
-    evidence.
+    evidence. A line's evidence is one integer, the bits of its matches.
     """
     cols = present_columns(df, cols)
     df = with_norms(df, cols)
     lk = site_lookup(site_codes)
-    flags = [c for c in presets.DISEASE_FLAGS if c in lk.columns]
     for c in cols:
-        rename = {f: f"_{f}_{c}" for f in ["_is_ptb", "_is_eptb", "_is_uncl"] + flags}
-        df = join_per_column(df, lk, c, F.col(norm_col(c)), rename)
-    evidence = F.lit(False)
-    for c in cols:
-        evidence = evidence | F.col(c).isNotNull()
-
-    def any_of(name: str) -> Column:
-        acc = F.lit(False)
-        for c in cols:
-            acc = acc | F.coalesce(F.col(f"_{name}_{c}"), F.lit(False))
-        return acc
-
-    pe = (
-        F.when(any_of("_is_ptb"), F.lit("ptb"))
-        .when(any_of("_is_eptb"), F.lit("eptb"))
-        .when(any_of("_is_uncl"), F.lit(presets.UNCLASSIFIED))
-    )
-    out = {
-        "has_any_disease_data": F.when(evidence, F.lit(True)),
-        "ptb_eptb": pe,
-    }
-    for f in presets.DISEASE_FLAGS:
-        out[f] = F.when(evidence, any_of(f) if f in flags else F.lit(False))
-    drop = [f"_{f}_{c}" for c in cols for f in ["_is_ptb", "_is_eptb", "_is_uncl"] + flags]
-    return df.withColumns(out).drop(*drop)
+        df = join_per_column(df, lk, c, F.col(norm_col(c)), {"evidence": f"_evidence_{c}"})
+    given = " OR ".join(f"{c} IS NOT NULL" for c in cols) or "false"
+    bits = " | ".join(f"coalesce(_evidence_{c}, 0)" for c in cols) or "0"
+    df = df.withColumn("_evidence", F.expr(f"CASE WHEN {given} THEN {bits} END")).drop(*[f"_evidence_{c}" for c in cols])
+    kinds = " ".join(f"WHEN _evidence & {1 << i} <> 0 THEN '{t}'" for i, t in enumerate(DISEASE_TYPES))
+    return df.withColumns({
+        "has_any_disease_data": F.expr("CASE WHEN _evidence IS NOT NULL THEN true END"),
+        "ptb_eptb": F.expr(f"CASE {kinds} END"),
+        **{f: F.expr(f"_evidence & {1 << i} <> 0") for i, f in enumerate(presets.DISEASE_FLAGS, len(DISEASE_TYPES))},
+    }).drop("_evidence")
 
 
 # ---------------------------------------------------------------- place
@@ -314,7 +294,7 @@ def outcome_manual_lookup(term_codes: DataFrame) -> DataFrame:
     resorted = F.array_join(F.array_sort(F.split(F.col("key"), r" \| ")), " | ")
     lk = lk.withColumn("key", F.when(F.col("key").isNotNull(), resorted))
     lk = unique_keys(lk, ["key"], ["code_valid", "code_date"], ["code_entered", "code_date"])
-    return lk.withColumn("code_date_parsed", parse_mixed_date(F.col("code_date")))
+    return with_parsed_dates(lk, {"code_date_parsed": "code_date"})
 
 
 def with_outcome(df: DataFrame, term_codes: DataFrame) -> DataFrame:

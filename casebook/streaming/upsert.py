@@ -5,7 +5,11 @@ case identity keeps the best line and the line count in the state store; the
 checkpoint makes restarts resume exactly where they stopped. Every
 micro-batch appends the identities it changed to a change table (one
 committed folder per batch), and the upserted table is the latest change of
-each identity. Late lines, captured years after their year, still replace
+each identity. Once enough batches have gathered, their latest changes are
+written as one base table, so reading never goes through the whole history.
+The stream notes the size and time of the files it reads. When one of them was
+replaced or removed, everything is read again into a new version of the state,
+for a stream by itself never returns to a file it has read. Late lines, captured years after their year, still replace
 older ones: there is deliberately no watermark, because no line may be
 dropped. State therefore holds one small row per identity; on a cluster use
 the RocksDB state store provider for it.
@@ -19,10 +23,13 @@ from pyspark.sql import functions as F
 from casebook.functions.text import is_present, strip
 from casebook.operators.cleaning import with_record_ids
 from casebook.sources.snapshots import source_digest
-from casebook.sources.storage import child_dirs, committed_attempts, is_directory, new_attempt, work_root
+from casebook.sources.storage import child_dirs, committed_attempts, is_directory, materialise, new_attempt, work_root, write_parquet
 from casebook.sources.tables import table_path
 
 IDENTITY = ("year", "tb_id")
+#: Batches after which the changes are gathered into a new base table.
+BATCHES_PER_BASE = 16
+CHANGE = "year int, tb_id string, src_row bigint, captured_at timestamp, n_versions bigint, batch_id bigint"
 
 
 def identity_lines(lines: DataFrame) -> DataFrame:
@@ -53,16 +60,61 @@ def _append_changes(spark: SparkSession, changes: str):
     return write
 
 
-def upserted_table(spark: SparkSession, changes: str) -> DataFrame:
-    """The upserted table: the latest committed change of every identity."""
-    paths = [done[0] for done in (committed_attempts(spark, b) for b in child_dirs(spark, changes)) if done]
-    schema = "year int, tb_id string, src_row bigint, captured_at timestamp, n_versions bigint, batch_id bigint"
+def _numbered(spark: SparkSession, parent: str) -> dict[int, str]:
+    """The folders ``name=number`` of ``parent`` by number."""
+    return {int(path.rsplit("=", 1)[1]): path for path in child_dirs(spark, parent) if "=" in path.rsplit("/", 1)[1]}
+
+
+def _committed(spark: SparkSession, parent: str, after: int = -1) -> dict[int, str]:
+    """The first committed attempt in each numbered folder of ``parent`` beyond ``after``."""
+    done = {number: committed_attempts(spark, path) for number, path in _numbered(spark, parent).items() if number > after}
+    return {number: attempts[0] for number, attempts in done.items() if attempts}
+
+
+def latest_changes(spark: SparkSession, state: str) -> tuple[DataFrame, int]:
+    """The latest change of every identity, and how many batches lie beyond the newest base table."""
+    upto, stored = max(_committed(spark, f"{state}/base").items(), default=(-1, None))
+    batches = _committed(spark, f"{state}/changes", upto)
+    paths = [path for path in (stored, *batches.values()) if path]
     if not paths:
-        return spark.createDataFrame([], schema).drop("batch_id")
-    all_changes = spark.read.schema(schema).parquet(*paths)
-    latest = all_changes.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct("src_row", "captured_at", "n_versions"), "batch_id").alias("_c"))
-    return latest.select(*IDENTITY, "_c.src_row", "_c.captured_at", "_c.n_versions")
+        return spark.createDataFrame([], CHANGE), 0
+    latest = spark.read.schema(CHANGE).parquet(*paths).groupBy(*IDENTITY).agg(
+        F.max_by(F.struct("src_row", "captured_at", "n_versions", "batch_id"), "batch_id").alias("_c"))
+    return latest.select(*IDENTITY, "_c.*"), len(batches)
+
+
+def upserted_table(spark: SparkSession, state: str) -> DataFrame:
+    """The upserted table: the latest committed change of every identity."""
+    return latest_changes(spark, state)[0].drop("batch_id")
+
+
+def gather_changes(spark: SparkSession, state: str, batches_per_base: int = BATCHES_PER_BASE) -> None:
+    """Write the latest changes as a new base table if enough batches lie beyond the last one."""
+    latest, batches = latest_changes(spark, state)
+    if batches >= batches_per_base:
+        upto = max(_committed(spark, f"{state}/changes"))
+        write_parquet(latest, f"{state}/base/upto={upto}")
+
+
+def current_state(spark: SparkSession, source: str, root: str) -> str:
+    """The state folder for a source: the newest version, or a new one if a file it has read is no longer the same.
+
+    The files the source holds now are noted in it.
+    """
+    files = materialise(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+                        .select("path", "length", "modificationTime"))
+    version = max(_numbered(spark, root), default=0)
+    noted = list(_committed(spark, f"{root}/version={version}/files").values())
+    if noted:
+        read = spark.read.schema(files.schema).parquet(*noted)
+        if not read.join(files, files.columns, "left_anti").isEmpty():
+            version, noted = version + 1, []
+        else:
+            files = files.join(read, files.columns, "left_anti")
+    state = f"{root}/version={version}"
+    if not files.isEmpty():
+        write_parquet(files, f"{state}/files/list={len(child_dirs(spark, f'{state}/files'))}")
+    return state
 
 
 def line_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,18 +138,20 @@ def register_upsert_stream(spark: SparkSession, folder: str, root: str | None =
     """Stream the register's lines into a table keyed by (year, tb_id) and return that table.
 
     Runs every available file through the stream (resuming from the checkpoint
-    after a stop) and returns the upserted table.
+    after a stop) and returns the upserted table. A replaced or removed file
+    makes it start over from all files.
     """
     source = table_path(folder, "case_register")
     base = root.rstrip("/") if root else f"{work_root(spark)}/streams/register_upsert/{source_digest(source)}"
-    lines = line_stream(spark, source, max_files_per_trigger)
+    state = current_state(spark, source, base)
     query = (
-        latest_per_identity(lines).writeStream
+        latest_per_identity(line_stream(spark, source, max_files_per_trigger)).writeStream
         .outputMode("update")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .foreachBatch(_append_changes(spark, f"{base}/changes"))
+        .option("checkpointLocation", f"{state}/checkpoint")
+        .foreachBatch(_append_changes(spark, f"{state}/changes"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return upserted_table(spark, f"{base}/changes")
+    gather_changes(spark, state)
+    return upserted_table(spark, state)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casebook.sources.snapshots import snapshot_register
 from casebook.sources.storage import committed_attempts, new_attempt
-from casebook.streaming.upsert import latest_per_identity, register_upsert_stream
+from casebook.streaming.upsert import gather_changes, latest_changes, latest_per_identity, register_upsert_stream
 from casebook.sources.tables import Tables
 
 
@@ -49,3 +49,31 @@ def test_stream_upsert_matches_batch_and_restarts(spark, tiny_dir, scratch):
     # A restart finds every file already processed and neither loses nor doubles a line.
     again = register_upsert_stream(spark, tiny_dir, root=scratch)
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == want
+
+
+def test_stream_upsert_notices_replaced_files(spark, tiny_dir, scratch):
+    register = Tables(spark, tiny_dir).case_register
+    source, state = f"{scratch}/source", f"{scratch}/state"
+    os.makedirs(f"{source}/case_register.parquet")
+
+    def put(name, lines):
+        written = new_attempt(scratch)
+        lines.coalesce(1).write.parquet(written)
+        part = next(f for f in os.listdir(written) if f.startswith("part-"))
+        os.replace(os.path.join(written, part), f"{source}/case_register.parquet/{name}.parquet")
+
+    def check(lines, version):
+        got = register_upsert_stream(spark, source, root=state)
+        assert set(map(tuple, got.collect())) == set(map(tuple, latest_per_identity(lines).collect()))
+        assert max(os.listdir(state)) == f"version={version}"
+
+    first, second = register.where("src_row % 2 = 0"), register.where("src_row % 2 = 1")
+    put("a", first)
+    check(first, 0)
+    put("b", second)  # a new file is added to what is there
+    check(register, 0)
+    gather_changes(spark, f"{state}/version=0", 2)
+    assert latest_changes(spark, f"{state}/version=0")[1] == 0
+    check(register, 0)
+    put("a", register.where("src_row % 4 = 0"))
+    check(register.where("src_row % 4 <> 2"), 1)
