@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casebook import presets
 from casebook.functions.text import norm, strip
+from casebook.sources.storage import materialise
 
 SERIES = ("geo", "name", "sex")
 
@@ -347,7 +348,7 @@ def growth_population(rollup: DataFrame, intervals: DataFrame, membership: DataF
     node, year and sex with the reconciled population, the direct estimate
     (``draft``) and a data type.
     """
-    direct = exponential_interpolate(rollup, intervals, years)
+    direct = materialise(exponential_interpolate(rollup, intervals, years))
     leaves = direct.filter(F.col("geo").isin("island", "village"))
     villages = leaves.filter(F.col("geo") == "village")
     hub_rows = leaves.filter((F.col("geo") == "island") & (F.col("name") == hub))
@@ -355,7 +356,7 @@ def growth_population(rollup: DataFrame, intervals: DataFrame, membership: DataF
         F.lit("village").alias("geo"), "name", "sex", "year", F.col("scaled").alias("population"))
     islands = leaves.filter(F.col("geo") == "island").select("geo", "name", "sex", "year",
                                                               F.col("population").cast("double"))
-    leaf_vals = islands.unionByName(scaled)
+    leaf_vals = materialise(islands.unionByName(scaled))
     parents = hierarchy_rollup(leaf_vals, membership)
     sex_vals = leaf_vals.unionByName(parents)
     by_node = sex_vals.groupBy("geo", "name", "year").agg(
@@ -403,7 +404,7 @@ def shift_share_population(rollup: DataFrame, series: DataFrame, membership: Dat
     """
     nat = loglinear_trend(series.filter((F.col("geo") == "national") & (F.col("sex") == "total")), years) \
         .select("year", F.col("fitted").alias("nat_total"))
-    shares = shift_share(parent_share(series, hub), years, hub=hub)
+    shares = materialise(shift_share(parent_share(series, hub), years, hub=hub))
     isl_alloc = allocate_balanced(nat, shares.filter(F.col("geo") == "island").select(
         F.col("name").alias("island"), "year", "share"), hub)
     hub_total = isl_alloc.filter(F.col("island") == hub).select("year", F.col("population").alias("hub_total"))
@@ -412,9 +413,10 @@ def shift_share_population(rollup: DataFrame, series: DataFrame, membership: Dat
     leaves = isl_alloc.select(F.lit("island").alias("geo"), F.col("island").alias("name"), "year", "population") \
         .unionByName(vil_alloc.select(F.lit("village").alias("geo"), F.col("village").alias("name"), "year",
                                       "population")).withColumn("sex", F.lit("total"))
+    leaves = materialise(leaves)
     parents = hierarchy_rollup(leaves, membership)
     totals = leaves.unionByName(parents.select("geo", "name", "year", "population", "sex"))
-    ratios = sex_ratio_series(rollup, years)
+    ratios = materialise(sex_ratio_series(rollup, years))
     # A node without counts by sex takes the male share of the places below it.
     known = leaves.join(ratios, ["geo", "name", "year"])
     male_sums = hierarchy_rollup(known.withColumn("population", F.col("population") * F.col("ratio")), membership)
@@ -434,3 +436,22 @@ def shift_share_population(rollup: DataFrame, series: DataFrame, membership: Dat
     )))
     return rows.select("geo", "name", "year", "sex", F.col("population").cast("long").alias("population"),
                        "data_type_total")
+
+
+def compare_models(nodes: DataFrame, shift_share_estimates: DataFrame, growth_estimates: DataFrame,
+                   years: tuple[int, int] = presets.POP_YEARS) -> DataFrame:
+    """One row per node, year and sex with the whole-person estimates of both models and their difference."""
+    key = ["geo", "name", "year", "sex"]
+    grid = nodes.select("geo", "name", F.explode(F.sequence(F.lit(years[0]), F.lit(years[1]))).alias("year")).select(
+        "*", F.explode(F.array(*[F.lit(s) for s in presets.SEXES])).alias("sex"))
+    both = grid.join(shift_share_estimates.select(*key, F.col("population").alias("shift_share")), key, "left").join(
+        growth_estimates.select(*key, F.col("population").alias("growth")), key, "left")
+    return both.withColumn("difference", F.col("shift_share") - F.col("growth"))
+
+
+def male_shares(comparison: DataFrame, models: Sequence[str] = ("shift_share", "growth")) -> DataFrame:
+    """Per model, node and year the male estimate divided by the total; NULL without either or with a total of 0."""
+    rows = F.inline(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("population")) for m in models]))
+    sexes = comparison.select("geo", "name", "year", "sex", rows).groupBy("model", "geo", "name", "year").agg(
+        *[F.max(F.when(F.col("sex") == s, F.col("population"))).alias(f"_{s}") for s in ("male", "total")])
+    return sexes.select("model", "geo", "name", "year", F.when(F.col("_total") > 0, F.col("_male") / F.col("_total")).alias("male_share"))

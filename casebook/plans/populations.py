@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casebook import presets
 from casebook.operators import geography, population, quality
+from casebook.sources.storage import materialise
 from casebook.sources.tables import Tables
 
 
@@ -56,6 +57,13 @@ class Census:
                               "census places missing from the official geography")
         return self
 
+    def stored(self) -> "Census":
+        """Work out the census series, their parent sums and the memberships once, for a model that reads them many times."""
+        self.membership = materialise(self.membership)
+        self.series = materialise(self.series)
+        self.rollup = materialise(population.complete_rollup(self.series, self.membership))
+        return self
+
 
 def load_census(spark: SparkSession, folder: str) -> DataFrame:
     """The long census with normalised labels, numeric populations and node codes."""
@@ -174,17 +182,34 @@ def report_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_shift_share(spark: SparkSession, folder: str) -> DataFrame:
     """Top-down estimates for every node, year and sex: national trend, island and village shares, sexes."""
-    c = Census(spark, folder).checked()
+    return _shift_share_model(Census(spark, folder).checked().stored())
+
+
+def _shift_share_model(c: Census) -> DataFrame:
     return population.shift_share_population(c.rollup, c.series, c.membership)
 
 
 def population_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Bottom-up estimates: each series grown alone, then tiers and sexes reconciled per year."""
-    c = Census(spark, folder).checked()
-    rollup = population.with_both_sexes(c.rollup)
+    return _growth_model(Census(spark, folder).checked().stored())
+
+
+def _growth_model(c: Census) -> DataFrame:
+    rollup = materialise(population.with_both_sexes(c.rollup))
     return population.growth_population(rollup, population.growth_intervals(rollup), c.membership)
 
 
+def population_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' estimates for every node, year and sex, with their difference; NULL where a model has none."""
+    c = Census(spark, folder).checked().stored()
+    return population.compare_models(geography.hierarchy_nodes(c.geo_codes), _shift_share_model(c), _growth_model(c))
+
+
+def estimated_sex_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """The male share of every node's estimated population per year under both models."""
+    return population.male_shares(population_model_comparison(spark, folder))
+
+
 def reconciliation_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Node-years where the reconciled total differs from the rounded direct estimate by more than one."""
     return quality.reconciliation_drift(population_growth(spark, folder))
@@ -199,8 +224,7 @@ def population_shares(spark: SparkSession, folder: str) -> DataFrame:
 def case_population(spark: SparkSession, folder: str) -> DataFrame:
     """Denominators for rates: tier sums of the interpolated leaves plus the leaves themselves."""
     c = Census(spark, folder)
-    interp = c.interpolated()
-    leaves = interp.filter(F.col("geo").isin("island", "village"))
+    leaves = materialise(c.interpolated().filter(F.col("geo").isin("island", "village")))
     parents = population.hierarchy_rollup(leaves, c.membership)
     return parents.select("geo", "name", "year", "sex", F.col("population").cast("long")).unionByName(
         leaves.select("geo", "name", "year", "sex", "population"))

@@ -65,8 +65,8 @@ def test_age_bands(spark):
 
 def test_lab_classes(spark):
     values = ["2+", "neg | scanty", "rr not detected", "0 afb", "mtb not detected", "neg12", "n/a", "12+", "4+",
-              "no cartridge", None, ""]
-    want = ["pos"] * 4 + ["neg"] * 3 + ["unclassified"] * 3 + [None, None]
+              "no cartridge", None, "", "culturepos", "rrtbdetected", "rrtb notdetected"]
+    want = ["pos"] * 4 + ["neg"] * 3 + ["unclassified"] * 3 + [None, None, "pos", "pos", "neg"]
     assert by_index(one_col(spark, values).withColumn("c", classify_lab_text(F.col("v"))), "c") == want
 
 
