@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Any run of Unicode white space (tabs and no-break spaces included).
 WHITESPACE = r"(?U)\s+"
+# Stands for a replaced character in spellings; normalised text holds no line breaks.
+GAP = "\n"
 
 
 def _col(c: Column | str) -> Column:
@@ -78,3 +80,10 @@ def reads_as_number(c: Column | str) -> Column:
     """True when trimmed text reads as a decimal number (sign, fraction and exponent allowed)."""
     t = strip(c)
     return F.coalesce(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.lit(False))
+
+
+def spellings(text: Column, gap: str) -> Column:
+    """The distinct spellings of a text with one character replaced by ``gap``."""
+    return F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.char_length(text)),
+        lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.lit(gap), F.substring(text, i + 1, F.char_length(text)))))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook import presets
-from casebook.functions.text import norm
+from casebook.functions.text import GAP, norm, spellings
 
 #: Synonyms are looked up by at most this many of their first characters.
 TERM_START = 3
@@ -157,24 +157,67 @@ def with_hierarchy(df: DataFrame, geo_codes: DataFrame, hub: str = presets.HUB_I
     }).drop("_isl", "_div", "_divc", "_islc")
 
 
-def gazetteer_match(addresses: DataFrame, gazetteer: DataFrame, address_col: str = "address") -> DataFrame:
-    """Candidate places per distinct normalised address, by literal substring of any synonym.
+def with_synonyms(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Rows of ``addresses`` (distinct, normalised ``address``) with each synonym they hold as a literal substring.
 
-    Addresses are made distinct first (a partial aggregate per task, so a very
-    common address is cheap). Each then looks up the synonyms that start with
-    one to three characters found somewhere in it, and only those are searched
-    for in full. Rows of an address stay together, so the addresses are
-    shuffled once.
+    Every address looks up the synonyms that start with one to three characters
+    found somewhere in it, and only those are searched for in full. An address
+    also has rows without a synonym. All its rows stay together.
     """
-    addr = addresses.select(norm(address_col).alias("address")).dropna().distinct()
     terms = gazetteer.select(norm("search_term").alias("_term"), F.col("official_name").alias("_official"),
                              F.lower(F.trim("category")).alias("_cat")).dropna(subset=["_term"])
     terms = terms.withColumn("_start", F.substring("_term", 1, TERM_START))
     starts = F.transform(F.sequence(F.lit(1), F.char_length("address")), lambda i: F.array(
         *[F.substring(F.col("address"), i, F.lit(n)) for n in range(1, TERM_START + 1)]))
-    hits = addr.select("address", F.explode(F.array_distinct(F.flatten(starts))).alias("_found")).join(
+    return addresses.select("*", F.explode(F.array_distinct(F.flatten(starts))).alias("_found")).join(
         terms, (F.col("_found") == F.col("_start")) & (F.instr(F.col("address"), F.col("_term")) > 0), "left")
 
+
+def phrases(address: Column, most_words: int) -> Column:
+    """The distinct phrases of an address: up to so many neighbouring words of letters, joined by single spaces."""
+    words = F.regexp_extract_all(address, F.lit(r"(\p{L}+)"), 1)
+    return F.array_distinct(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))),
+        lambda i: F.transform(F.sequence(F.lit(1), F.greatest(F.least(F.lit(most_words), F.size(words) - i + 1), F.lit(1))),
+                              lambda n: F.array_join(F.slice(words, i, n), " ")))))
+
+
+def synonym_suggestions(addresses: DataFrame, gazetteer: DataFrame, min_length: int = 5) -> DataFrame:
+    """Phrases one character away from a synonym, in addresses that hold no synonym, with the rows that have them.
+
+    ``addresses`` has one row per register line (``address``). Only synonyms of
+    at least ``min_length`` characters count. Phrases and synonyms meet in an
+    index of their spellings with one character left out.
+    """
+    counts = addresses.select(norm("address").alias("address")).dropna().groupBy("address").agg(F.count("*").alias("n"))
+    unplaced = with_synonyms(counts, gazetteer).groupBy("address", "n").agg(F.count("_term").alias("_hits")).where("_hits = 0")
+    terms = gazetteer.select(norm("search_term").alias("term"), "official_name", "category").where(F.char_length("term") >= min_length)
+    # One inserted space makes a phrase one word longer than the synonym.
+    most_words = terms.select(F.max(F.size(F.split("term", " ")) + 1)).first()[0] or 1
+    found = unplaced.select("n", F.explode(phrases(F.col("address"), most_words)).alias("phrase")).groupBy("phrase").agg(F.sum("n").alias("n"))
+    found = found.where(F.char_length("phrase") >= min_length - 1)
+
+    def keys(text: str, shorter: str, longer: str) -> Column:
+        """Spellings marked by the kind of change, so that two different deletions never meet."""
+        mark = lambda kind: lambda spelling: F.concat(F.lit(kind), spelling)
+        return F.explode(F.concat(
+            F.transform(spellings(F.col(text), GAP), mark("replaced ")), F.transform(spellings(F.col(text), ""), mark(shorter)),
+            F.array(F.concat(F.lit(longer), F.col(text))))).alias("_key")
+
+    near = found.select("phrase", "n", keys("phrase", "deleted ", "inserted ")).join(
+        terms.select("*", keys("term", "inserted ", "deleted ")), "_key").where("phrase <> term")
+    return near.select("phrase", "official_name", "category", "n").distinct()
+
+
+def gazetteer_match(addresses: DataFrame, gazetteer: DataFrame, address_col: str = "address") -> DataFrame:
+    """Candidate places per distinct normalised address, by literal substring of any synonym.
+
+    Addresses are made distinct first (a partial aggregate per task, so a very
+    common address is cheap). That is their only shuffle.
+    """
+    addr = addresses.select(norm(address_col).alias("address")).dropna().distinct()
+    hits = with_synonyms(addr, gazetteer)
+
     def cands(cat: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("_cat") == cat, F.col("_official"))))
 

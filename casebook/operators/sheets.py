@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from casebook.functions.text import column_letter, reads_as_number, strip, whole_positive_number
 
 SHEET = ("path", "sheet")
+# Columns of the recovered register that say where a line stood.
+ROW_KEY = (*SHEET, "reg_year", "row_idx")
 # Start-row search: rows scanned, anchor columns (number, name, sex) and accepted sex marks.
 START_SCAN_ROWS = 20
 NUMBER_COL, NAME_COL, SEX_COL = 3, 4, 5
@@ -147,6 +149,17 @@ def extract_records(cells: DataFrame, ranges: DataFrame, schema: DataFrame, fiel
                       *[F.col(f"`{f}`").cast("string").alias(f) for f in fields])
 
 
+def expected_content(cells: DataFrame, ranges: DataFrame, schema: DataFrame) -> DataFrame:
+    """One row: the rows the ranges span, and the cells in them that belong to a catalogue field.
+
+    The cells are counted straight from the workbook, not through the recovered table.
+    """
+    named = schema.select(*SHEET, F.col("field_pos").alias("col_idx")).join(ranges, list(SHEET))
+    inside = cells.join(named, [*SHEET, "col_idx"]).where(F.col("row_idx").between(F.col("start_row"), F.col("end_row")))
+    rows = ranges.agg(F.coalesce(F.sum(F.col("end_row") - F.col("start_row") + 1), F.lit(0)).cast("long").alias("rows"))
+    return rows.crossJoin(inside.agg(F.count("cell_value").alias("cells")))
+
+
 def latest_snapshot(files: DataFrame, path_col: str = "path") -> DataFrame:
     """The file whose name carries the latest ``yymmdd`` date, with its run key.
 

@@ -278,6 +278,12 @@ def unresolved_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return left.join(ranks, "n").select("address", "n", "rank", "unclassified")
 
 
+def synonym_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt place names in old and new addresses, as proposals for new synonyms."""
+    t = Tables(spark, folder)
+    return geography.synonym_suggestions(t.case_register.select("address").union(t.new_addresses.select("address")), t.gazetteer)
+
+
 def lab_audit_templates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Distinct smear, Xpert and culture results with earlier coding; one review CSV per test."""
     t = Tables(spark, folder)

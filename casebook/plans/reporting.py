@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook import presets
-from casebook.operators import geography, reports
+from casebook.operators import geography, reports, surveillance
 from casebook.plans import populations, worksheets
 from casebook.plans.register import notified_cases
-from casebook.sources.storage import materialise, work_root, write_csv, write_parquet
+from casebook.sources.storage import committed_attempts, materialise, work_root, write_csv, write_parquet
 from casebook.sources.tables import Tables
 
 # Clinical predicates of the proportion report.
@@ -64,6 +64,23 @@ def notification_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.notification_rates(counts, populations.case_population(spark, folder))
 
 
+def _reviewed_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Notification rates with places from the reviewed address lookup, which also codes the outer islands."""
+    t = Tables(spark, folder)
+    counts = reports.case_counts(notified_cases(t, (), address_codes=t.address_codes_reviewed))
+    return reports.notification_rates(counts, populations.case_population(spark, folder))
+
+
+def notification_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Islands and hub villages with more cases in a year than their population would lead one to expect."""
+    return surveillance.hotspots(_reviewed_rates(spark, folder).where("geo in ('island', 'village') and sex = 'total'"))
+
+
+def notification_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each place's notification rate rises or falls per year, with confidence limits."""
+    return surveillance.rate_trends(_reviewed_rates(spark, folder))
+
+
 def rates_from_leaves(spark: SparkSession, folder: str) -> DataFrame:
     """Older rate table: island populations summed to divisions and hub-versus-outer, full match with cases."""
     t = Tables(spark, folder)
@@ -157,7 +174,9 @@ def report_catalog(spark: SparkSession, folder: str, out: str | None = None) ->
 
     The run key comes from the newest uploaded workbook (today's date is never
     read), so reruns over the same data land under the same key. The case
-    table is cleaned once and checkpointed; every report reads it.
+    table is cleaned once and checkpointed; every report reads it. The
+    catalogue is written last: a stopped run leaves none, so its reports are
+    never taken for a whole bundle (see ``published_reports``).
     """
     snap = worksheets.latest_snapshot(spark, folder).collect()
     run_key = snap[0]["run_key"] if snap else "register"
@@ -192,4 +211,11 @@ def report_catalog(spark: SparkSession, folder: str, out: str | None = None) ->
         c = spark.read.parquet(path).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("n_rows"))
         counts = c if counts is None else counts.unionByName(c)
     catalog = spark.createDataFrame(entries, "run_key string, report string, path string")
-    return catalog.join(counts, "report").select("run_key", "report", "path", "n_rows")
+    catalog = catalog.join(counts, "report").select("run_key", "report", "path", "n_rows")
+    return spark.read.schema(catalog.schema).parquet(write_parquet(catalog.coalesce(1), f"{root}/catalogue"))
+
+
+def published_reports(spark: SparkSession, run_root: str) -> DataFrame | None:
+    """The catalogue of the newest whole bundle under a run's folder, or None."""
+    done = committed_attempts(spark, f"{run_root}/catalogue")
+    return spark.read.parquet(done[-1]) if done else None

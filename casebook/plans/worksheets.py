@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators import quality, sheets
@@ -74,8 +74,8 @@ def header_verification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recover_register(cells: DataFrame, catalogue: DataFrame,
-                     reuse: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(raw register, sheet summary, header verification) from workbook cells and the catalogue.
+                     reuse: bool = False) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(raw register, sheet summary, header verification, expected content) from workbook cells and the catalogue.
 
     With ``reuse`` the per-sheet summary and field lists, which are bounded by
     sheets x fields, are checkpointed once so every output reads them instead
@@ -89,13 +89,13 @@ def recover_register(cells: DataFrame, catalogue: DataFrame,
     ranges = versioned.select("path", "sheet", F.col("year").alias("reg_year"), "start_row", "end_row")
     fields = sheets.catalogue_field_order(catalogue)
     raw = sheets.extract_records(cells, ranges, schema, fields)
-    return raw, summary, sheets.header_verification(summary, headers, schema)
+    return raw, summary, sheets.header_verification(summary, headers, schema), sheets.expected_content(cells, ranges, schema)
 
 
 def row_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Recovered rows against the sum of detected range sizes; fails the job on a mismatch."""
     t = Tables(spark, folder)
-    raw, summary, _ = recover_register(t.sheet_cells, t.column_catalogue)
+    raw, summary, *_ = recover_register(t.sheet_cells, t.column_catalogue)
     versioned = summary.join(sheets.schema_as_of(sheets.year_sheets(t.sheet_cells), t.column_catalogue)
                              .select("path", "sheet").distinct(), ["path", "sheet"], "left_semi")
     check = quality.row_count_check(raw, versioned.select(F.col("row_count").alias("expected")))
@@ -106,23 +106,27 @@ def row_count_check(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_register(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Recover the raw register from all workbook cells and publish it with its audits.
 
-    Writes the sheet summary and header verification as review CSVs, fails when
-    the recovered rows differ from the detected ranges before any of them is
-    published, logs entirely empty columns, missing anchors and duplicate keys, and writes the raw register as
-    a Parquet stage table partitioned by year. Returns the written table.
+    Writes the sheet summary and header verification as review CSVs, and the raw
+    register once as Parquet partitioned by year. Its rows and filled cells are
+    counted on the way and must equal those of the detected ranges; only then is
+    the table published, by an entry under ``ingest/published``. Entirely empty
+    columns, missing anchors and duplicate keys are logged for reviewers.
+    Returns the written table.
     """
     t = Tables(spark, folder)
-    raw, summary, verification = recover_register(t.sheet_cells, t.column_catalogue, reuse=True)
+    raw, summary, verification, expected = recover_register(t.sheet_cells, t.column_catalogue, reuse=True)
     root = work_root(spark, out)
     write_csv(summary, f"{root}/ingest/sheet_summary")
     write_csv(verification, f"{root}/ingest/header_verification")
-    raw = materialise(raw)
-    versions = sheets.schema_as_of(sheets.year_sheets(t.sheet_cells), t.column_catalogue).select(
-        "path", "sheet").distinct()
-    expected = summary.join(versions, ["path", "sheet"], "left_semi").select(F.col("row_count").alias("expected"))
-    quality.require_true(quality.row_count_check(raw, expected), "ok",
-                         "recovered register rows differ from the detected ranges")
-    stored = spark.read.parquet(write_parquet(raw, f"{root}/ingest/raw_register", partition_by=["reg_year"]))
+    written = Observation()
+    filled = F.size(F.array_compact(F.array(*[F.col(f"`{c}`") for c in raw.columns if c not in sheets.ROW_KEY])))
+    counted = raw.observe(written, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(filled), F.lit(0)).alias("cells"))
+    path = write_parquet(counted, f"{root}/ingest/raw_register", partition_by=["reg_year"])
+    found, wanted = written.get, expected.first().asDict()
+    if found != wanted:
+        raise quality.CheckFailed(f"recovered register holds {found}, but the detected ranges hold {wanted}")
+    write_parquet(spark.createDataFrame([(path, found["rows"])], "path string, n_rows bigint"), f"{root}/ingest/published")
+    stored = spark.read.schema(raw.schema).parquet(path)
     empty = [r["column_name"] for r in quality.empty_columns(stored).collect()]
     if empty:
         log.warning("register columns with no value at all: %s", ", ".join(empty))

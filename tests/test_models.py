@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casebook.plans import populations, reporting
+from casebook.operators import quality, sheets
+from casebook.plans import populations, reporting, worksheets
+from casebook.sources.storage import committed_attempts, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +89,32 @@ def test_report_catalog_writes_every_table(spark, tiny_dir, scratch):
     assert len(cat) == 12
     assert all(r["n_rows"] > 0 for r in cat)
     assert len({r["run_key"] for r in cat}) == 1
+    assert set(reporting.published_reports(spark, f"{scratch}/reports/{cat[0].run_key}").collect()) == set(cat)
+
+
+def test_stopped_catalog_is_not_published(spark, tiny_dir, scratch, monkeypatch):
+    written = []
+
+    def stop_after_two(df, parent, **options):
+        if len(written) == 2:
+            raise KeyboardInterrupt
+        written.append(parent)
+        return write_parquet(df, parent, **options)
+
+    monkeypatch.setattr(reporting, "write_parquet", stop_after_two)
+    with pytest.raises(KeyboardInterrupt):
+        reporting.report_catalog(spark, tiny_dir, out=scratch)
+    assert reporting.published_reports(spark, written[0].rsplit("/", 1)[0]) is None
+
+
+def test_register_with_lost_cells_is_not_published(spark, tiny_dir, scratch, monkeypatch):
+    worksheets.ingest_register(spark, tiny_dir, out=f"{scratch}/whole")
+    assert len(committed_attempts(spark, f"{scratch}/whole/ingest/published")) == 1
+    recover = sheets.extract_records
+    monkeypatch.setattr(sheets, "extract_records", lambda *args: recover(*args).withColumn("name", F.nullif("name", F.max("name").over(Window.partitionBy("path")))))
+    with pytest.raises(quality.CheckFailed):
+        worksheets.ingest_register(spark, tiny_dir, out=f"{scratch}/lost")
+    assert not committed_attempts(spark, f"{scratch}/lost/ingest/published")
 
 
 def test_clean_register_keeps_every_valid_line(spark, tiny_dir, scratch):
