@@ -8,7 +8,6 @@ between the best two languages rejects the decision.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -19,31 +18,36 @@ from pyspark.sql import functions as F
 from casebook.llm.samples import held_out, per_label_sample
 from casebook.sources.tables import read_table
 
-#: Bounds of the sample the dictionaries are made of.
+#: Bounds of the sample the dictionaries are made of: texts, and characters and pieces of a longer text.
 TEXTS_PER_LANGUAGE = 200
 CHARS_PER_SAMPLE = 1_000
+PIECES_PER_SAMPLE = 10
 #: A text is compressed in pieces of this many bytes, so that the dictionary, not the text's own past, explains it.
 PIECE_BYTES = 2_048
 #: Least relative size difference between the best two languages for an accepted decision.
 MIN_MARGIN = 0.005
 UNDETERMINED = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
-
-
 def learn_dictionaries(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE,
                        chars_per_sample: int = CHARS_PER_SAMPLE) -> dict[str, bytes]:
     """One raw-content dictionary per language of ``labelled`` (doc_id, text, lang).
 
-    The sample is bounded: ``texts_per_language`` texts of each language, at
-    most ``chars_per_sample`` characters of each. Rows without text, letters or
-    language teach nothing. Languages come back most frequent sample first.
+    The sample is bounded: ``texts_per_language`` texts of each language, and
+    about ``chars_per_sample`` characters of each, in pieces spread evenly over a
+    longer text. Rows without identifier, text, letters or language teach
+    nothing. Languages come back most frequent sample first.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    rows = (per_label_sample(usable, "lang", "doc_id", texts_per_language)
-            .select("lang", "doc_id", F.substring("text", 1, chars_per_sample).alias("text")).collect())
+    # Identifiers are sampled first, so that only the chosen texts are ever moved.
+    chosen = per_label_sample(usable.select("doc_id", "lang"), "lang", "doc_id", texts_per_language)
+    length, piece = F.char_length("text"), chars_per_sample // PIECES_PER_SAMPLE
+    spread = F.array_join(F.transform(
+        F.sequence(F.lit(0), F.lit(PIECES_PER_SAMPLE - 1)),
+        lambda i: F.substring(F.col("text"), (1 + i * (length - piece) / (PIECES_PER_SAMPLE - 1)).cast("int"), F.lit(piece))), "\n")
+    rows = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select(
+        "lang", "doc_id", F.when(length <= chars_per_sample, F.col("text")).otherwise(spread).alias("text")).collect()
     texts: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r.lang, r.doc_id is None, r.doc_id)):
+    for r in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.text)):
         texts.setdefault(r.lang, []).append(r.text)
     by_size = sorted(texts, key=lambda lang: (-len(texts[lang]), lang))
     return {lang: "\n".join(texts[lang]).lower().encode() for lang in by_size}
@@ -59,7 +63,7 @@ def classifier(dictionaries: dict[str, bytes], piece_bytes: int = PIECE_BYTES) -
         encoders.append((lang, zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)))
 
     def classify(text: str | None) -> tuple[str, float]:
-        if not encoders or not text or not LETTER.search(text):
+        if not encoders or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         data = text.lower().encode("utf-8", "replace")
         pieces = [data[i:i + piece_bytes] for i in range(0, len(data), piece_bytes)]

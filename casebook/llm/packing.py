@@ -10,6 +10,7 @@ is too long to leave a choice.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import deque
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from casebook.sources.tables import read_table
 SEQUENCE_TOKENS = 2_048
 END_OF_DOCUMENT = 1
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Names the vocabulary's special tokens, which stand for themselves wherever a text holds them.
+VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How the vocabulary's byte-pair encoding splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,16 +51,18 @@ class Encoder(dict):
     Texts with other runs of white space are encoded whole.
     """
 
-    def __init__(self, rank_path: str):
+    def __init__(self, tokenizer_dir: str):
         super().__init__()
-        with open(rank_path, "rb") as lines:
+        with open(os.path.join(tokenizer_dir, VOCABULARY_FILE), encoding="utf-8") as file:
+            special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        with open(os.path.join(tokenizer_dir, RANK_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.ranks = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         closing = [rank for token, rank in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]
-        self.ends_sentence = np.isin(np.arange(max(ranks.values()) + 2), closing)
+        self.ends_sentence = np.isin(np.arange(max([*ranks.values(), *special.values()]) + 1), closing)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.ranks.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self.ranks.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._ids(f" {word}")
@@ -162,7 +167,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE
     """
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+        encoder = Encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         first = TaskContext.get().partitionId() << 32
         key_type = pa.int64()
 

@@ -21,7 +21,7 @@ def test_language_accuracy_on_held_out_documents(spark, small_dir):
 
 def test_language_of_odd_rows(spark):
     learned = {"en": b"the cat and the dog sat on the mat with the other one " * 3, "de": b"der hund und die katze sitzen auf der matte " * 3}
-    rows = [(1, None, 1.0), (2, "", 1.0), (3, "123 !?", 1.0), (4, "The cat and the dog sat on the mat", None), (4, "der hund und die katze", 2.0)]
+    rows = [(1, None, 1.0), (2, "", 1.0), (3, "123 ½ ² ① !?", 1.0), (4, "The cat and the dog sat on the mat", None), (4, "der hund und die katze", 2.0)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, margin double")
     got = sorted((r.doc_id, r.lang_pred, r.accepted) for r in language.identify(docs, learned).collect())
     assert got == [(1, "und", False), (2, "und", False), (3, "und", False), (4, "de", True), (4, "en", True)]

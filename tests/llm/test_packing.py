@@ -14,15 +14,13 @@ from tokenizers import Tokenizer
 from casebook.llm import packing
 
 #: Made-up texts with white space, scripts and special strings that could upset the split into words.
-ODD = ["", " ", "a  b", "x \n y", "tab\t here ", "end\n", "\n\n start", "don't  stop", "été 12 34", "<|endoftext|> plain",
+ODD = ["", " ", "a  b", "x \n y", "tab\t here ", "end\n", "\n\n start", "don't  stop", "été 12 34", "<|endoftext|> plain", "a <|endoftext|><|endoftext|>b  <|endoftext|>\n",
        "a b  c", "\x1c a", "word\n\n next", "日本語 テキスト", "🙂 ok", "a " * 3000, "z" * 5000]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def check_pieces(rows, texts, tokenizer, size=packing.SEQUENCE_TOKENS):
