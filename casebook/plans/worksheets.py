@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators import quality, sheets
+from casebook.sources import workbooks
 from casebook.sources.storage import materialise, work_root, write_csv, write_parquet
 from casebook.sources.tables import Tables
 
@@ -136,6 +137,13 @@ def ingest_register(spark: SparkSession, folder: str, out: str | None = None) ->
     return stored.select(*raw.columns)
 
 
+def workbook_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every filled cell of all uploaded workbooks; files that cannot be read are listed in a review CSV."""
+    cells = materialise(workbooks.workbook_cells(Tables(spark, folder).workbook_files))
+    write_csv(cells.where("sheet is null").select("file_id", "path"), f"{work_root(spark, out)}/ingest/unreadable_files", skip_empty=True)
+    return cells.where("sheet is not null")
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest register workbook among the uploaded files, with its run key."""
     cells = Tables(spark, folder).sheet_cells
