@@ -20,6 +20,9 @@ from casebook.functions.text import column_letter, reads_as_number, strip, whole
 SHEET = ("path", "sheet")
 # Columns of the recovered register that say where a line stood.
 ROW_KEY = (*SHEET, "reg_year", "row_idx")
+# A file's name in its path, and the snapshot date in the name.
+FILE_NAME = r"([^/]*)$"
+SIX_DIGITS = r"([0-9]{6})"
 # Start-row search: rows scanned, anchor columns (number, name, sex) and accepted sex marks.
 START_SCAN_ROWS = 20
 NUMBER_COL, NAME_COL, SEX_COL = 3, 4, 5
@@ -160,6 +163,14 @@ def expected_content(cells: DataFrame, ranges: DataFrame, schema: DataFrame) ->
     return rows.crossJoin(inside.agg(F.count("cell_value").alias("cells")))
 
 
+def snapshot_date(path_col: str) -> Column:
+    """The date that the first six digits in a file's name give as ``yymmdd``, or NULL."""
+    name = F.regexp_extract(F.col(path_col), FILE_NAME, 1)
+    digits = F.regexp_extract(name, SIX_DIGITS, 1)
+    year, month, day = (F.substring(digits, start, 2).try_cast("int") for start in (1, 3, 5))
+    return F.try_make_timestamp_ntz(2000 + year, month, day, *[F.lit(0)] * 3).cast("date")
+
+
 def latest_snapshot(files: DataFrame, path_col: str = "path") -> DataFrame:
     """The file whose name carries the latest ``yymmdd`` date, with its run key.
 
@@ -168,19 +179,12 @@ def latest_snapshot(files: DataFrame, path_col: str = "path") -> DataFrame:
     name without its extension, each run of other characters than a-z and 0-9
     replaced by '_'. No competing file gives no row.
     """
-    name = F.regexp_extract(F.col(path_col), r"([^/]*)$", 1)
-    digits = F.regexp_extract(name, r"([0-9]{6})", 1)
-    snap = F.make_date(
-        F.lit(2000) + F.substring(digits, 1, 2).cast("int"), F.substring(digits, 3, 2).cast("int"),
-        F.lit(1))
-    day = F.substring(digits, 5, 2).cast("int")
-    real = snap.isNotNull() & day.between(1, 31) & (day <= F.dayofmonth(F.last_day(snap)))
-    month_ok = F.substring(digits, 3, 2).cast("int").between(1, 12)
-    snap_date = F.when(month_ok, F.when(real, F.date_add(snap, day - 1)))
+    name = F.regexp_extract(F.col(path_col), FILE_NAME, 1)
+    snap_date, competes = snapshot_date(path_col), F.regexp_extract(name, SIX_DIGITS, 1) != ""
     stem = F.regexp_replace(name, r"\.[^.]*$", "")
     run_key = F.regexp_replace(F.lower(stem), r"[^a-z0-9]+", "_")
     cands = files.select(F.col(path_col).alias("path"), snap_date.alias("snap_date"), run_key.alias("run_key"),
-                         (digits != "").alias("_competes")).filter("_competes")
+                         competes.alias("_competes")).filter("_competes")
     return cands.orderBy(F.desc_nulls_last("snap_date"), F.asc("path")).limit(1).select(
         "path", "snap_date", "run_key")
 

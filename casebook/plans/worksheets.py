@@ -14,7 +14,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.operators import quality, sheets
+from casebook.functions.text import first_digits
+from casebook.operators import changes, quality, sheets
+from casebook.operators.cleaning import with_record_ids
 from casebook.sources import workbooks
 from casebook.sources.storage import materialise, work_root, write_csv, write_parquet
 from casebook.sources.tables import Tables
@@ -144,6 +146,20 @@ def workbook_cells(spark: SparkSession, folder: str, out: str | None = None) ->
     return cells.where("sheet is not null")
 
 
+def register_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between the two latest snapshots of each site's register, field by field."""
+    t = Tables(spark, folder)
+    cells = materialise(workbooks.workbook_cells(t.workbook_files))
+    readable = t.workbook_files.select("file_id", "path").join(cells.where("sheet is null"), "file_id", "left_anti")
+    snapshots = materialise(changes.last_snapshots(readable))
+    # Several files may share a path, so each is read under its number.
+    chosen = cells.join(snapshots.select("file_id"), "file_id", "left_semi").withColumn("path", F.col("file_id").cast("string"))
+    register, *_ = recover_register(chosen.where("sheet is not null"), t.column_catalogue, reuse=True)
+    lines = with_record_ids(register.where(first_digits("tb_no").isNotNull()).withColumn("_year", F.col("reg_year").cast("string")), year="_year")
+    lines = lines.join(snapshots, F.col("path") == F.col("file_id").cast("string"))
+    return changes.line_changes(lines, [c for c in register.columns if c not in sheets.ROW_KEY])
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest register workbook among the uploaded files, with its run key."""
     cells = Tables(spark, folder).sheet_cells
