@@ -7,6 +7,8 @@ never depend on how rows are partitioned.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from casebook.functions.text import strip
 # Spreadsheet day zero and the serial threshold above which a number is a date.
 SERIAL_EPOCH = "1899-12-30"
 SERIAL_MIN = 30000
-# Largest serial worth decoding; every later serial falls past the plausible years anyway.
-SERIAL_MAX = 200000
 # Text that is a spreadsheet serial: digits with an optional fraction.
 SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 
@@ -46,7 +46,8 @@ def _field(parts: Column, i: int) -> Column:
 
 def _serial_date(t: Column, min_year: int, max_year: int) -> Column:
     serial = F.floor(t.try_cast("double"))
-    d = F.when((serial > SERIAL_MIN) & (serial <= SERIAL_MAX), F.date_add(F.lit(SERIAL_EPOCH).cast("date"),
+    latest = (dt.date(max_year, 12, 31) - dt.date.fromisoformat(SERIAL_EPOCH)).days
+    d = F.when((serial > SERIAL_MIN) & (serial <= latest), F.date_add(F.lit(SERIAL_EPOCH).cast("date"),
                                                                            serial.cast("int")))
     return F.when(F.year(d).between(min_year, max_year), d)
 

@@ -25,17 +25,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 # Tables whose rows get per-row cleaning work (regular expressions, date parsing).
 ROW_WORK_TABLES = ("case_register", "sheet_cells")
+# A table read in fewer splits than this is small, whatever the cluster: at Spark's usual split size about 1 GB.
+SMALL_SPLITS = 8
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer splits than the cluster has cores over all of them.
+    """Spread a small table over the cluster's cores.
 
-    A large table already arrives in many splits and is returned unchanged; a
-    small one stored in a few row groups would otherwise run its per-row work
-    on a few cores. Filters and column pruning still reach the scan.
+    Stored in a few row groups, it would otherwise run its per-row work on a few
+    cores. Any other table is returned unchanged, also on a cluster with more
+    cores than the table has splits. Filters and column pruning still reach the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SPLITS):
         return df.repartition(cores)
     return df
 
