@@ -1,28 +1,39 @@
 """Delete passages that already stand earlier in the corpus.
 
 A passage is repeated when so many words in a row also stand at an earlier
-place, wherever lines or sentences begin. Every such window of words is looked
-up by itself, so the parts of a passage may have their first places in
-different texts.
-
-To look up few windows, each is first represented by the smallest hash of the
-shorter word sequences in it. Equal windows have equal smallest hashes, and
-neighbouring windows mostly share theirs. Only windows whose smallest hash
-occurs again are compared as a whole.
+place, wherever lines or sentences begin. Such a window of words is found by
+winnowing: it is represented by the smallest hash of the shorter word sequences
+in it. Equal windows have equal smallest hashes, and neighbouring windows mostly
+share theirs, so a text becomes a short list of spans, runs of windows with the
+same representative.
+
+Inside a copied passage whole spans agree and are settled by one comparison
+with their first place. Only where a passage begins or ends do spans share the
+representative and yet differ; there the match is extended window by window.
+Each window is looked up by itself, so the parts of a passage may have their
+first places in different texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.sources.storage import materialise
+from casebook.llm.near_duplicates import WordHashes
+from casebook.sources.storage import work_root, write_parquet
 from casebook.sources.tables import read_table
 
 #: Shortest passage, in words, that is deleted.
 MIN_WORDS = 30
+#: Words in the sequences of which the smallest hash represents a window.
+SEQUENCE_WORDS = 8
+
+_FACTOR = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def split_words(text: Column) -> Column:
@@ -30,55 +41,132 @@ def split_words(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), r"(?<=\s)(?=\S)")
 
 
-def _over(rows: DataFrame, name: str, words: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """``rows`` with the array ``name`` of values at each place turned into values over that many places from there on."""
-    width = 1
-    while width < words:
-        step = min(width, words - width)
-        left = F.greatest(F.size(name) - step, F.lit(0))
-        rows = rows.withColumn(name, F.zip_with(F.slice(name, F.lit(1), left), F.slice(name, F.lit(step + 1), left), combine))
-        width += step
-    return rows
-
-
-def _sequences(docs: DataFrame, words: int) -> DataFrame:
-    """``docs`` with ``hashes`` of so many words from each word on, in place of text."""
-    text = F.rtrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r"))
-    hashed = docs.withColumn("hashes", F.transform(F.split(text, r"\s+"), lambda word: F.xxhash64(word))).drop("text")
-    return _over(hashed, "hashes", words, lambda a, b: F.xxhash64(a, b))
+def _powers(factor: int, n: int) -> np.ndarray:
+    steps = np.full(n, factor, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+class RunHashes:
+    """Hashes of runs of words of any length, from sums of word hashes weighted by place (modulo 2^64)."""
+
+    def __init__(self) -> None:
+        self.words = WordHashes()
+        self.powers = self.inverses = np.ones(1, dtype=np.uint64)
+
+    def read(self, text: bytes | None) -> int:
+        """Take up a text; returns its number of words."""
+        words = (text or b"").split()
+        if len(words) >= len(self.powers):
+            self.powers, self.inverses = (_powers(factor, 2 * len(words) + 1) for factor in (_FACTOR, pow(_FACTOR, -1, 2 ** 64)))
+        values = np.fromiter(map(self.words.__getitem__, words), dtype=np.uint64, count=len(words))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self.powers[:len(words)], dtype=np.uint64)])
+        return len(words)
+
+    def runs(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Hashes of the words from each start up to, not including, each stop."""
+        value = (self.sums[stop] - self.sums[start]) * self.inverses[start]
+        value = (value ^ value >> np.uint64(32)) * _MIX
+        return value ^ value >> np.uint64(29)
+
+
+def winnow(hashes: RunHashes, n_words: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """Spans of the text that ``hashes`` holds: representative, hash of all words, first window, window after the last."""
+    short = min(SEQUENCE_WORDS, min_words)
+    width, at = min_words - short + 1, np.arange(n_words - short + 1)
+    sequences = hashes.runs(at, at + short)
+    least, covered = sequences, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    # A representative that enters again begins a span of its own, so no window stands twice within one span.
+    begins = least == sequences[width - 1:]
+    begins[0] = True
+    begins[1:] |= least[1:] != least[:-1]
+    start = np.flatnonzero(begins)
+    stop = np.append(start[1:], len(least))
+    return least[start], hashes.runs(start, stop + min_words - 1), start, stop
+
+
+def _rows(ids: pa.Array, owners: list[int], counts: list[int], columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    owner = np.repeat(np.array(owners, dtype=np.int64), counts)
+    values = [np.concatenate(c).view(np.int64) if c else np.empty(0, np.int64) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), *map(pa.array, values)], names=["doc_id", *columns])
+
+
+def span_finder(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The spans of every text (doc_id, text as bytes)."""
+        hashes = RunHashes()
+        for batch in batches:
+            owners, counts, columns = [], [], {"least": [], "whole": [], "start": [], "stop": []}
+            for i, text in enumerate(batch.column(1)):
+                n_words = hashes.read(text.as_py())
+                if n_words >= min_words:
+                    spans = winnow(hashes, n_words, min_words)
+                    owners.append(i)
+                    counts.append(len(spans[0]))
+                    for column, values in zip(columns.values(), spans, strict=True):
+                        column.append(values)
+            yield _rows(batch.column(0), owners, counts, columns)
+
+    return find
+
+
+def window_lister(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hash and place of every window in the listed spans of each text (doc_id, text as bytes, starts, stops)."""
+        hashes = RunHashes()
+        for batch in batches:
+            owners, counts, columns = [], [], {"window": [], "start": []}
+            for i, (text, starts, stops) in enumerate(zip(*batch.columns[1:], strict=True)):
+                last = hashes.read(text.as_py()) - min_words
+                at = np.concatenate([np.arange(a, min(b, last + 1)) for a, b in zip(starts.as_py(), stops.as_py(), strict=True)])
+                owners.append(i)
+                counts.append(len(at))
+                columns["window"].append(hashes.runs(at, at + min_words))
+                columns["start"].append(at)
+            yield _rows(batch.column(0), owners, counts, columns)
+
+    return windows
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that Spark knows its size when it picks a join."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_parquet(df, f"{work_root(spark)}/repeated_lines/{name}"))
+
+
+def _later(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The ``rows`` whose key also stands at an earlier place."""
+    place = F.struct("doc_id", "start")
+    first = rows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return rows.join(first, key).where(place > F.col("first"))
 
 
 def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """doc_id and ``starts``, the sorted places (from 0) of windows of ``min_words`` words that stand earlier.
+    """doc_id, start and stop: windows of ``min_words`` words that begin from start up to before stop (places from 0) stand earlier.
 
     Earlier means in a document of smaller doc_id, or above in the same one.
-    Documents without such windows are left out.
+    Documents without such windows are left out; ranges do not overlap unless a
+    doc_id is repeated.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    short = (min_words + 1) // 2
-    rows = _over(_sequences(docs, short).withColumn("least", F.col("hashes")), "least", min_words - short + 1, lambda a, b: F.least(a, b))
-    # A smallest hash counts once for each place it stands at: where it becomes the smallest, and where it enters again.
-    begins = lambda value, at: ~value.eqNullSafe(F.get("least", at - 1)) | (value == F.get("hashes", at + min_words - short))
-    rows = rows.select("doc_id", "least", F.array_compact(F.transform("least", lambda v, at: F.when(begins(v, at), at))).alias("starts"))
-    rows = materialise(rows.select("doc_id", "starts", F.transform("starts", lambda at: F.get("least", at)).alias("least")))
-    # Outer generators, as Spark would add a filter to inner ones that works out the array again.
-    spans = rows.select("doc_id", F.inline_outer(F.transform("starts", lambda at, i: F.struct(
-        F.get("least", i).alias("least"), at.alias("from"), F.get("starts", i + 1).alias("next"))))).where("least is not null")
+    docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    spans = _stored(docs.mapInArrow(
+        span_finder(min_words), f"doc_id {id_type}, least bigint, whole bigint, start bigint, stop bigint"), "spans")
     shared = spans.groupBy("least").agg(F.count("*").alias("n")).where("n > 1").select("least")
-    spans = spans.join(shared, "least").groupBy("doc_id").agg(F.collect_list(F.struct("from", "next")).alias("spans"))
-
-    rows = _sequences(docs.join(spans, "doc_id"), short)
-    last = F.size("hashes") - (min_words - short)
-    rows = rows.select("doc_id", "hashes", F.flatten(F.transform("spans", lambda s: F.sequence(
-        s["from"], F.coalesce(s["next"], last) - 1))).alias("at"))
-    rows = materialise(rows.select("doc_id", "at", F.transform("at", lambda at: F.xxhash64(
-        F.get("hashes", at), F.get("hashes", at + min_words - short))).alias("window")))
-    windows = rows.select("doc_id", F.inline_outer(F.transform("at", lambda at, i: F.struct(
-        F.get("window", i).alias("window"), at.alias("at"))))).where("window is not null")
-    place = F.struct("doc_id", "at")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
-    return (windows.join(first, "window").where(place > F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("starts")))
+    spans = _stored(spans.join(shared, "least"), "shared_spans")
+    whole = _later(spans, ["least", "whole"]).select("doc_id", "start", "stop")
+
+    # Spans that share a representative and differ: the first place of each is enough to compare their windows.
+    firsts = spans.groupBy("least", "whole").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"))
+    differ = spans.groupBy("least").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high").select("least")
+    edges = firsts.join(differ, "least").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    edges = _stored(edges.select("doc_id", "spans.start", "spans.stop"), "edges")
+    windows = _stored(docs.join(edges, "doc_id").select("doc_id", "text", "start", "stop").mapInArrow(
+        window_lister(min_words), f"doc_id {id_type}, window bigint, start bigint"), "windows")
+    return whole.union(_later(windows, ["window"]).select("doc_id", "start", F.col("start") + 1))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -89,13 +177,17 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     NULL doc_id are left as they are. Rows that share a doc_id are treated as
     one place, and cut alike. A column n_removed is replaced.
     """
-    found = repeated_windows(docs, min_words)
+    runs = repeated_windows(docs, min_words).select(
+        F.col("doc_id").alias("of"), F.col("start").cast("int").alias("from"), (F.col("stop") + min_words - 1).cast("int").alias("to"))
     # Windows that overlap or touch form one cut, from the first one's start to the last one's end.
-    apart = lambda a, b: F.coalesce(b - a > min_words, F.lit(True))
-    cuts = found.select(
-        F.col("doc_id").alias("of"),
-        F.filter("starts", lambda at, i: apart(F.get("starts", i - 1), at)).alias("from"),
-        F.transform(F.filter("starts", lambda at, i: apart(at, F.get("starts", i + 1))), lambda at: at + min_words).alias("to"))
+    above = Window.partitionBy("of").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("from") > F.max("to").over(above), F.lit(True))
+    so_far = Window.partitionBy("of").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, 0)
+    runs = runs.withColumn("apart", apart.cast("int")).withColumn("cut", F.sum("apart").over(so_far))
+    cuts = runs.groupBy("of", "cut").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    cuts = cuts.groupBy("of").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("cuts"))
+    cuts = _stored(cuts.select("of", "cuts.from", "cuts.to"), "cuts")
+
     kept = [c for c in docs.columns if c != "n_removed"]
     joined = docs.select(F.struct(*kept).alias("row")).join(cuts, F.col("row.doc_id") == F.col("of"), "left")
     joined = joined.withColumn("words", F.when(F.col("of").isNotNull(), split_words(F.col("row.text"))))

@@ -66,6 +66,25 @@ def test_repeated_passage_inside_sentences(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Another\ngoes on.", 51), 3: ("same ", 79), 4: ("", 70), 5: (rows[4][1], 0)}
 
 
+def test_repeated_passages_equal_a_word_by_word_search(spark):
+    rng, n = random.Random(60), 12
+    pool = [rng.choices(WORDS, k=rng.randint(5, 70)) for _ in range(12)]
+    texts = [[word for _ in range(rng.randint(0, 9)) for word in rng.choice([*pool, ["same"] * 9, rng.choices(WORDS, k=20)])] for _ in range(80)]
+    texts += [texts[3], texts[5] * 3, pool[0] * 400]
+    seen, want = set(), {}
+    for doc_id, words in enumerate(texts):
+        cut = set()
+        for at in range(len(words) - n + 1):
+            window = tuple(words[at:at + n])
+            if window in seen:
+                cut.update(range(at, at + n))
+            seen.add(window)
+        want[doc_id] = ([word for at, word in enumerate(words) if at not in cut], len(cut))
+    docs = spark.createDataFrame([(i, " ".join(words), "x") for i, words in enumerate(texts)], DOCS).repartition(3)
+    got = {r.doc_id: (r.text.split(), r.n_removed) for r in repeated_lines.drop_repeated_lines(docs, n).collect()}
+    assert got == want
+
+
 def test_benchmark_passages(spark):
     item = prose(8, 5)
     changed = item.split()
