@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.llm.near_duplicates import WordHashes
 from casebook.sources.storage import work_root, write_parquet
 from casebook.sources.tables import read_table
 
@@ -41,6 +40,17 @@ def split_words(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), r"(?<=\s)(?=\S)")
 
 
+#: Bytes of a text that are hashed at once; a block ends at a space.
+BLOCK_BYTES = 1 << 20
+_BYTE_VALUES = np.random.default_rng(30_317).integers(0, 2 ** 64, size=256, dtype=np.uint64)
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(32)) * _MIX
+    return values ^ values >> np.uint64(29)
+
+
 def _powers(factor: int, n: int) -> np.ndarray:
     steps = np.full(n, factor, dtype=np.uint64)
     steps[0] = 1
@@ -48,26 +58,46 @@ def _powers(factor: int, n: int) -> np.ndarray:
 
 
 class RunHashes:
-    """Hashes of runs of words of any length, from sums of word hashes weighted by place (modulo 2^64)."""
+    """Hashes of runs of words of any length.
+
+    A run's hash comes from the sums of its word hashes weighted by place
+    (modulo 2^64), and a word's hash in the same way from its bytes.
+    """
 
     def __init__(self) -> None:
-        self.words = WordHashes()
         self.powers = self.inverses = np.ones(1, dtype=np.uint64)
 
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        if len(values) >= len(self.powers):
+            self.powers, self.inverses = (_powers(factor, 2 * len(values) + 1) for factor in (_FACTOR, pow(_FACTOR, -1, 2 ** 64)))
+        sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * self.powers[:len(values)], out=sums[1:])
+        return sums
+
+    def _words(self, text: bytes) -> np.ndarray:
+        """Hashes of the words, parted by ASCII white space."""
+        codes = np.frombuffer(text, dtype=np.uint8)
+        inside = np.zeros(len(codes) + 2, dtype=bool)
+        np.logical_not(_IS_SPACE[codes], out=inside[1:-1])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        start, stop = edges[::2], edges[1::2]
+        sums = self._sums(_BYTE_VALUES[codes])
+        return _mixed((sums[stop] - sums[start]) * self.inverses[start])
+
     def read(self, text: bytes | None) -> int:
         """Take up a text; returns its number of words."""
-        words = (text or b"").split()
-        if len(words) >= len(self.powers):
-            self.powers, self.inverses = (_powers(factor, 2 * len(words) + 1) for factor in (_FACTOR, pow(_FACTOR, -1, 2 ** 64)))
-        values = np.fromiter(map(self.words.__getitem__, words), dtype=np.uint64, count=len(words))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self.powers[:len(words)], dtype=np.uint64)])
-        return len(words)
+        text, at, words = text or b"", 0, []
+        while at < len(text):
+            end = text.find(b" ", at + BLOCK_BYTES)
+            end = len(text) if end < 0 else end
+            words.append(self._words(text[at:end]))
+            at = end
+        self.sums = self._sums(np.concatenate(words) if words else np.empty(0, dtype=np.uint64))
+        return len(self.sums) - 1
 
     def runs(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Hashes of the words from each start up to, not including, each stop."""
-        value = (self.sums[stop] - self.sums[start]) * self.inverses[start]
-        value = (value ^ value >> np.uint64(32)) * _MIX
-        return value ^ value >> np.uint64(29)
+        return _mixed((self.sums[stop] - self.sums[start]) * self.inverses[start])
 
 
 def winnow(hashes: RunHashes, n_words: int, min_words: int) -> tuple[np.ndarray, ...]:
