@@ -59,9 +59,13 @@ def blocks(halves: list[Column]) -> Column:
 
 
 def _similarity(item: Column, window: Column) -> Column:
-    """Shared weight over united weight, every shingle weighing as often as it occurs."""
-    common = F.size(F.filter(item, lambda h: F.array_contains(window, h)))
-    return common / (F.size(item) + F.size(F.filter(window, lambda h: ~F.array_contains(item, h))))
+    """Shared weight over united weight: a shingle weighs as often as it occurs, and is shared as often as it occurs in both."""
+    times = lambda shingles, h: F.size(F.filter(shingles, lambda other: other == h))
+    both = F.array_intersect(item, window)
+    without_repeats = lambda shingles: F.size(F.array_distinct(shingles)) == F.size(shingles)
+    common = F.when(without_repeats(item) | without_repeats(window), F.size(both)).otherwise(
+        F.aggregate(both, F.lit(0), lambda n, h: n + F.least(times(item, h), times(window, h))))
+    return common / (F.size(item) + F.size(window) - common)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -100,6 +100,13 @@ def test_benchmark_passages(spark):
     assert decontamination.find_passages(docs.limit(0), items).count() == 0
 
 
+def test_repeated_shingles_of_an_item_must_recur_as_often(spark):
+    items = spark.createDataFrame([(1, "ha " * 44 + "end")], "item_id int, text string")
+    rows = [(1, "ha " * 36 + "and then nine other words come after that laughter", "x"), (2, f"so {'ha ' * 44}end", "x")]
+    got = decontamination.find_passages(spark.createDataFrame(rows, DOCS), items).collect()
+    assert [(r.doc_id, r.similarity) for r in got] == [(2, 1.0)]
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     docs = spark.range(10_003).selectExpr("if(id < 3000, null, id) as doc_id", "id as other", "'x' as shard")
     got = sharding.assign_shards(docs, ["doc_id", "other"], 8).collect()
