@@ -30,20 +30,20 @@ from casebook.sources.tables import read_table
 MIN_WORDS = 30
 #: Words in the sequences of which the smallest hash represents a window.
 SEQUENCE_WORDS = 8
+#: Bytes of a text that are hashed at once; a block ends at a space.
+BLOCK_BYTES = 1 << 20
+_BYTE_VALUES = np.random.default_rng(30_317).integers(0, 2 ** 64, size=256, dtype=np.uint64)
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 _FACTOR = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def split_words(text: Column) -> Column:
-    """The words of a text with the white space after them: joined, they give the text back."""
-    return F.split(F.coalesce(text, F.lit("")), r"(?<=\s)(?=\S)")
-
-
-#: Bytes of a text that are hashed at once; a block ends at a space.
-BLOCK_BYTES = 1 << 20
-_BYTE_VALUES = np.random.default_rng(30_317).integers(0, 2 ** 64, size=256, dtype=np.uint64)
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
+    """The words of a text with the white space after them, the first also with what stands before it: joined, they give the text back."""
+    parts = F.split(F.coalesce(text, F.lit("")), r"(?<=\s)(?=\S)")
+    first = F.array(F.array_join(F.slice(parts, 1, 2), ""))
+    return F.when(text.rlike(r"^\s"), F.concat(first, F.slice(parts, F.lit(3), F.size(parts)))).otherwise(parts)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

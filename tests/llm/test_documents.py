@@ -80,7 +80,7 @@ def test_repeated_passages_equal_a_word_by_word_search(spark):
                 cut.update(range(at, at + n))
             seen.add(window)
         want[doc_id] = ([word for at, word in enumerate(words) if at not in cut], len(cut))
-    docs = spark.createDataFrame([(i, " ".join(words), "x") for i, words in enumerate(texts)], DOCS).repartition(3)
+    docs = spark.createDataFrame([(i, "\n " * (i % 2) + " ".join(words), "x") for i, words in enumerate(texts)], DOCS).repartition(3)
     got = {r.doc_id: (r.text.split(), r.n_removed) for r in repeated_lines.drop_repeated_lines(docs, n).collect()}
     assert got == want
 
