@@ -1,5 +1,9 @@
 """The register's wide rows: packed on their way through the cleaning steps."""
 
+from pyspark.sql import functions as F
+
+from casebook.functions.text import WHITESPACE, strip
+from casebook.operators import quality
 from casebook.plans.register import clean_register
 from casebook.sources.tables import Tables
 
@@ -15,3 +19,19 @@ def test_joins_hand_on_few_columns(spark, tiny_dir):
     widths = join_widths(df._jdf.queryExecution().optimizedPlan())
     assert len(df.columns) > 100 and len(widths) > 10
     assert max(widths) < 40
+
+
+def test_trimming_removes_every_kind_of_white_space(spark):
+    chars = spark.createDataFrame([(chr(i),) for i in range(1, 0x3100)], "c string")
+    differs = (strip("c") == "") != F.col("c").rlike(f"^{WHITESPACE}$")
+    assert chars.where(differs).count() == 0
+    assert chars.where(strip("c") == "").count() == 25
+    assert spark.createDataFrame([("\u3000\t a\u00a0b \n\n",)], "c string").select(strip("c")).first()[0] == "a\u00a0b"
+
+
+def test_rules_are_checked_in_compiled_code(spark):
+    df = spark.createDataFrame([(1, "1_0001", "x", " 12 ", None), (2, "1_0002", "y", " ", None), (3, "1_0003", "z", "3", 3)],
+                               "src_row long, tb_id string, name string, age string, age_clean int")
+    log = quality.error_log(df, [(7, "age", "age_clean", "Age could not be read")])
+    assert "lambda" not in log._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in log.collect()] == [(1, 7, "1_0001", "x", "age", " 12 ", None, "Age could not be read")]
