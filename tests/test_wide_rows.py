@@ -1,10 +1,13 @@
-"""The register's wide rows: packed on their way through the cleaning steps."""
+"""The register's wide rows: packed on their way through the cleaning steps, balanced before they are written."""
+
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from casebook.functions.text import WHITESPACE, strip
 from casebook.operators import quality
 from casebook.plans.register import clean_register
+from casebook.sources.storage import write_parquet
 from casebook.sources.tables import Tables
 
 
@@ -15,7 +18,7 @@ def join_widths(plan) -> list[int]:
 
 
 def test_joins_hand_on_few_columns(spark, tiny_dir):
-    df = clean_register(Tables(spark, tiny_dir))
+    df = clean_register(Tables(spark, tiny_dir), packed=True)
     widths = join_widths(df._jdf.queryExecution().optimizedPlan())
     assert len(df.columns) > 100 and len(widths) > 10
     assert max(widths) < 40
@@ -35,3 +38,10 @@ def test_rules_are_checked_in_compiled_code(spark):
     log = quality.error_log(df, [(7, "age", "age_clean", "Age could not be read")])
     assert "lambda" not in log._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in log.collect()] == [(1, 7, "1_0001", "x", "age", " 12 ", None, "Age could not be read")]
+
+
+def test_partitioned_tables_are_balanced_before_they_are_written(spark, scratch):
+    df = spark.range(0, 1000, 1, 16).select("id", (F.col("id") % 2).alias("year"))
+    path = write_parquet(df, f"{scratch}/table", partition_by=["year"])
+    assert len(list(Path(path).glob("year=*/*.parquet"))) == 2
+    assert spark.read.parquet(path).count() == 1000
