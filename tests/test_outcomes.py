@@ -48,6 +48,17 @@ def test_patients_equal_comparison_of_all_lines(spark):
     assert patients.group_patients(df.limit(0)).count() == 0
 
 
+def test_similar_names_meet_under_few_keys(spark):
+    # Names made up for the test. However long a name is, it is looked up under six keys.
+    names = ["abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxy", "abcdefghiiklmnopqrstuvwxyz", "xbcdefghijklmnopqrstuvwxyz"]
+    profiles = spark.createDataFrame([(i, name, "male", 1950) for i, name in enumerate(names)], "id long, name string, sex string, born long")
+    keys = {}
+    for row in patients._meeting_keys(profiles).collect():
+        keys.setdefault(row.id, []).append(row.key)
+    assert [len(keys[i]) for i in range(4)] == [6] * 4
+    assert all(set(keys[0]) & set(keys[i]) for i in (1, 2, 3))
+
+
 def test_odds_ratio_of_one_variable(spark):
     # 30 of 40 and 10 of 30 succeed; at the third level all do, so it has no estimate.
     cases = [("a", "cured")] * 30 + [("a", None)] * 10 + [("b", "completed")] * 10 + [("b", "died")] * 20 + [(None, "cured")] * 5
