@@ -77,3 +77,8 @@ def test_stream_upsert_notices_replaced_files(spark, tiny_dir, scratch):
     check(register, 0)
     put("a", register.where("src_row % 4 = 0"))
     check(register.where("src_row % 4 <> 2"), 1)
+
+
+def test_subtotal_reads_only_what_it_counts(spark, tiny_dir):
+    read = " ".join(reporting.composite_level(spark, tiny_dir).inputFiles())
+    assert "case_register" in read and "site_codes" not in read
