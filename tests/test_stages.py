@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from casebook.plans import reporting
 from casebook.sources.snapshots import snapshot_register
 from casebook.sources.storage import committed_attempts, new_attempt
 from casebook.streaming.upsert import gather_changes, latest_changes, latest_per_identity, register_upsert_stream
@@ -82,3 +83,8 @@ def test_stream_upsert_notices_replaced_files(spark, tiny_dir, scratch):
 def test_subtotal_reads_only_what_it_counts(spark, tiny_dir):
     read = " ".join(reporting.composite_level(spark, tiny_dir).inputFiles())
     assert "case_register" in read and "site_codes" not in read
+
+
+def test_report_cases_are_stored_by_column(spark, tiny_dir, scratch):
+    cases = reporting.report_cases(spark, tiny_dir, scratch)
+    assert cases.inputFiles() and all(f.endswith(".parquet") and scratch in f for f in cases.inputFiles())
