@@ -8,8 +8,11 @@ common key. One bit of every hash makes a short sketch, whose Hamming distance
 rules out most candidates. What remains is confirmed on the full sets.
 
 Large groups of similar texts are not expanded into all pairs. A first pass
-links every set to its nearest neighbour under each key. A second pass compares
-only sets that share a key but are not connected yet, so no connection is lost.
+links every set to its nearest neighbour under each key. Sets that share a key
+but are not connected yet are then linked to the most central set that holds one
+of their rarest shingles. What is still apart is compared pair by pair, but only
+where two sets share one of their rarest shingles and enough shingles remain
+after it, which holds for all similar sets, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from casebook.operators.graphs import connected_components
 from casebook.sources.storage import materialise
@@ -137,11 +140,11 @@ def summariser(chunks: int) -> Callable[..., Column]:
     return summarise
 
 
-@F.arrow_udf(BinaryType())
+@F.arrow_udf(ArrayType(LongType()))
 def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hashes = WordHashes()
     for texts in batches:
-        yield pa.array([shingle_set(text.as_py(), hashes).tobytes() for text in texts], pa.binary())
+        yield pa.array([shingle_set(text.as_py(), hashes).view(np.int64) for text in texts], pa.list_(pa.int64()))
 
 
 def similarity_test(percent: int) -> Callable[..., Column]:
@@ -150,8 +153,7 @@ def similarity_test(percent: int) -> Callable[..., Column]:
         """Whether two full shingle sets reach the similarity."""
         found = []
         for a, b in zip(first, second, strict=True):
-            a, b = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (a, b))
-            both = np.concatenate([a, b])
+            both = np.concatenate([a.values.to_numpy(), b.values.to_numpy()])
             both.sort()
             common = int(np.count_nonzero(both[1:] == both[:-1]))
             found.append(100 * common >= percent * (len(both) - common))
@@ -182,17 +184,28 @@ def neighbour_search(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return nearest_neighbours
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents whose full shingle sets are similar."""
-    pairs = materialise(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", shingles_of("text").alias("shingles"))
-    sets = materialise(sets.dropDuplicates(["doc_id"]))
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full shingle sets are similar."""
+    first, second = (sets.select(F.col("node").alias(end), F.col("shingles").alias(name)) for end, name in (("a", "first"), ("b", "second")))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return pairs.join(first, "a").join(second, "b").where(similarity_test(percent)("first", "second")).select("a", "b")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """node, shingle and ``remaining`` for the rarest shingles of each of ``sets``, as many as it takes for similar sets to share one.
+
+    All sets are read in one order, from the rarest shingle to the most common
+    one, and remaining counts a shingle and those after it in its set. Two sets
+    have no more in common than remain, in either, from the first shingle they
+    share. Shingles of a single set can't be shared and are only left uncounted.
+    """
+    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = held.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
+    order = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
+    return held.withColumn("remaining", F.row_number().over(order)).where(100 * F.col("remaining") >= percent * F.col("size")).select(
+        "node", "shingle", "remaining")
+
+
 def _distance(words: int) -> Column:
     return sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(words)), F.lit(0))
 
@@ -216,22 +229,34 @@ def group_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     indexed = nodes.select(F.explode("keys").alias("key"), *words, "node", "size")
     shared = indexed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     indexed = materialise(indexed.join(shared, "key", "left_semi"))
+    sets = docs.join(indexed.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = sets.select(F.col("doc_id").cast("long").alias("node"), shingles_of("text").alias("shingles"))
+    sets = materialise(sets.dropDuplicates(["node"]))
 
     order = ["key", *(f"s{i}" for i in range(len(words))), "node"]
     nearest = (indexed.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
                .mapInArrow(neighbour_search(most), "a bigint, b bigint"))
-    links = materialise(_confirmed(nearest, docs, percent))
-    groups = connected_components(links)
+    groups = connected_components(_confirmed(nearest, sets, percent))
 
     # What shares a key but is not connected yet: under most keys there is nothing left to compare.
     placed = indexed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    placed = materialise(placed.join(mixed, "key", "left_semi"))
-    apart = placed.alias("x").join(
-        placed.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")) & (_distance(len(words)) <= most))
-    more = materialise(_confirmed(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), docs, percent))
-    groups = connected_components(links.union(more))
+    placed = placed.join(mixed, "key", "left_semi").select("node", "size", *order[1:-1]).distinct()
+    rare = materialise(placed.join(_rare_shingles(sets.join(placed, "node", "left_semi"), percent), "node"))
+    # The set with the fewest rare shingles is the likeliest to be similar to all others that hold a shingle.
+    centres = rare.groupBy("shingle").agg(F.max_by("node", F.struct(F.col("remaining") / F.col("size"), "node")).alias("b"))
+    central = rare.select("shingle", F.col("node").alias("a")).join(centres, "shingle").where("a <> b").select("a", "b")
+    groups = connected_components(_confirmed(central, sets, percent).union(groups))
+
+    rare = rare.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+    rare = rare.join(mixed, "shingle", "left_semi")
+    apart = rare.alias("x").join(
+        rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
+        & ((100 + percent) * F.least("x.remaining", "y.remaining") >= percent * (F.col("x.size") + F.col("y.size")))
+        & (_distance(len(words)) <= most))
+    more = _confirmed(apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent)
+    groups = connected_components(more.union(groups))
 
     named = nodes.select(*fingerprint, "node").join(groups, "node", "left").select(
         *fingerprint, F.coalesce("component", "node").alias("component"))

@@ -39,6 +39,29 @@ def test_near_duplicates_at_another_similarity(spark):
     assert (near_duplicates.chunks_for(85), near_duplicates.distance_for(85)) == (6, 38)
 
 
+def test_many_edited_copies_are_grouped_without_comparing_all_pairs(spark, monkeypatch):
+    rng, base = random.Random(70), prose(71, 16).split()
+    texts = []
+    for _ in range(250):
+        words = base.copy()
+        for at in rng.sample(range(len(base)), rng.randint(1, 5)):
+            words[at] = rng.choice(WORDS)
+        texts.append(words)
+    sets = [{tuple(w.lower() for w in words[i:i + 5]) for i in range(len(words) - 4)} for words in texts]
+    want = list(range(len(texts)))
+    for b, second in enumerate(sets):
+        for a, first in enumerate(sets[:b]):
+            if want[a] != want[b] and 100 * len(first & second) >= 85 * len(first | second):
+                low, high = sorted([want[a], want[b]])
+                want = [low if c == high else c for c in want]
+    compared, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *more: compared.append(pairs.distinct().count()) or confirmed(pairs, *more))
+    docs = spark.createDataFrame([(i, " ".join(words), "x") for i, words in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert got == dict(enumerate(want)) and len(set(want)) > 50
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_repeated_lines(spark):
     passage = prose(3, 7)
     rows = [(1, f"{prose(4, 3)} {passage}", "x"), (2, f"{prose(5, 3)} {passage} {prose(6, 2)}", "x"), (3, None, "x"), (4, "", "x"),
