@@ -1,11 +1,12 @@
 """Delete passages that already stand earlier in the corpus.
 
 A passage is repeated when so many words in a row also stand at an earlier
-place, wherever lines or sentences begin. Such a window of words is found by
-winnowing: it is represented by the smallest hash of the shorter word sequences
-in it. Equal windows have equal smallest hashes, and neighbouring windows mostly
-share theirs, so a text becomes a short list of spans, runs of windows with the
-same representative.
+place, wherever lines or sentences begin. To find such windows of words, some
+words are marked by their hash, so equal windows are marked alike. A window is
+represented by the short word sequence at its first mark. Neighbouring windows
+mostly share that mark, so a text becomes a short list of spans, runs of windows
+with the same representative. The few windows without a mark stand for
+themselves.
 
 Inside a copied passage whole spans agree and are settled by one comparison
 with their first place. Only where a passage begins or ends do spans share the
@@ -16,10 +17,6 @@ first places in different texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,15 +25,9 @@ from casebook.sources.tables import read_table
 
 #: Shortest passage, in words, that is deleted.
 MIN_WORDS = 30
-#: Words in the sequences of which the smallest hash represents a window.
+#: Words in the sequence that represents a window.
 SEQUENCE_WORDS = 8
-#: Bytes of a text that are hashed at once; a block ends at a space.
-BLOCK_BYTES = 1 << 20
-_BYTE_VALUES = np.random.default_rng(30_317).integers(0, 2 ** 64, size=256, dtype=np.uint64)
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
-
-_FACTOR = 0x9E3779B97F4A7C15
-_MIX = np.uint64(0xD6E8FEB86659FD93)
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def split_words(text: Column) -> Column:
@@ -46,119 +37,47 @@ def split_words(text: Column) -> Column:
     return F.when(text.rlike(r"^\s"), F.concat(first, F.slice(parts, F.lit(3), F.size(parts)))).otherwise(parts)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(32)) * _MIX
-    return values ^ values >> np.uint64(29)
-
+def _word_hashes(text: Column) -> Column:
+    """A hash of every word of a text, parted by ASCII white space."""
+    return F.transform(F.split(F.trim(text, F.lit(WHITE_SPACE)), r"\s+"), lambda word: F.xxhash64(word))
 
-def _powers(factor: int, n: int) -> np.ndarray:
-    steps = np.full(n, factor, dtype=np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps, dtype=np.uint64)
 
+def _run(start: Column, n: Column | int) -> Column:
+    """Hash of ``n`` words from ``start``, a place from 0 in the column hashes."""
+    return F.xxhash64(F.slice("hashes", start + 1, F.lit(n)))
 
-class RunHashes:
-    """Hashes of runs of words of any length.
 
-    A run's hash comes from the sums of its word hashes weighted by place
-    (modulo 2^64), and a word's hash in the same way from its bytes.
-    """
-
-    def __init__(self) -> None:
-        self.powers = self.inverses = np.ones(1, dtype=np.uint64)
-
-    def _sums(self, values: np.ndarray) -> np.ndarray:
-        if len(values) >= len(self.powers):
-            self.powers, self.inverses = (_powers(factor, 2 * len(values) + 1) for factor in (_FACTOR, pow(_FACTOR, -1, 2 ** 64)))
-        sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(values * self.powers[:len(values)], out=sums[1:])
-        return sums
-
-    def _words(self, text: bytes) -> np.ndarray:
-        """Hashes of the words, parted by ASCII white space."""
-        codes = np.frombuffer(text, dtype=np.uint8)
-        inside = np.zeros(len(codes) + 2, dtype=bool)
-        np.logical_not(_IS_SPACE[codes], out=inside[1:-1])
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        start, stop = edges[::2], edges[1::2]
-        sums = self._sums(_BYTE_VALUES[codes])
-        return _mixed((sums[stop] - sums[start]) * self.inverses[start])
-
-    def read(self, text: bytes | None) -> int:
-        """Take up a text; returns its number of words."""
-        text, at, words = text or b"", 0, []
-        while at < len(text):
-            end = text.find(b" ", at + BLOCK_BYTES)
-            end = len(text) if end < 0 else end
-            words.append(self._words(text[at:end]))
-            at = end
-        self.sums = self._sums(np.concatenate(words) if words else np.empty(0, dtype=np.uint64))
-        return len(self.sums) - 1
-
-    def runs(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """Hashes of the words from each start up to, not including, each stop."""
-        return _mixed((self.sums[stop] - self.sums[start]) * self.inverses[start])
-
-
-def winnow(hashes: RunHashes, n_words: int, min_words: int) -> tuple[np.ndarray, ...]:
-    """Spans of the text that ``hashes`` holds: representative, hash of all words, first window, window after the last."""
+def find_spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """The spans of every text: doc_id, representative (least), hash of all words (whole), first window, window after the last."""
     short = min(SEQUENCE_WORDS, min_words)
-    width, at = min_words - short + 1, np.arange(n_words - short + 1)
-    sequences = hashes.runs(at, at + short)
-    least, covered = sequences, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    # A representative that enters again begins a span of its own, so no window stands twice within one span.
-    begins = least == sequences[width - 1:]
-    begins[0] = True
-    begins[1:] |= least[1:] != least[:-1]
-    start = np.flatnonzero(begins)
-    stop = np.append(start[1:], len(least))
-    return least[start], hashes.runs(start, stop + min_words - 1), start, stop
-
-
-def _rows(ids: pa.Array, owners: list[int], counts: list[int], columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
-    owner = np.repeat(np.array(owners, dtype=np.int64), counts)
-    values = [np.concatenate(c).view(np.int64) if c else np.empty(0, np.int64) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), *map(pa.array, values)], names=["doc_id", *columns])
-
-
-def span_finder(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The spans of every text (doc_id, text as bytes)."""
-        hashes = RunHashes()
-        for batch in batches:
-            owners, counts, columns = [], [], {"least": [], "whole": [], "start": [], "stop": []}
-            for i, text in enumerate(batch.column(1)):
-                n_words = hashes.read(text.as_py())
-                if n_words >= min_words:
-                    spans = winnow(hashes, n_words, min_words)
-                    owners.append(i)
-                    counts.append(len(spans[0]))
-                    for column, values in zip(columns.values(), spans, strict=True):
-                        column.append(values)
-            yield _rows(batch.column(0), owners, counts, columns)
-
-    return find
-
-
-def window_lister(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hash and place of every window in the listed spans of each text (doc_id, text as bytes, starts, stops)."""
-        hashes = RunHashes()
-        for batch in batches:
-            owners, counts, columns = [], [], {"window": [], "start": []}
-            for i, (text, starts, stops) in enumerate(zip(*batch.columns[1:], strict=True)):
-                last = hashes.read(text.as_py()) - min_words
-                at = np.concatenate([np.arange(a, min(b, last + 1)) for a, b in zip(starts.as_py(), stops.as_py(), strict=True)])
-                owners.append(i)
-                counts.append(len(at))
-                columns["window"].append(hashes.runs(at, at + min_words))
-                columns["start"].append(at)
-            yield _rows(batch.column(0), owners, counts, columns)
-
-    return windows
+    width = min_words - short + 1  # places in a window where a sequence can begin
+    rest = (1 << (width // 3).bit_length()) - 1  # one word in 8 is marked where width is 23
+    texts = docs.where(F.length("text") >= 2 * min_words - 1).select("doc_id", _word_hashes(F.col("text")).alias("hashes"))
+    texts = texts.withColumn("n", F.size("hashes"))
+
+    # The end of the text closes the list, so that windows after the last mark are found like those between two marks.
+    marked = F.filter(F.sequence(F.lit(0), F.col("n") - short), lambda at: F.get("hashes", at).bitwiseAND(rest) == 0)
+    texts = texts.withColumn("marks", F.when(F.col("n") >= min_words, F.concat(marked, F.array(F.col("n") - short + 1))))
+    # The outer forms of explode: for the others Spark first filters by the size of the list, and works the hashes out again for each word.
+    marks = texts.select("doc_id", "hashes", "n", "marks", F.posexplode_outer("marks").alias("i", "mark"))
+    marks = marks.withColumn("start", F.when(F.col("i") > 0, F.get("marks", F.col("i") - 1) + 1).otherwise(0)).drop("marks", "i")
+    # Windows that end before the mark's sequence does hold no mark.
+    first = F.col("mark") - width + 1
+    starts = F.when(F.col("start") < first, F.sequence("start", first)).otherwise(F.array("start"))
+    spans = marks.select("doc_id", "hashes", "n", "mark", F.explode_outer(starts).alias("start"))
+    alone = F.col("start") < first
+    spans = spans.withColumn("stop", F.when(alone, F.col("start") + 1).otherwise(F.least(F.col("mark"), F.col("n") - min_words) + 1))
+    spans = spans.where("start < stop")
+    return spans.select("doc_id", F.when(alone, _run(F.col("start"), min_words)).otherwise(_run(F.col("mark"), short)).alias("least"),
+                        _run(F.col("start"), F.col("stop") - F.col("start") + (min_words - 1)).alias("whole"), "start", "stop")
+
+
+def list_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """doc_id, hash and place of every window in the listed ``spans`` (start, stop) of each text; texts without any list NULL."""
+    texts = docs.select("doc_id", F.when(F.col("spans").isNotNull(), _word_hashes(F.col("text"))).alias("hashes"), "spans")
+    spans = texts.select("doc_id", "hashes", F.explode_outer("spans").alias("span"))
+    windows = spans.select("doc_id", "hashes", F.explode_outer(F.sequence("span.start", F.col("span.stop") - 1)).alias("start"))
+    return windows.where("start is not null").select("doc_id", _run(F.col("start"), min_words).alias("window"), "start")
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -167,11 +86,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(write_parquet(df, f"{work_root(spark)}/repeated_lines/{name}"))
 
 
-def _later(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The ``rows`` whose key also stands at an earlier place."""
-    place = F.struct("doc_id", "start")
-    first = rows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(first, key).where(place > F.col("first"))
+def _is_later(key: list[str]) -> Column:
+    """Whether the key of a row also stands at an earlier place. Rows that share a place are not later than each other."""
+    return F.rank().over(Window.partitionBy(*key).orderBy("doc_id", "start")) > 1
 
 
 def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -181,22 +98,19 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Documents without such windows are left out; ranges do not overlap unless a
     doc_id is repeated.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    spans = _stored(docs.mapInArrow(
-        span_finder(min_words), f"doc_id {id_type}, least bigint, whole bigint, start bigint, stop bigint"), "spans")
-    shared = spans.groupBy("least").agg(F.count("*").alias("n")).where("n > 1").select("least")
-    spans = _stored(spans.join(shared, "least"), "shared_spans")
-    whole = _later(spans, ["least", "whole"]).select("doc_id", "start", "stop")
-
-    # Spans that share a representative and differ: the first place of each is enough to compare their windows.
-    firsts = spans.groupBy("least", "whole").agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"))
-    differ = spans.groupBy("least").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high").select("least")
-    edges = firsts.join(differ, "least").select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    edges = _stored(edges.select("doc_id", "spans.start", "spans.stop"), "edges")
-    windows = _stored(docs.join(edges, "doc_id").select("doc_id", "text", "start", "stop").mapInArrow(
-        window_lister(min_words), f"doc_id {id_type}, window bigint, start bigint"), "windows")
-    return whole.union(_later(windows, ["window"]).select("doc_id", "start", F.col("start") + 1))
+    docs = docs.select("doc_id", "text")
+    # One shuffle and one sort serve both questions: does a span stand earlier, and do others share its representative but differ?
+    spans = find_spans(docs.where("doc_id is not null"), min_words).repartition("least").sortWithinPartitions("least", "whole", "doc_id", "start")
+    alike = Window.partitionBy("least")
+    spans = spans.withColumn("n", F.count("*").over(alike)).withColumn("differ", F.min("whole").over(alike) != F.max("whole").over(alike))
+    spans = spans.where("n > 1").withColumn("later", _is_later(["least", "whole"]))
+    spans = _stored(spans.where("later or differ").select("doc_id", "start", "stop", "later"), "spans")
+
+    # Where spans differ, the first place of each is enough to compare their windows.
+    edges = spans.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    windows = list_windows(docs.join(edges, "doc_id", "left"), min_words).withColumn("later", _is_later(["window"]))
+    return spans.where("later").select("doc_id", "start", "stop").union(
+        windows.where("later").select("doc_id", "start", F.col("start") + 1))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -216,10 +130,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     runs = runs.withColumn("apart", apart.cast("int")).withColumn("cut", F.sum("apart").over(so_far))
     cuts = runs.groupBy("of", "cut").agg(F.min("from").alias("from"), F.max("to").alias("to"))
     cuts = cuts.groupBy("of").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("cuts"))
-    cuts = _stored(cuts.select("of", "cuts.from", "cuts.to"), "cuts")
+    cuts = cuts.select("of", "cuts.from", "cuts.to")
 
     kept = [c for c in docs.columns if c != "n_removed"]
-    joined = docs.select(F.struct(*kept).alias("row")).join(cuts, F.col("row.doc_id") == F.col("of"), "left")
+    joined = docs.select(*kept).alias("docs").join(cuts.alias("cuts"), F.col("docs.doc_id") == F.col("cuts.of"), "left")
+    joined = joined.select(F.struct("docs.*").alias("row"), "cuts.*")
     joined = joined.withColumn("words", F.when(F.col("of").isNotNull(), split_words(F.col("row.text"))))
     parts = F.zip_with(F.concat(F.array(F.lit(0)), "to"), F.concat("from", F.array(F.size("words"))), lambda a, b: F.array_join(
         F.slice("words", a + 1, F.greatest(b - a, F.lit(0))), ""))

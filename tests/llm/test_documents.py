@@ -108,6 +108,17 @@ def test_repeated_passages_equal_a_word_by_word_search(spark):
     assert got == want
 
 
+def test_repeated_passages_are_found_by_spark_expressions_alone(spark, monkeypatch):
+    queries, stored = [], repeated_lines._stored
+    monkeypatch.setattr(repeated_lines, "_stored", lambda df, name: queries.append(df) or stored(df, name))
+    docs = spark.createDataFrame([(i, prose(80, 5), "x") for i in range(3)], DOCS)
+    queries.append(repeated_lines.drop_repeated_lines(docs))
+    assert [r.n_removed for r in queries[-1].orderBy("doc_id").collect()] == [0, 45, 45]
+    for query in queries:
+        plan = query._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "Arrow" not in plan
+
+
 def test_benchmark_passages(spark):
     item = prose(8, 5)
     changed = item.split()
